@@ -38,14 +38,16 @@ def sheet_window(*extra: str) -> Window:
 
 
 def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Hash-partition grid rows by workbook and drop repeated identical rows.
+    """Hash-partition grid rows by workbook, sort them by position and drop repeated rows.
 
     Rows equal in (path, sheet_idx, row_idx) are copies (a workbook decoded
     twice), so one of them is kept.  The repartition is the only shuffle of
-    the grid stage: the de-duplication and every later (path, ...) window or
-    aggregation are satisfied by it.
+    the grid stage and the sort by (path, sheet_idx, row_idx) the only sort:
+    every later window keyed by a prefix of those columns reuses both.
     """
-    return sheet_rows.repartition("path").dropDuplicates(ROW_KEYS)
+    w = Window.partitionBy(*ROW_KEYS).orderBy("row_idx")
+    return (sheet_rows.repartition("path").withColumn("_copy", F.row_number().over(w))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def trim_to_first_text(rows: DataFrame, col: int = 1) -> DataFrame:

@@ -3,9 +3,9 @@
 Reports move their tables between sheets and rename them over the years, so
 sheets are found by rules on the folded sheet name or on title text in
 column 0.  Each rule marks *candidate* sheets; a pick takes the first or last
-candidate by ``sheet_idx``.  Everything is a per-sheet aggregation followed by
-a per-workbook aggregation on the ``path``-partitioned grid, so no rule adds
-a shuffle.
+candidate by ``sheet_idx``.  The rules are Column expressions evaluated as
+windows over the ``path``-partitioned grid (see
+:class:`quillgrid.plans.extract.Workbooks`), so no rule adds a shuffle.
 """
 
 from __future__ import annotations
@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgrid.functions import periods as P
-from quillgrid.functions.text import cell_text, fold_key
-from quillgrid.operators.grid import GDP_MARKER, SHEET_KEYS, TRADE_MARKER
-
 # Folded title phrases of the GDP sheets (current and constant prices).
 GDP_CURRENT_TITLE = "tongsanphamtrongnuoctheogiahienhanh"
 GDP_CONSTANT_TITLE = "tongsanphamtrongnuoctheogiasosanh"
@@ -31,60 +27,29 @@ EXPORT_TOKENS = ("xk", "xuatkhau")
 TRADE_REJECT_TOKENS = ("quy", "gia")
 
 
-def _any(c: Column, toks: tuple[str, ...]) -> Column:
+def contains_any(c: Column, toks: tuple[str, ...]) -> Column:
     out = None
     for t in toks:
         out = c.contains(t) if out is None else (out | c.contains(t))
     return out
 
 
-def _all(c: Column, toks: tuple[str, ...]) -> Column:
+def contains_all(c: Column, toks: tuple[str, ...]) -> Column:
     out = None
     for t in toks:
         out = c.contains(t) if out is None else (out & c.contains(t))
     return out
 
 
-def _bool_any(cond: Column) -> Column:
-    return F.coalesce(F.bool_or(F.coalesce(cond, F.lit(False))), F.lit(False))
-
-
 def is_import_name(name_key: Column) -> Column:
-    return _any(name_key, IMPORT_TOKENS) & ~_any(name_key, TRADE_REJECT_TOKENS)
+    return contains_any(name_key, IMPORT_TOKENS) & ~contains_any(name_key, TRADE_REJECT_TOKENS)
 
 
 def is_export_name(name_key: Column) -> Column:
-    return _any(name_key, EXPORT_TOKENS) & ~_any(name_key, TRADE_REJECT_TOKENS)
-
-
-def sheet_stats(rows: DataFrame) -> DataFrame:
-    """One row per sheet with every candidate flag and body statistic the extractors use."""
-    t0 = cell_text(0)
-    k0 = fold_key(t0)
-    k0s = fold_key(t0, map_d=False)
-    t7 = cell_text(7)
-    stats = rows.groupBy(*SHEET_KEYS).agg(
-        F.min("sheet_name").alias("sheet_name"),
-        _bool_any(k0.contains(GDP_CURRENT_TITLE)).alias("title_current"),
-        _bool_any(k0.contains(GDP_CONSTANT_TITLE)).alias("title_constant"),
-        _bool_any(_all(k0, INVESTMENT_TOKENS)).alias("title_investment"),
-        _bool_any(_all(k0s, INVESTMENT_TOKENS)).alias("title_investment_strict"),
-        F.min(F.when(k0.contains(TRADE_MARKER), F.col("row_idx"))).alias("trade_marker"),
-        F.min(F.when(k0 == GDP_MARKER, F.col("row_idx"))).alias("gdp_marker"),
-        F.max(F.when(t7.isNotNull(), F.struct(F.col("row_idx"), t7.alias("unit")))).getField("unit").alias("unit"),
-        F.max("row_idx").alias("max_row_idx"),
-    )
-    nk = fold_key("sheet_name")
-    return stats.select(
-        "*",
-        F.coalesce(F.lower("sheet_name").contains(GDP_NAME_TOKEN), F.lit(False)).alias("name_gdp"),
-        F.coalesce(nk.contains(TTXH_NAME_TOKEN), F.lit(False)).alias("name_ttxh"),
-        F.coalesce(is_import_name(nk), F.lit(False)).alias("name_import"),
-        F.coalesce(is_export_name(nk), F.lit(False)).alias("name_export"),
-    )
-
-
-# role -> (candidate flag, pick the last candidate?)
+    return contains_any(name_key, EXPORT_TOKENS) & ~contains_any(name_key, TRADE_REJECT_TOKENS)
+
+
+# role -> (candidate flag column of the sheet statistics, pick the last candidate?)
 ROLE_RULES: dict[str, tuple[str, bool]] = {
     "gdp_name": ("name_gdp", True),
     "ttxh": ("name_ttxh", False),
@@ -102,23 +67,6 @@ def sheet_candidates(stats: DataFrame) -> DataFrame:
     roles = F.array(*[
         F.when(F.col(flag), F.struct(F.lit(role).alias("role"))) for role, (flag, _) in ROLE_RULES.items()
     ])
-    return (stats.select(*SHEET_KEYS, "sheet_name", F.explode(F.filter(roles, lambda r: r.isNotNull())).alias("r"))
+    return (stats.select("path", "sheet_idx", "sheet_name",
+                         F.explode(F.filter(roles, lambda r: r.isNotNull())).alias("r"))
             .select("path", F.col("r.role").alias("role"), "sheet_idx", "sheet_name"))
-
-
-def sheet_picks(stats: DataFrame) -> DataFrame:
-    """One row per workbook: the chosen sheet of every role, the candidate counts and the report period."""
-    aggs = []
-    for role, (flag, last) in ROLE_RULES.items():
-        idx = F.when(F.col(flag), F.col("sheet_idx"))
-        aggs.append((F.max(idx) if last else F.min(idx)).alias(f"{role}_sheet_idx"))
-        aggs.append(F.count(idx).alias(f"n_{role}"))
-    picks = stats.groupBy("path").agg(*aggs)
-    year, month = P.path_period("path")
-    picks = picks.withColumn("year", year).withColumn("month", month)
-    valid = P.period_valid("year", "month")
-    quarter = F.when(valid, P.quarter_of("month"))
-    return (picks.withColumn("valid", valid)
-            .withColumn("quarter", quarter)
-            .withColumn("gdp_layout", F.when(F.col("quarter").isNotNull(), P.gdp_layout("year", "quarter")))
-            .withColumn("trade_layout", F.when(F.col("valid"), P.trade_layout("year", "month"))))

@@ -2,19 +2,25 @@
 
 Each report layout is a rule for (a) which sheet holds the table, (b) where
 its body starts and ends and (c) which column positions hold the label and
-the measures.  :class:`Workbooks` evaluates those rules for every workbook at
-once:
-
-1. ``rows``: grid rows, hash-partitioned by ``path`` and de-duplicated (the
-   only shuffle of the whole extraction);
-2. ``stats`` / ``picks``: per-sheet candidate flags and per-workbook sheet
-   choices, aggregations that reuse that partitioning;
-3. ``bodies``: the rows of every chosen sheet inside its body, numbered, for
-   every role (a sheet may serve two roles, such as import and export);
-4. the extractors, narrow projections of ``bodies``.
+the measures.  :class:`Workbooks` evaluates those rules for every workbook in
+one pass over the grid:
+
+1. the rows are hash-partitioned by ``path`` (the only shuffle) and sorted
+   by ``(path, sheet_idx, row_idx)`` (the only sort);
+2. per-sheet windows find each sheet's body starts, markers, unit and
+   candidate flags, and running windows number the body rows of every rule;
+3. per-workbook windows pick the sheet of every role from those flags;
+4. each extractor is a narrow projection: every row emits the facts of the
+   roles its sheet plays (one sheet may be both the import and the export
+   sheet) through a single ``inline`` of guarded structs.
+
+Every window's partition keys are a prefix of the one sort order, so Spark
+adds neither exchanges nor sorts after step 1, there are no joins, and a
+workbook (a bounded unit) is the largest thing one task ever holds.  No
+office or other coarse key is used as a partitioning key.
 
 Measures are read only from numeric cells; a number stored as text gives a
-NULL fact (see :func:`quarantined_measures`, which keeps the raw text).
+NULL fact (see :meth:`Workbooks.quarantined_measures`, which keeps the text).
 """
 
 from __future__ import annotations
@@ -27,7 +33,7 @@ from pyspark.sql import functions as F
 from quillgrid.functions import periods as P
 from quillgrid.functions.text import cell_num, cell_text, first_path_segment, fold_key
 from quillgrid.operators import grid as G
-from quillgrid.operators.locate import sheet_picks, sheet_stats
+from quillgrid.operators import locate as L
 
 # Folded token of a quarter header cell ("quý").
 QUARTER_TOKEN = "quy"
@@ -38,243 +44,344 @@ TRADE_COLUMNS = ["path", "year", "month", "flow", "layout", "row_no", "label", "
                  "report_year", "report_month"]
 INVESTMENT_COLUMNS = ["path", "year", "quarter", "row_no", "label", "value", "prev_is_quarter",
                       "report_year", "report_month"]
-ISSUE_COLUMNS = ["path", "subject", "reason"]
 
-# Measure column positions read by each layout, for the quarantine of text measures.
-MEASURE_COLUMNS = {
-    "gdp_single": (2, 5),
-    "gdp_quarterly": (2, 3),
-    "gdp_annual": (2, 3),
-    "trade_current": (2, 3),
-    "trade_legacy": (2, 3, 5, 6),
-    "investment": (2, 3),
-}
+c = F.col
+
+
+def _sheet() -> Window:
+    return Window.partitionBy("path", "sheet_idx")
+
+
+def _running() -> Window:
+    return _sheet().orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _workbook() -> Window:
+    return Window.partitionBy("path")
 
 
-def _pair(*items: tuple[dict[str, Column]]) -> Column:
-    """inline() argument: an array of structs, one per output row."""
-    return F.inline(F.array(*[F.struct(*[v.alias(k) for k, v in d.items()]) for d in items]))
+def _facts(candidates: list[Column]) -> Column:
+    """Explode the non-NULL structs of a list of guarded candidates into rows."""
+    return F.inline(F.filter(F.array(*candidates), lambda x: x.isNotNull()))
+
+
+def _fact(cond: Column, **fields: Column) -> Column:
+    return F.when(cond, F.struct(*[v.alias(k) for k, v in fields.items()]))
+
+
+def _count_from(cond: Column) -> Column:
+    """0-based number of the row among the rows of its sheet meeting cond, in row order."""
+    return (F.sum(F.when(cond, 1).otherwise(0)).over(_running()) - 1).cast("int")
 
 
 class Workbooks:
     """All extraction rules over one set of decoded workbooks."""
 
     def __init__(self, sheet_rows: DataFrame, distinct: bool = False):
-        self.rows = sheet_rows if distinct else G.distinct_rows(sheet_rows)
+        self.source = sheet_rows
+        self.distinct = distinct
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Distinct grid rows, hash-partitioned by path and sorted by (path, sheet_idx, row_idx)."""
+        if self.distinct:
+            return self.source
+        return G.distinct_rows(self.source)
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        """Every grid row with its sheet's statistics, its body numbers and its workbook's picks."""
+        r = self.rows.select("path", "sheet_idx", "sheet_name", "row_idx", "cells")
+        rid = c("row_idx")
+        SHEET, WORKBOOK = _sheet(), _workbook()
+        t0, t1, t3, t7 = cell_text(0), cell_text(1), cell_text(3), cell_text(7)
+        r = r.withColumn("_k0", fold_key(t0))
+        k0 = c("_k0")
+        # Per sheet: body starts, markers, unit, title flags.
+        r = r.select(
+            "*",
+            F.min(F.when(t1.isNotNull(), rid)).over(SHEET).alias("_c1"),
+            F.min(F.when(t3.isNotNull(), rid)).over(SHEET).alias("_c3"),
+            F.min(F.when(k0 == G.GDP_MARKER, rid)).over(SHEET).alias("_gm"),
+            F.min(F.when(k0.contains(G.TRADE_MARKER), rid)).over(SHEET).alias("_tm"),
+            F.min(rid).over(SHEET).alias("_first"),
+            F.max(rid).over(SHEET).alias("_last"),
+            F.max(F.when(t7.isNotNull(), F.struct(rid.alias("r"), t7.alias("u")))).over(SHEET)
+            .getField("u").alias("_unit"),
+            F.max(F.coalesce(k0.contains(L.GDP_CURRENT_TITLE), F.lit(False))).over(SHEET).alias("_t_cur"),
+            F.max(F.coalesce(k0.contains(L.GDP_CONSTANT_TITLE), F.lit(False))).over(SHEET).alias("_t_con"),
+            F.max(F.coalesce(L.contains_all(k0, L.INVESTMENT_TOKENS), F.lit(False))).over(SHEET).alias("_t_inv"),
+            F.max(F.coalesce(L.contains_all(fold_key(t0, map_d=False), L.INVESTMENT_TOKENS), F.lit(False)))
+            .over(SHEET).alias("_t_inv_s"),
+        )
+        r = r.withColumn("_c3c1", F.min(F.when(t1.isNotNull() & (rid >= c("_c3")), rid)).over(SHEET))
+        # Body row numbers of every rule, by running counts in row order.
+        r = r.select(
+            "*",
+            _count_from(rid >= c("_c1")).alias("_n_c1"),
+            _count_from(rid > c("_gm")).alias("_n_gm"),
+            _count_from(rid > c("_tm")).alias("_n_tm"),
+            _count_from(rid >= c("_c3c1")).alias("_n_c3c1"),
+            _count_from(rid >= c("_c3")).alias("_n_c3"),
+        )
+        r = r.withColumn("_header", F.max(F.when((c("_n_c3") == 1) & (rid >= c("_c3")), cell_text(2))).over(SHEET))
+        # Sheet-name flags, evaluated once per sheet (on its first row).
+        first = rid == c("_first")
+        nk = F.when(first, fold_key("sheet_name"))
+        r = r.select(
+            "*",
+            (first & F.coalesce(F.lower("sheet_name").contains(L.GDP_NAME_TOKEN), F.lit(False))).alias("_n_gdp"),
+            (first & F.coalesce(nk.contains(L.TTXH_NAME_TOKEN), F.lit(False))).alias("_n_ttxh"),
+            (first & F.coalesce(L.is_import_name(nk), F.lit(False))).alias("_n_imp"),
+            (first & F.coalesce(L.is_export_name(nk), F.lit(False))).alias("_n_exp"),
+        )
+        # Per workbook: the sheet of every role, candidate counts and the chosen sheets' statistics.
+        sidx = c("sheet_idx")
+
+        def pick(flag: Column, last: bool, *fields: str) -> Column:
+            s = F.when(flag, F.struct(sidx.alias("i"), *[c(f).alias(f) for f in fields]))
+            return (F.max(s) if last else F.min(s)).over(WORKBOOK)
+
+        f_cur, f_con = first & c("_t_cur"), first & c("_t_con")
+        r = r.select(
+            "*",
+            pick(c("_n_gdp"), True).getField("i").alias("gdp_name_sheet_idx"),
+            F.count(F.when(c("_n_gdp"), 1)).over(WORKBOOK).alias("n_gdp_name"),
+            pick(c("_n_ttxh"), False, "_c3", "_header").alias("_ttxh"),
+            F.count(F.when(c("_n_ttxh"), 1)).over(WORKBOOK).alias("n_ttxh"),
+            pick(c("_n_imp"), True, "_tm").alias("_imp"),
+            F.count(F.when(c("_n_imp"), 1)).over(WORKBOOK).alias("n_import"),
+            pick(c("_n_exp"), True, "_tm").alias("_exp"),
+            F.count(F.when(c("_n_exp"), 1)).over(WORKBOOK).alias("n_export"),
+            pick(f_cur, False, "_gm", "_unit").alias("_cur"),
+            F.count(F.when(f_cur, 1)).over(WORKBOOK).alias("n_gdp_current"),
+            pick(f_con, False, "_gm").alias("_con"),
+            F.count(F.when(f_con, 1)).over(WORKBOOK).alias("n_gdp_constant"),
+            pick(first & c("_t_inv"), True).getField("i").alias("investment_sheet_idx"),
+            F.count(F.when(first & c("_t_inv"), 1)).over(WORKBOOK).alias("n_investment"),
+            pick(first & c("_t_inv_s"), True).getField("i").alias("investment_strict_sheet_idx"),
+            F.count(F.when(first & c("_t_inv_s"), 1)).over(WORKBOOK).alias("n_investment_strict"),
+            F.min(sidx).over(WORKBOOK).alias("_first_sheet"),
+        )
+        year, month = P.path_period("path")
+        r = r.select(
+            "*",
+            c("_ttxh.i").alias("ttxh_sheet_idx"), c("_imp.i").alias("import_sheet_idx"),
+            c("_exp.i").alias("export_sheet_idx"), c("_cur.i").alias("gdp_current_sheet_idx"),
+            c("_con.i").alias("gdp_constant_sheet_idx"), year.alias("year"), month.alias("month"),
+        )
+        valid = P.period_valid("year", "month")
+        r = r.withColumn("valid", valid).withColumn("quarter", F.when(c("valid"), P.quarter_of("month")))
+        return (r.withColumn("gdp_layout", F.when(c("quarter").isNotNull(), P.gdp_layout("year", "quarter")))
+                .withColumn("trade_layout", F.when(c("valid"), P.trade_layout("year", "month"))))
+
+    def materialise(self) -> "Workbooks":
+        """Cut the frame's lineage with a reliable checkpoint, for several outputs of one run."""
+        wb = Workbooks(self.source, self.distinct)
+        wb.__dict__["frame"] = self.frame.checkpoint(eager=True)
+        return wb
+
+    # ---- Per sheet and per workbook views --------------------------------------------------
 
     @cached_property
     def stats(self) -> DataFrame:
-        return sheet_stats(self.rows)
+        """One row per sheet with its candidate flags and body statistics."""
+        f = self.frame.where(c("row_idx") == c("_first"))
+        return f.select(
+            "path", "sheet_idx", "sheet_name", c("_t_cur").alias("title_current"),
+            c("_t_con").alias("title_constant"), c("_t_inv").alias("title_investment"),
+            c("_t_inv_s").alias("title_investment_strict"), c("_tm").alias("trade_marker"),
+            c("_gm").alias("gdp_marker"), c("_unit").alias("unit"), c("_last").alias("max_row_idx"),
+            c("_n_gdp").alias("name_gdp"), c("_n_ttxh").alias("name_ttxh"), c("_n_imp").alias("name_import"),
+            c("_n_exp").alias("name_export"), c("_c3").alias("first_c3"), c("_header").alias("header_text"),
+        )
 
     @cached_property
     def picks(self) -> DataFrame:
-        return sheet_picks(self.stats)
+        """One row per workbook: its report period, layouts and the sheet chosen for every role."""
+        f = self.frame.where((c("sheet_idx") == c("_first_sheet")) & (c("row_idx") == c("_first")))
+        roles = [f"{r}_sheet_idx" for r in L.ROLE_RULES] + [f"n_{r}" for r in L.ROLE_RULES]
+        return f.select(
+            "path", *roles, "year", "month", "valid", "quarter", "gdp_layout", "trade_layout",
+            c("_cur._unit").alias("current_unit"), c("_cur._gm").alias("current_gdp_marker"),
+            c("_con._gm").alias("constant_gdp_marker"), c("_imp._tm").alias("import_trade_marker"),
+            c("_exp._tm").alias("export_trade_marker"), c("_ttxh._c3").alias("ttxh_first_c3"),
+            c("_ttxh._header").alias("ttxh_header"),
+        )
 
-    @cached_property
-    def role_sheets(self) -> DataFrame:
-        """(path, role, sheet_idx) of every sheet an extractor reads, with the report period."""
-        p = F.col
-        lay = p("gdp_layout")
-        both = p("gdp_current_sheet_idx").isNotNull() & p("gdp_constant_sheet_idx").isNotNull()
-        entries = [
-            ("gdp_single", "gdp_name_sheet_idx", lay == "single"),
-            ("gdp_current", "gdp_current_sheet_idx", lay.isin("quarterly", "annual") & both),
-            ("gdp_constant", "gdp_constant_sheet_idx", lay.isin("quarterly", "annual") & both),
-            ("import", "import_sheet_idx", p("valid")),
-            ("export", "export_sheet_idx", p("valid")),
-            ("investment", "investment_sheet_idx", p("quarter").isNotNull()),
-            ("ttxh", "ttxh_sheet_idx", F.lit(True)),
-        ]
-        arr = F.array(*[
-            F.when(F.coalesce(cond, F.lit(False)) & p(idx).isNotNull(),
-                   F.struct(F.lit(role).alias("role"), p(idx).alias("sheet_idx")))
-            for role, idx, cond in entries
-        ])
-        rs = self.picks.select(
-            "path", p("year").alias("report_year"), p("month").alias("report_month"),
-            p("quarter").alias("report_quarter"), "valid", "gdp_layout", "trade_layout",
-            F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("r"),
-        ).select("*", p("r.role").alias("role"), p("r.sheet_idx").alias("sheet_idx")).drop("r")
-        unit = self.stats.select("path", p("sheet_idx").alias("gdp_current_sheet_idx"), "unit")
-        cur = self.picks.select("path", "gdp_current_sheet_idx").join(unit, ["path", "gdp_current_sheet_idx"])
-        return rs.join(cur.select("path", F.col("unit").alias("current_unit")), "path", "left")
+    # ---- Role membership of a row ------------------------------------------------------------
+
+    def _both_gdp(self) -> Column:
+        return c("gdp_current_sheet_idx").isNotNull() & c("gdp_constant_sheet_idx").isNotNull()
+
+    def _is(self, role_idx: str) -> Column:
+        return c("sheet_idx") == c(role_idx)
 
     @cached_property
     def bodies(self) -> DataFrame:
-        """Numbered body rows of every (path, role, sheet), with label and period columns."""
-        w = Window.partitionBy("path", "role", "sheet_idx")
-        t1, t3 = cell_text(1), cell_text(3)
-        k0 = fold_key(cell_text(0))
-        rid = F.col("row_idx")
-        j = self.rows.join(self.role_sheets, ["path", "sheet_idx"])
-        j = j.select(
-            "*",
-            F.min(F.when(t1.isNotNull(), rid)).over(w).alias("_c1"),
-            F.min(F.when(k0 == G.GDP_MARKER, rid)).over(w).alias("_gm"),
-            F.min(F.when(k0.contains(G.TRADE_MARKER), rid)).over(w).alias("_tm"),
-            F.min(F.when(t3.isNotNull(), rid)).over(w).alias("_c3"),
-            F.max(rid).over(w).alias("_last"),
-        )
-        j = j.withColumn("_c3c1", F.min(F.when(t1.isNotNull() & (rid >= F.col("_c3")), rid)).over(w))
-        role, lay = F.col("role"), F.col("gdp_layout")
-        start = (
-            F.when(role.isin("gdp_current", "gdp_constant") & (lay == "annual"), F.col("_gm") + 1)
-            .when(role.isin("import", "export"), F.col("_tm") + 1)
-            .when(role == "ttxh", F.col("_c3c1"))
-            .otherwise(F.col("_c1"))
-        )
-        end = F.when(role == "import", F.col("_last") - 1)
-        body = j.where((rid >= start) & (end.isNull() | (rid <= end)))
-        return body.withColumn("row_no", (F.row_number().over(w.orderBy("row_idx")) - 1).cast("int"))
+        """Numbered body rows of every (path, role, sheet), as the extractors read them."""
+        rid, lay = c("row_idx"), c("gdp_layout")
+        gdp_quarterly = lay.isin("quarterly", "annual") & self._both_gdp()
+        annual = lay == "annual"
+        roles = [
+            ("gdp_single", (lay == "single") & self._is("gdp_name_sheet_idx") & (rid >= c("_c1")), "_n_c1"),
+            ("gdp_current", gdp_quarterly & self._is("gdp_current_sheet_idx")
+             & F.when(annual, rid > c("_gm")).otherwise(rid >= c("_c1")),
+             F.when(annual, c("_n_gm")).otherwise(c("_n_c1"))),
+            ("gdp_constant", gdp_quarterly & self._is("gdp_constant_sheet_idx")
+             & F.when(annual, rid > c("_gm")).otherwise(rid >= c("_c1")),
+             F.when(annual, c("_n_gm")).otherwise(c("_n_c1"))),
+            ("import", c("valid") & self._is("import_sheet_idx") & (rid > c("_tm")) & (rid < c("_last")), "_n_tm"),
+            ("export", c("valid") & self._is("export_sheet_idx") & (rid > c("_tm")), "_n_tm"),
+            ("investment", c("quarter").isNotNull() & self._is("investment_sheet_idx") & (rid >= c("_c1")), "_n_c1"),
+            ("ttxh", self._is("ttxh_sheet_idx") & (rid >= c("_c3c1")), "_n_c3c1"),
+        ]
+        cand = [_fact(F.coalesce(cond, F.lit(False)), role=F.lit(name),
+                      row_no=(c(n) if isinstance(n, str) else n)) for name, cond, n in roles]
+        return self.frame.select("*", _facts(cand))
 
     # ---- GDP -------------------------------------------------------------------------------
 
-    def _gdp_base(self, roles: list[str], layout: str, label: Column) -> DataFrame:
-        return (self.bodies.where(F.col("role").isin(*roles) & (F.col("gdp_layout") == layout))
-                .withColumn("label", label))
+    def _gdp_candidates(self, layouts: tuple[str, ...]) -> list[Column]:
+        rid, lay, t1 = c("row_idx"), c("gdp_layout"), cell_text(1)
+        y, q = c("year"), c("quarter")
+        out: list[Column] = []
+        null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+        if "single" in layouts:
+            cond = (lay == "single") & self._is("gdp_name_sheet_idx") & (rid >= c("_c1")) & t1.isNotNull()
+            for basis, col in (("current", 2), ("constant", 5)):
+                out.append(_fact(cond, year=y, quarter=q, price_basis=F.lit(basis), layout=F.lit("single"),
+                                 row_no=c("_n_c1"), label=t1, value=cell_num(col), unit=null_s))
+        for basis, idx in (("current", "gdp_current_sheet_idx"), ("constant", "gdp_constant_sheet_idx")):
+            on_sheet = self._both_gdp() & self._is(idx)
+            if "quarterly" in layouts:
+                cond = (lay == "quarterly") & on_sheet & (rid >= c("_c1")) & t1.isNotNull()
+                for dq, col in ((-1, 2), (0, 3)):
+                    out.append(_fact(cond, year=y, quarter=(q + dq).cast("int"), price_basis=F.lit(basis),
+                                     layout=F.lit("quarterly"), row_no=c("_n_c1"), label=t1, value=cell_num(col),
+                                     unit=c("_cur._unit")))
+            if "annual" in layouts:
+                label = G.coalesce_label()
+                cond = (lay == "annual") & on_sheet & (rid > c("_gm")) & label.isNotNull()
+                for dy, col in ((-1, 2), (0, 3)):
+                    out.append(_fact(cond, year=(y + dy).cast("int"), quarter=null_i, price_basis=F.lit(basis),
+                                     layout=F.lit("annual"), row_no=c("_n_gm"), label=label, value=cell_num(col),
+                                     unit=null_s))
+        return out
+
+    def _gdp(self, layouts: tuple[str, ...]) -> DataFrame:
+        f = self.frame.select("path", c("year").alias("report_year"), c("month").alias("report_month"),
+                              _facts(self._gdp_candidates(layouts)))
+        return f.select(*GDP_COLUMNS)
 
     def gdp_single(self) -> DataFrame:
-        b = self._gdp_base(["gdp_single"], "single", cell_text(1)).where(F.col("label").isNotNull())
-        out = b.select(
-            "path", F.col("report_year").alias("year"), F.col("report_quarter").alias("quarter"),
-            F.lit("single").alias("layout"), "row_no", "label", F.lit(None).cast("string").alias("unit"),
-            "report_year", "report_month",
-            _pair({"price_basis": F.lit("current"), "value": cell_num(2)},
-                  {"price_basis": F.lit("constant"), "value": cell_num(5)}),
-        )
-        return out.select(*GDP_COLUMNS)
+        return self._gdp(("single",))
 
     def gdp_quarterly(self) -> DataFrame:
-        b = self._gdp_base(["gdp_current", "gdp_constant"], "quarterly", cell_text(1)).where(
-            F.col("label").isNotNull())
-        q = F.col("report_quarter")
-        out = b.select(
-            "path", F.col("report_year").alias("year"),
-            F.when(F.col("role") == "gdp_current", "current").otherwise("constant").alias("price_basis"),
-            F.lit("quarterly").alias("layout"), "row_no", "label", F.col("current_unit").alias("unit"),
-            "report_year", "report_month",
-            _pair({"quarter": q - 1, "value": cell_num(2)}, {"quarter": q, "value": cell_num(3)}),
-        )
-        return out.withColumn("quarter", F.col("quarter").cast("int")).select(*GDP_COLUMNS)
+        return self._gdp(("quarterly",))
 
     def gdp_annual(self) -> DataFrame:
-        b = self._gdp_base(["gdp_current", "gdp_constant"], "annual", G.coalesce_label()).where(
-            F.col("label").isNotNull())
-        y = F.col("report_year")
-        out = b.select(
-            "path", F.lit(None).cast("int").alias("quarter"),
-            F.when(F.col("role") == "gdp_current", "current").otherwise("constant").alias("price_basis"),
-            F.lit("annual").alias("layout"), "row_no", "label", F.lit(None).cast("string").alias("unit"),
-            "report_year", "report_month",
-            _pair({"year": y - 1, "value": cell_num(2)}, {"year": y, "value": cell_num(3)}),
-        )
-        return out.withColumn("year", F.col("year").cast("int")).select(*GDP_COLUMNS)
+        return self._gdp(("annual",))
 
     def gdp(self) -> DataFrame:
-        return self.gdp_single().unionByName(self.gdp_quarterly()).unionByName(self.gdp_annual())
+        return self._gdp(("single", "quarterly", "annual"))
 
     # ---- Trade -----------------------------------------------------------------------------
 
-    def _trade_base(self, layout: str) -> DataFrame:
-        return self.bodies.where(F.col("role").isin("import", "export") & (F.col("trade_layout") == layout))
+    def _trade_candidates(self, layouts: tuple[str, ...]) -> list[Column]:
+        rid, tl, t1 = c("row_idx"), c("trade_layout"), cell_text(1)
+        y, m = c("year"), c("month")
+        py, pm = P.shift_month(y, m, -1)
+        in_body = {
+            "import": c("valid") & self._is("import_sheet_idx") & (rid > c("_tm")) & (rid < c("_last")),
+            "export": c("valid") & self._is("export_sheet_idx") & (rid > c("_tm")),
+        }
+        out: list[Column] = []
+        for flow, body in in_body.items():
+            if "current" in layouts:
+                label = G.rewrite_labels(t1) if flow == "import" else t1
+                cond = (tl == "current") & body & label.isNotNull()
+                out.append(_fact(cond, year=y, month=m, flow=F.lit(flow), layout=F.lit("current"),
+                                 row_no=c("_n_tm"), label=label, quantity=cell_num(2), value=cell_num(3)))
+            if "legacy" in layouts:
+                label = G.override_label_at(t1, c("_n_tm")) if flow == "import" else t1
+                cond = (tl == "legacy") & body & label.isNotNull()
+                for (yy, mm), qc, vc in (((py, pm), 2, 3), ((y, m), 5, 6)):
+                    out.append(_fact(cond, year=yy, month=mm, flow=F.lit(flow), layout=F.lit("legacy"),
+                                     row_no=c("_n_tm"), label=label, quantity=cell_num(qc), value=cell_num(vc)))
+        return out
+
+    def _trade(self, layouts: tuple[str, ...]) -> DataFrame:
+        f = self.frame.select("path", c("year").alias("report_year"), c("month").alias("report_month"),
+                              _facts(self._trade_candidates(layouts)))
+        return f.select(*TRADE_COLUMNS)
 
     def trade_current(self) -> DataFrame:
-        b = self._trade_base("current")
-        label = F.when(F.col("role") == "import", G.rewrite_labels(cell_text(1))).otherwise(cell_text(1))
-        out = b.withColumn("label", label).where(F.col("label").isNotNull()).select(
-            "path", F.col("report_year").alias("year"), F.col("report_month").alias("month"),
-            F.col("role").alias("flow"), F.lit("current").alias("layout"), "row_no", "label",
-            cell_num(2).alias("quantity"), cell_num(3).alias("value"), "report_year", "report_month",
-        )
-        return out.select(*TRADE_COLUMNS)
+        return self._trade(("current",))
 
     def trade_legacy(self) -> DataFrame:
-        b = self._trade_base("legacy")
-        label = F.when(F.col("role") == "import", G.override_label_at(cell_text(1), F.col("row_no"))).otherwise(
-            cell_text(1))
-        py, pm = P.shift_month(F.col("report_year"), F.col("report_month"), -1)
-        out = b.withColumn("label", label).where(F.col("label").isNotNull()).select(
-            "path", F.col("role").alias("flow"), F.lit("legacy").alias("layout"), "row_no", "label",
-            "report_year", "report_month",
-            _pair({"year": py, "month": pm, "quantity": cell_num(2), "value": cell_num(3)},
-                  {"year": F.col("report_year"), "month": F.col("report_month"),
-                   "quantity": cell_num(5), "value": cell_num(6)}),
-        )
-        return out.select(*TRADE_COLUMNS)
+        return self._trade(("legacy",))
 
     def trade(self) -> DataFrame:
-        return self.trade_current().unionByName(self.trade_legacy())
+        return self._trade(("current", "legacy"))
 
     # ---- Investment ------------------------------------------------------------------------
 
-    def _investment(self, role: str, prev_is_quarter: Column | None) -> DataFrame:
-        b = (self.bodies.where((F.col("role") == role) & F.col("report_quarter").isNotNull())
-             .withColumn("label", cell_text(1)).where(F.col("label").isNotNull()))
-        if prev_is_quarter is None:
-            b = b.withColumn("prev_is_quarter", F.lit(None).cast("boolean"))
+    def _investment(self, by_name: bool) -> DataFrame:
+        rid, t1 = c("row_idx"), cell_text(1)
+        y, q = c("year"), c("quarter")
+        py, pq = P.shift_quarter(y, q, -1)
+        if by_name:
+            cond = self._is("ttxh_sheet_idx") & (rid >= c("_c3c1"))
+            row_no, piq = c("_n_c3c1"), self._prev_is_quarter(c("_ttxh._c3"), c("_ttxh._header"))
         else:
-            b = b.join(self.probe_header().select("path", "prev_is_quarter"), "path", "left")
-        py, pq = P.shift_quarter(F.col("report_year"), F.col("report_quarter"), -1)
-        out = b.select(
-            "path", "row_no", "label", "prev_is_quarter", "report_year", "report_month",
-            _pair({"year": py, "quarter": pq, "value": cell_num(2)},
-                  {"year": F.col("report_year"), "quarter": F.col("report_quarter"), "value": cell_num(3)}),
-        )
-        return out.select(*INVESTMENT_COLUMNS)
+            cond = self._is("investment_sheet_idx") & (rid >= c("_c1"))
+            row_no, piq = c("_n_c1"), F.lit(None).cast("boolean")
+        cond = q.isNotNull() & cond & t1.isNotNull()
+        cand = [_fact(cond, year=yy, quarter=qq, row_no=row_no, label=t1, value=cell_num(col), prev_is_quarter=piq)
+                for yy, qq, col in ((py, pq, 2), (y, q, 3))]
+        f = self.frame.select("path", c("year").alias("report_year"), c("month").alias("report_month"),
+                              _facts(cand))
+        return f.select(*INVESTMENT_COLUMNS)
 
     def investment_by_title(self) -> DataFrame:
-        return self._investment("investment", None)
+        return self._investment(by_name=False)
 
     def investment_by_name(self) -> DataFrame:
-        return self._investment("ttxh", F.lit(True))
+        return self._investment(by_name=True)
+
+    @staticmethod
+    def _prev_is_quarter(first_c3: Column, header: Column) -> Column:
+        return (F.when(first_c3.isNull(), F.lit(None).cast("boolean"))
+                .otherwise(F.coalesce(fold_key(header).contains(QUARTER_TOKEN), F.lit(False))))
 
     def probe_header(self) -> DataFrame:
         """Whether the investment sheet's previous-period column is headed by a quarter."""
-        w = Window.partitionBy("path", "sheet_idx")
-        rid = F.col("row_idx")
-        t = (self.rows.join(self.role_sheets.where(F.col("role") == "ttxh").select("path", "sheet_idx"),
-                            ["path", "sheet_idx"])
-             .withColumn("_c3", F.min(F.when(cell_text(3).isNotNull(), rid)).over(w)))
-        head = t.where(rid >= F.col("_c3")).withColumn("_n", F.row_number().over(w.orderBy("row_idx")) - 1)
-        second = head.where(F.col("_n") == 1).select("path", cell_text(2).alias("header_text"))
-        sheets = t.groupBy("path", "sheet_idx").agg(F.max("_c3").alias("_c3"))
-        out = sheets.join(second, "path", "left")
-        piq = (F.when(F.col("_c3").isNull(), F.lit(None).cast("boolean"))
-               .otherwise(F.coalesce(fold_key("header_text").contains(QUARTER_TOKEN), F.lit(False))))
-        return out.select("path", "sheet_idx", "header_text", piq.alias("prev_is_quarter"))
+        p = self.picks.where(c("ttxh_sheet_idx").isNotNull())
+        return p.select("path", c("ttxh_sheet_idx").alias("sheet_idx"), c("ttxh_header").alias("header_text"),
+                        self._prev_is_quarter(c("ttxh_first_c3"), c("ttxh_header")).alias("prev_is_quarter"))
 
     def sheet_unit(self) -> DataFrame:
         """GDP unit of quarterly-layout workbooks: the last text in column 7 of the current-price sheet."""
-        p = self.picks.where((F.col("gdp_layout") == "quarterly") & F.col("gdp_current_sheet_idx").isNotNull())
-        s = self.stats.select("path", F.col("sheet_idx").alias("gdp_current_sheet_idx"), "unit")
-        return p.select("path", "gdp_current_sheet_idx").join(s, ["path", "gdp_current_sheet_idx"]).select(
-            "path", F.col("gdp_current_sheet_idx").alias("sheet_idx"), "unit")
+        p = self.picks.where((c("gdp_layout") == "quarterly") & c("gdp_current_sheet_idx").isNotNull())
+        return p.select("path", c("gdp_current_sheet_idx").alias("sheet_idx"), c("current_unit").alias("unit"))
 
     # ---- Issues ----------------------------------------------------------------------------
 
     def missing_sheets(self) -> DataFrame:
         """Why a subject cannot be extracted from a workbook: bad period, missing sheet or marker."""
         p = self.picks
-        marks = self.stats.select("path", "sheet_idx", "trade_marker", "gdp_marker")
-
-        def marker(idx_col: str, marker_col: str, alias: str) -> DataFrame:
-            m = marks.select("path", F.col("sheet_idx").alias(idx_col), F.col(marker_col).alias(alias))
-            return m
-
-        p = (p.join(marker("gdp_current_sheet_idx", "gdp_marker", "_cur_gm"), ["path", "gdp_current_sheet_idx"], "left")
-             .join(marker("gdp_constant_sheet_idx", "gdp_marker", "_con_gm"), ["path", "gdp_constant_sheet_idx"], "left")
-             .join(marker("import_sheet_idx", "trade_marker", "_imp_tm"), ["path", "import_sheet_idx"], "left")
-             .join(marker("export_sheet_idx", "trade_marker", "_exp_tm"), ["path", "export_sheet_idx"], "left"))
-        c = F.col
         lay = c("gdp_layout")
         cur, con = c("gdp_current_sheet_idx"), c("gdp_constant_sheet_idx")
         quarterly = c("quarter").isNotNull()
         gdp_missing = ((lay == "single") & c("gdp_name_sheet_idx").isNull()) | (
             lay.isin("quarterly", "annual") & (cur.isNull() | con.isNull()))
         gdp_no_marker = (lay == "annual") & (
-            (cur.isNotNull() & c("_cur_gm").isNull()) | (con.isNotNull() & c("_con_gm").isNull()))
+            (cur.isNotNull() & c("current_gdp_marker").isNull())
+            | (con.isNotNull() & c("constant_gdp_marker").isNull()))
         imp, exp = c("import_sheet_idx"), c("export_sheet_idx")
-        trade_no_marker = (imp.isNotNull() & c("_imp_tm").isNull()) | (exp.isNotNull() & c("_exp_tm").isNull())
+        trade_no_marker = ((imp.isNotNull() & c("import_trade_marker").isNull())
+                           | (exp.isNotNull() & c("export_trade_marker").isNull()))
         valid = c("valid")
         issues = [
             (~valid, "period", "bad_period"),
@@ -285,16 +392,11 @@ class Workbooks:
             (valid & exp.isNull(), "trade", "missing_export"),
             (valid & trade_no_marker, "trade", "no_marker"),
         ]
-        arr = F.array(*[
-            F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(s).alias("subject"), F.lit(r).alias("reason")))
-            for cond, s, r in issues
-        ])
-        return p.select("path", F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("i")).select(
-            "path", "i.subject", "i.reason")
+        cand = [_fact(F.coalesce(cond, F.lit(False)), subject=F.lit(s), reason=F.lit(r)) for cond, s, r in issues]
+        return p.select("path", _facts(cand))
 
     def report_periods(self) -> DataFrame:
         """Per workbook: its report period, NULL when the path's period is invalid."""
-        c = F.col
         return self.picks.select(
             "path", first_path_segment("path").alias("office_id"),
             F.when(c("valid"), c("year")).alias("report_year"),
@@ -305,7 +407,6 @@ class Workbooks:
 
     def quarantined_measures(self) -> DataFrame:
         """Body cells in measure positions that hold text, with the label the extractor gives the row."""
-        c = F.col
         b = self.bodies
         role, lay, tl = c("role"), c("gdp_layout"), c("trade_layout")
         label = (
@@ -314,43 +415,22 @@ class Workbooks:
             .when((role == "import") & (tl == "legacy"), G.override_label_at(cell_text(1), c("row_no")))
             .otherwise(cell_text(1))
         )
-        kind = (
-            F.when(role == "gdp_single", "gdp_single")
-            .when(role.isin("gdp_current", "gdp_constant"), F.concat(F.lit("gdp_"), lay))
-            .when(role.isin("import", "export"), F.concat(F.lit("trade_"), tl))
-            .when((role == "investment") & c("report_quarter").isNotNull(), "investment")
+        measures = (
+            F.when(role == "gdp_single", F.array(F.lit(2), F.lit(5)))
+            .when(role.isin("import", "export") & (tl == "legacy"), F.array(*[F.lit(i) for i in (2, 3, 5, 6)]))
+            .when(role == "ttxh", F.array().cast("array<int>"))
+            .when((role == "investment") & c("quarter").isNull(), F.array().cast("array<int>"))
+            .otherwise(F.array(F.lit(2), F.lit(3)))
         )
-        subject = F.when(role.startswith("gdp"), "gdp").when(role.isin("import", "export"), "trade").otherwise(
-            "investment")
-        b = b.withColumn("_kind", kind).where(c("_kind").isNotNull()).withColumn("label", label).withColumn(
-            "subject", subject)
-        texts = []
-        for k, cols in MEASURE_COLUMNS.items():
-            for j in cols:
-                texts.append(F.when((c("_kind") == k) & cell_text(j).isNotNull(),
-                                    F.struct(F.lit(j).alias("col"), cell_text(j).alias("raw_text"))))
-        q = b.select("path", "subject", "sheet_idx", "row_idx", "label", "role",
-                     F.explode(F.filter(F.array(*texts), lambda x: x.isNotNull())).alias("t"))
-        q = q.select("path", "subject", "sheet_idx", "row_idx", c("t.col").alias("col"), "label",
-                     c("t.raw_text").alias("raw_text"), "role")
+        subject = (F.when(role.startswith("gdp"), "gdp").when(role.isin("import", "export"), "trade")
+                   .otherwise("investment"))
+        q = b.select("path", subject.alias("subject"), "sheet_idx", "row_idx", label.alias("label"), "role",
+                     "cells", F.explode(measures).alias("col"))
+        q = q.select("path", "subject", "sheet_idx", "row_idx", "col", "label",
+                     F.get(c("cells"), c("col")).getField("text").alias("raw_text"), "role").where(
+            c("raw_text").isNotNull())
         # A sheet read as both import and export reports each cell once, with the import label.
         w = Window.partitionBy("path", "subject", "sheet_idx", "row_idx", "col").orderBy(
             F.when(c("role") == "import", 0).otherwise(1), "role")
         return (q.withColumn("_r", F.row_number().over(w)).where(c("_r") == 1)
                 .select("path", "subject", "sheet_idx", "row_idx", "col", "label", "raw_text"))
-
-    # ---- Per workbook summary ----------------------------------------------------------------
-
-    def extraction_summary(self, gdp: DataFrame, trade: DataFrame, investment: DataFrame,
-                           issues: DataFrame) -> DataFrame:
-        """Per workbook: report period and the rows each output received."""
-
-        def counts(df: DataFrame, name: str) -> DataFrame:
-            return df.groupBy("path").agg(F.count("*").alias(name))
-
-        out = self.report_periods().drop("office_id")
-        for df, name in ((gdp, "n_gdp"), (trade, "n_trade"), (investment, "n_investment"), (issues, "n_issues")):
-            out = out.join(counts(df, name), "path", "left")
-        return out.select("path", "report_year", "report_month",
-                          *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
-                            for n in ("n_gdp", "n_trade", "n_investment", "n_issues")])

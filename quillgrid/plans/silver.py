@@ -29,8 +29,8 @@ PARTITIONS = ["report_year", "report_month"]
 
 
 def materialise(wb: Workbooks) -> Workbooks:
-    """Cut the grid's lineage with a reliable checkpoint; its hash partitioning by path is kept."""
-    return Workbooks(wb.rows.checkpoint(eager=True), distinct=True)
+    """Cut the grid frame's lineage with a reliable checkpoint; its partitioning by path is kept."""
+    return wb.materialise()
 
 
 def issues_with_period(wb: Workbooks, extra: DataFrame | None = None) -> DataFrame:
