@@ -193,3 +193,24 @@ def investment_by_title(spark: SparkSession, root: str) -> DataFrame:
 
 def investment_by_name(spark: SparkSession, root: str) -> DataFrame:
     return workbooks(spark, root).investment_by_name()
+
+
+def duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Workbooks stored under more than one path with identical decoded content."""
+    configure(spark)
+    from quillgrid.plans.workbook_similarity import duplicate_workbooks as dup
+    return dup(read_table(spark, root, "sheet_rows"))
+
+
+def layout_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per office and year: how often each sheet role was found."""
+    from quillgrid.plans.layouts import layout_drift as drift
+    wb = workbooks(spark, root)
+    return drift(wb.picks, wb.stats)
+
+
+def layout_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Reports where an office's chosen trade sheet name or commodity list changed."""
+    from quillgrid.plans.layouts import layout_change_points as changes
+    wb = workbooks(spark, root)
+    return changes(wb.picks, wb.stats, wb.trade())
