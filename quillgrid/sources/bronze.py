@@ -51,11 +51,15 @@ def current_versions(objects: DataFrame) -> DataFrame:
                     F.col("_c.content").alias("content"))
 
 
-@F.pandas_udf("string")
-def workbook_kind(content):
+def _kinds(content):
     return content.map(X.workbook_kind)
 
 
+def workbook_kind(content: str) -> "F.Column":
+    """'xlsx', 'xls' or 'corrupt' for a binary column, computed on the executors in Arrow batches."""
+    return F.pandas_udf(_kinds, T.StringType())(F.col(content))
+
+
 def scan_workbooks(objects: DataFrame) -> DataFrame:
     """Current bytes of every stored workbook with its period, digest and kind."""
     cur = current_versions(objects)
