@@ -198,7 +198,13 @@ class ResumableExtraction:
     def table(self, name: str, schema) -> DataFrame:
         """A silver table as the union of the committed attempts of every bucket."""
         paths = [self._p("facts", name, f"bucket={b}", f"attempt={a}") for b, a in self.committed_attempts()]
-        return self.spark.read.schema(schema).parquet(*paths)
+        parts = [self.spark.read.schema(schema).option("basePath", p).parquet(p) for p in paths]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def summary(self) -> DataFrame:
         attempts = self.spark.createDataFrame(self.committed_attempts(), "bucket int, attempt string")
