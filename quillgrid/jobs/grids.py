@@ -214,3 +214,10 @@ def layout_change_points(spark: SparkSession, root: str) -> DataFrame:
     from quillgrid.plans.layouts import layout_change_points as changes
     wb = workbooks(spark, root)
     return changes(wb.picks, wb.stats, wb.trade())
+
+
+def near_duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Workbooks whose decoded content is nearly identical (re-issued reports with a few corrections)."""
+    configure(spark)
+    from quillgrid.plans.workbook_similarity import near_duplicate_workbooks as near
+    return near(read_table(spark, root, "sheet_rows"))

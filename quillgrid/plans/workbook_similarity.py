@@ -33,3 +33,62 @@ def duplicate_workbooks(sheet_rows: DataFrame) -> DataFrame:
     groups = fp.groupBy("n", "s1", "s2").agg(F.min("path").alias("group_path"), F.count("*").alias("n_paths"))
     dup = groups.where(F.col("n_paths") > 1)
     return fp.join(dup, ["n", "s1", "s2"]).select("path", "group_path", "n_paths")
+
+
+# ---- Near duplicates: MinHash over row tokens, banded LSH, components, exact verification ----
+
+N_HASHES = 32
+BANDS = 8  # 8 bands of 4 hashes: pairs with Jaccard >= ~0.6 share a band with high probability
+MIN_JACCARD = 0.8
+
+
+def row_tokens(sheet_rows: DataFrame) -> DataFrame:
+    """One token per distinct (path, sheet, row): a hash of the row's position and trimmed content."""
+    rows = sheet_rows.select("path", "sheet_idx", "sheet_name", "row_idx",
+                             trim_trailing_blanks("cells").alias("cells")).dropDuplicates(
+        ["path", "sheet_idx", "row_idx"])
+    tok = F.xxhash64(F.col("sheet_idx"), F.col("sheet_name"), F.col("row_idx"), F.to_json("cells"))
+    return rows.select("path", tok.alias("token")).distinct()
+
+
+def minhash_signatures(tokens: DataFrame, n_hashes: int = N_HASHES) -> DataFrame:
+    """Per workbook: n_hashes minima of independently seeded hashes of its tokens (one aggregation)."""
+    mins = [F.min(F.xxhash64(F.lit(k), F.col("token"))).alias(f"h{k}") for k in range(n_hashes)]
+    return tokens.groupBy("path").agg(F.count("*").alias("n_tokens"), *mins)
+
+
+def near_duplicate_workbooks(sheet_rows: DataFrame, min_jaccard: float = MIN_JACCARD,
+                             n_hashes: int = N_HASHES, bands: int = BANDS) -> DataFrame:
+    """Groups of workbooks whose row sets are nearly identical.
+
+    Workbooks sharing an LSH band are linked to the band's smallest path (a
+    star, never all pairs), linked workbooks form components, and each member
+    is kept when its exact Jaccard similarity to the component's smallest
+    path reaches ``min_jaccard``.  The exact check is one join on (path,
+    token) per member, linear in the rows of the members.
+    """
+    from quillgrid.plans.graph import connected_components
+
+    tokens = row_tokens(sheet_rows).checkpoint(eager=True)
+    sig = minhash_signatures(tokens, n_hashes)
+    r = n_hashes // bands
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * r + i}") for i in range(r)]).alias("key"))
+        for b in range(bands)])
+    banded = sig.select("path", F.explode(band_keys).alias("bk")).select("path", "bk.band", "bk.key")
+    heads = banded.groupBy("band", "key").agg(F.min("path").alias("head"), F.count("*").alias("n"))
+    edges = banded.join(heads.where(F.col("n") > 1), ["band", "key"]).where(F.col("path") != F.col("head")).select(
+        F.col("path").alias("src"), F.col("head").alias("dst")).distinct()
+    comp = connected_components(edges)
+    members = comp.select("node", "component").withColumnRenamed("node", "path")
+    mt = tokens.join(members, "path")
+    rep = tokens.select(F.col("path").alias("component"), F.col("token"), F.lit(1).alias("_in_rep"))
+    shared = (mt.join(rep, ["component", "token"], "left").groupBy("path", "component")
+              .agg(F.count("*").alias("n_tokens"), F.count("_in_rep").alias("n_shared")))
+    sizes = tokens.groupBy(F.col("path").alias("component")).agg(F.count("*").alias("n_rep"))
+    j = shared.join(sizes, "component").withColumn(
+        "jaccard", F.col("n_shared") / (F.col("n_tokens") + F.col("n_rep") - F.col("n_shared")))
+    kept = j.where(F.col("jaccard") >= min_jaccard)
+    n = kept.groupBy("component").agg(F.count("*").alias("n_paths"))
+    out = kept.join(n, "component").where(F.col("n_paths") > 1)
+    return out.select("path", F.col("component").alias("group_path"), "jaccard", "n_paths")

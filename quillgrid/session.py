@@ -22,8 +22,10 @@ JOB_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply the job settings and make sure checkpoints have a folder."""
     for k, v in JOB_CONF.items():
         spark.conf.set(k, v)
+    checkpoint_dir(spark)
     return spark
 
 
