@@ -270,3 +270,144 @@ UNION ALL
 SELECT path, 'trade', 'no_marker' FROM m WHERE valid AND (
   (imp_idx IS NOT NULL AND imp_tm IS NULL) OR (exp_idx IS NOT NULL AND exp_tm IS NULL))
 """
+
+SHEET_BY_TITLE_TOKENS_SQL = f"""
+WITH {BASE_CTES},
+strict AS (
+  SELECT path, max(sheet_idx) FILTER (WHERE k LIKE '%vondautu%' AND k LIKE '%thuchientoanxahoi%'
+                                        AND k LIKE '%giahienhanh%') AS s_idx
+  FROM (SELECT path, sheet_idx,
+               lower(regexp_replace(strip_accents(replace(replace(cells[1].text, 'đ', ''), 'Đ', '')),
+                                    '[^a-zA-Z]', '', 'g')) AS k FROM r)
+  GROUP BY path)
+SELECT path, inv_idx AS invest_sheet_idx, s_idx AS invest_sheet_idx_strict FROM picks JOIN strict USING (path)
+"""
+
+TRIM_TO_FIRST_TEXT_SQL = """
+WITH r AS (SELECT DISTINCT ON (path, sheet_idx, row_idx) * FROM sheet_rows),
+f AS (SELECT path, sheet_idx, min(row_idx) FILTER (WHERE cells[2].text IS NOT NULL) AS first_row
+      FROM r GROUP BY path, sheet_idx)
+SELECT f.path, f.sheet_idx, f.first_row,
+       (SELECT count(*) FROM r WHERE r.path = f.path AND r.sheet_idx = f.sheet_idx
+          AND r.row_idx >= f.first_row) AS n_kept
+FROM f
+"""
+
+DROP_TRAILING_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT path, sheet_idx, row_idx FROM sheet_rows)
+SELECT path, sheet_idx, row_idx FROM (
+  SELECT *, max(row_idx) OVER (PARTITION BY path, sheet_idx) AS last FROM r)
+WHERE row_idx <= last - 1
+"""
+
+RENUMBER_ROWS_SQL = f"""
+WITH {BASE_CTES}
+SELECT r.path, r.sheet_idx, r.row_idx,
+       (row_number() OVER (PARTITION BY r.path, r.sheet_idx ORDER BY r.row_idx) - 1)::INTEGER AS row_no
+FROM r JOIN sh USING (path, sheet_idx) WHERE r.row_idx > sh.trade_marker
+"""
+
+PICK_COLUMNS_SQL = """
+WITH r AS (SELECT DISTINCT ON (path, sheet_idx, row_idx) * FROM sheet_rows)
+SELECT path, sheet_idx, row_idx, cells[2].text AS label, cells[3].num AS m1, cells[4].num AS m2 FROM r
+"""
+
+COALESCE_LABEL_SQL = """
+WITH r AS (SELECT DISTINCT ON (path, sheet_idx, row_idx) * FROM sheet_rows)
+SELECT path, sheet_idx, row_idx, coalesce(cells[2].text, cells[1].text) AS label FROM r
+"""
+
+REWRITE_LABELS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (path, sheet_idx, row_idx) * FROM sheet_rows),
+l AS (SELECT path, sheet_idx, row_idx, cells[2].text AS label FROM r WHERE cells[2].text IS NOT NULL),
+n AS (SELECT *, CASE WHEN {fold_sql("label")} = 'oto' THEN 'Ô tô và linh kiện'
+                     WHEN contains(label, 'Trong đó: Nguyên chiếc(*)') THEN 'Ô tô nguyên chiếc'
+                     ELSE label END AS new_label FROM l)
+SELECT path, sheet_idx, row_idx, label, new_label, new_label <> label AS changed FROM n
+"""
+
+PERIOD_FROM_PATH_SQL = f"""
+WITH paths AS (SELECT path FROM report_files UNION SELECT path FROM sheet_rows),
+pp AS (SELECT path, string_split(path, '/') AS parts,
+              list_position(string_split(path, '/'), 'economic_report_excel_files') AS pos FROM paths),
+per AS (SELECT path, {_int_seg("parts[pos + 1]")} AS year, {_int_seg("parts[pos + 2]")} AS month FROM pp)
+SELECT path, year, month,
+       coalesce(year IS NOT NULL AND month IS NOT NULL AND month BETWEEN 1 AND 12, false) AS valid FROM per
+"""
+
+SHEET_UNIT_SQL = f"""
+WITH {BASE_CTES}
+SELECT p.path, p.cur_idx AS sheet_idx,
+       (SELECT arg_max(r.cells[8].text, r.row_idx) FROM r
+         WHERE r.path = p.path AND r.sheet_idx = p.cur_idx AND r.cells[8].text IS NOT NULL) AS unit
+FROM picks p WHERE gdp_layout = 'quarterly' AND cur_idx IS NOT NULL
+"""
+
+PROBE_HEADER_SQL = f"""
+WITH {BASE_CTES},
+c3 AS (SELECT p.path, p.ttxh_idx,
+              (SELECT min(row_idx) FROM r WHERE r.path = p.path AND r.sheet_idx = p.ttxh_idx
+                 AND r.cells[4].text IS NOT NULL) AS c3
+       FROM picks p WHERE ttxh_idx IS NOT NULL),
+h AS (SELECT c3.*, (SELECT r.cells[3].text FROM (
+          SELECT r.*, row_number() OVER (ORDER BY r.row_idx) - 1 AS n FROM r
+          WHERE r.path = c3.path AND r.sheet_idx = c3.ttxh_idx AND r.row_idx >= c3.c3) r WHERE n = 1) AS header_text
+      FROM c3)
+SELECT path, ttxh_idx AS sheet_idx, header_text,
+       CASE WHEN c3 IS NULL THEN NULL ELSE coalesce({fold_sql("header_text")} LIKE '%quy%', false) END
+         AS prev_is_quarter
+FROM h
+"""
+
+GDP_SINGLE_SQL = f"SELECT * FROM ({GDP_SQL}) WHERE layout = 'single'"
+GDP_QUARTERLY_SQL = f"SELECT * FROM ({GDP_SQL}) WHERE layout = 'quarterly'"
+GDP_ANNUAL_SQL = f"SELECT * FROM ({GDP_SQL}) WHERE layout = 'annual'"
+
+INVESTMENT_BY_NAME_SQL = f"""
+WITH {PROBE_HEADER_SQL.replace("WITH ", "", 1).rsplit("SELECT path, ttxh_idx AS sheet_idx", 1)[0]},
+probe AS (SELECT path, CASE WHEN c3 IS NULL THEN NULL
+                            ELSE coalesce({fold_sql("header_text")} LIKE '%quy%', false) END AS piq FROM h),
+start AS (SELECT c3.path, c3.ttxh_idx, (SELECT min(row_idx) FROM r WHERE r.path = c3.path
+            AND r.sheet_idx = c3.ttxh_idx AND r.row_idx >= c3.c3 AND r.cells[2].text IS NOT NULL) AS s FROM c3),
+body AS (
+  SELECT picks.path, picks.year, picks.quarter, picks.month, r.row_idx, r.cells,
+         row_number() OVER (PARTITION BY r.path ORDER BY r.row_idx) - 1 AS row_no
+  FROM picks JOIN start USING (path) JOIN r ON r.path = picks.path AND r.sheet_idx = start.ttxh_idx
+  WHERE picks.quarter IS NOT NULL AND r.row_idx >= start.s)
+SELECT path, CASE WHEN quarter = 1 THEN year - 1 ELSE year END AS year,
+       CASE WHEN quarter = 1 THEN 4 ELSE quarter - 1 END AS quarter, row_no::INTEGER AS row_no,
+       cells[2].text AS label, cells[3].num AS value, piq AS prev_is_quarter, year AS report_year,
+       month AS report_month
+FROM body JOIN probe USING (path) WHERE cells[2].text IS NOT NULL
+UNION ALL
+SELECT path, year, quarter, row_no::INTEGER, cells[2].text, cells[4].num, piq, year, month
+FROM body JOIN probe USING (path) WHERE cells[2].text IS NOT NULL
+"""
+
+OVERRIDE_LABEL_AT_SQL = f"""
+WITH {_TRADE_BODY}
+SELECT path, sheet_idx, row_idx, cells[2].text AS old_label, 'Ô tô-nguyên chiếc' AS new_label
+FROM body WHERE flow = 'import' AND trade_layout = 'legacy' AND row_no = 29
+"""
+
+UNPIVOT_PERIODS_SQL = f"""
+WITH {BASE_CTES}
+SELECT r.path, r.sheet_idx, r.row_idx, -1 AS "offset",
+       CASE WHEN month = 1 THEN year - 1 ELSE year END AS year, CASE WHEN month = 1 THEN 12 ELSE month - 1 END
+         AS month, r.cells[3].num AS value
+FROM r JOIN picks USING (path) WHERE valid
+UNION ALL
+SELECT r.path, r.sheet_idx, r.row_idx, 0, year, month, r.cells[4].num FROM r JOIN picks USING (path) WHERE valid
+"""
+
+EXTRACT_ALL_FROM_GRIDS_SQL = f"""
+WITH {BASE_CTES},
+g AS (SELECT path, count(*) AS n FROM ({GDP_SQL}) GROUP BY path),
+t AS (SELECT path, count(*) AS n FROM ({TRADE_SQL}) GROUP BY path),
+i AS (SELECT path, count(*) AS n FROM ({INVESTMENT_BY_TITLE_SQL}) GROUP BY path),
+m AS (SELECT path, count(*) AS n FROM ({MISSING_SHEETS_SQL}) GROUP BY path)
+SELECT picks.path, CASE WHEN valid THEN year END AS report_year, CASE WHEN valid THEN month END AS report_month,
+       coalesce(g.n, 0) AS n_gdp, coalesce(t.n, 0) AS n_trade, coalesce(i.n, 0) AS n_investment,
+       coalesce(m.n, 0) AS n_issues
+FROM picks LEFT JOIN g USING (path) LEFT JOIN t USING (path) LEFT JOIN i USING (path) LEFT JOIN m USING (path)
+"""

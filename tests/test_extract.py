@@ -23,6 +23,22 @@ CASES = [
     ("gdp", X.GDP_SQL),
     ("investment_by_title", X.INVESTMENT_BY_TITLE_SQL),
     ("missing_sheets", X.MISSING_SHEETS_SQL),
+    ("sheet_by_title_tokens", X.SHEET_BY_TITLE_TOKENS_SQL),
+    ("trim_to_first_text", X.TRIM_TO_FIRST_TEXT_SQL),
+    ("drop_trailing_rows", X.DROP_TRAILING_ROWS_SQL),
+    ("renumber_rows", X.RENUMBER_ROWS_SQL),
+    ("pick_columns", X.PICK_COLUMNS_SQL),
+    ("coalesce_label", X.COALESCE_LABEL_SQL),
+    ("rewrite_labels", X.REWRITE_LABELS_SQL),
+    ("period_from_path", X.PERIOD_FROM_PATH_SQL),
+    ("sheet_unit", X.SHEET_UNIT_SQL),
+    ("probe_header", X.PROBE_HEADER_SQL),
+    ("gdp_single", X.GDP_SINGLE_SQL),
+    ("gdp_quarterly", X.GDP_QUARTERLY_SQL),
+    ("gdp_annual", X.GDP_ANNUAL_SQL),
+    ("investment_by_name", X.INVESTMENT_BY_NAME_SQL),
+    ("override_label_at", X.OVERRIDE_LABEL_AT_SQL),
+    ("unpivot_periods", X.UNPIVOT_PERIODS_SQL),
 ]
 
 

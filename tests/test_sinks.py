@@ -97,3 +97,10 @@ def test_trade_stream_restart_from_checkpoint(spark, odd):
     job2 = TradeStream(spark, os.path.join(tmp, "out"), n_buckets=8)
     job2.start(stream()).awaitTermination()
     assert _same(job2.result(), grids.trade(spark, odd))
+
+
+def test_extract_all_from_grids_matches_reference_sql(spark, sf):
+    from conftest import assert_same, duck
+    from quillgrid.plans.extract_sql import EXTRACT_ALL_FROM_GRIDS_SQL
+    out = tempfile.mkdtemp(prefix="run-")
+    assert_same(silver.extract_all_from_grids(spark, sf, out_dir=out), duck(sf, EXTRACT_ALL_FROM_GRIDS_SQL))
