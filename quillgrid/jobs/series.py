@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillgrid.jobs.grids import workbooks
 from quillgrid.plans import series as S
@@ -45,8 +46,9 @@ def investment_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, root: str) -> DataFrame:
-    wb = workbooks(spark, root)
-    return S.subject_labels(wb.gdp(), wb.trade(), wb.investment_by_title())
+    """Labels of the gdp, trade and investment facts, from one pass over the grid."""
+    o = workbooks(spark, root).outputs().where(F.col("table").isin("gdp", "trade", "investment"))
+    return o.select(F.col("table").alias("subject"), "path", "label", "report_year", "report_month")
 
 
 def label_catalog(spark: SparkSession, root: str) -> DataFrame:

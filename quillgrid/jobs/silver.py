@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.jobs.crawl import crawl
+from quillgrid.functions import periods as P
 from quillgrid.jobs.grids import workbooks
 from quillgrid.plans import silver as S
 from quillgrid.plans.extract import Workbooks
@@ -19,17 +20,17 @@ from quillgrid.sources.tables import read_table
 def write_silver(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Extract gdp, trade, investment and issues from sheet_rows and write them as silver tables."""
     out = out_dir or new_output_dir(spark, "silver")
-    wb = S.materialise(workbooks(spark, root))
-    S.write_silver(S.fact_tables(wb), out)
-    return S.written_counts(spark, out)
+    outputs = S.extract_outputs(workbooks(spark, root))
+    S.write_silver(S.split_outputs(outputs), out)
+    return S.written_counts(outputs)
 
 
 def extract_all_from_grids(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run every extractor on the decoded grids, write the silver tables, report rows per workbook."""
     out = out_dir or new_output_dir(spark, "grids")
-    wb = S.materialise(workbooks(spark, root))
-    S.write_silver(S.fact_tables(wb), out)
-    return S.summary(wb, S.per_path_counts(spark, out))
+    outputs = S.extract_outputs(workbooks(spark, root))
+    S.write_silver(S.split_outputs(outputs), out)
+    return S.summary(outputs)
 
 
 def extract_all(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -42,33 +43,26 @@ def extract_all(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     configure(spark)
     out = out_dir or new_output_dir(spark, "extract")
     scanned = B.scan_workbooks(read_table(spark, root, "report_files"))
-    kinds = scanned.select("path", "kind")
     decoded_dir = os.path.join(out, "decoded")
     B.decode(scanned.where(F.col("kind") == "xlsx")).write.mode("overwrite").parquet(decoded_dir)
     decoded = spark.read.schema(B.DECODED_SCHEMA).parquet(decoded_dir)
-    rows = B.sheet_rows(decoded).drop("year", "month")
-    wb = Workbooks(rows)
-    file_issues = (kinds.where(F.col("kind") != "xlsx")
-                   .select("path", F.lit("file").alias("subject"), F.col("kind").alias("reason"))
-                   .unionByName(B.unreadable(decoded)))
-    tables = S.fact_tables(wb)
-    from quillgrid.functions import periods as P
+    outputs = S.extract_outputs(Workbooks(B.sheet_rows(decoded).drop("year", "month")))
     y, m = P.path_period("path")
-    fi = file_issues.withColumn("_y", y).withColumn("_m", m)
     valid = P.period_valid("_y", "_m")
-    fi = fi.select("path", "subject", "reason", F.when(valid, F.col("_y")).alias("report_year"),
-                   F.when(valid, F.col("_m")).alias("report_month"))
-    tables["issues"] = tables["issues"].unionByName(fi)
-    S.write_silver(tables, out)
-    counts = S.per_path_counts(spark, out)
-    per = kinds.withColumn("_y", y).withColumn("_m", m)
-    valid = P.period_valid("_y", "_m")
-    base = per.select("path", F.when(valid, F.col("_y")).alias("report_year"),
-                      F.when(valid, F.col("_m")).alias("report_month"), "kind")
-    j = base.join(counts, "path", "left")
-    return j.select("path", "report_year", "report_month", "kind",
-                    *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
-                      for n in ("n_gdp", "n_trade", "n_investment", "n_issues")])
+    kinds = (scanned.select("path", "kind").withColumn("_y", y).withColumn("_m", m)
+             .select("path", "kind", F.when(valid, F.col("_y")).alias("report_year"),
+                     F.when(valid, F.col("_m")).alias("report_month")))
+    file_issues = (kinds.where(F.col("kind") != "xlsx").select("path", F.lit("file").alias("subject"),
+                                                               F.col("kind").alias("reason"), *S.PARTITIONS)
+                   .unionByName(B.unreadable(decoded).join(kinds.select("path", *S.PARTITIONS), "path")))
+    file_issues = file_issues.checkpoint(eager=True)
+    S.write_silver(S.split_outputs(outputs, file_issues), out)
+    per_path = S.summary(outputs).drop(*S.PARTITIONS)
+    n_file = file_issues.groupBy("path").agg(F.count("*").alias("_n_file"))
+    j = kinds.join(per_path, "path", "left").join(n_file, "path", "left")
+    counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ("n_gdp", "n_trade", "n_investment")]
+    n_issues = (F.coalesce(F.col("n_issues"), F.lit(0)) + F.coalesce(F.col("_n_file"), F.lit(0))).cast("long")
+    return j.select("path", "report_year", "report_month", "kind", *counts, n_issues.alias("n_issues"))
 
 
 def resume_extraction(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -60,13 +60,26 @@ def _workbook() -> Window:
     return Window.partitionBy("path")
 
 
-def _facts(candidates: list[Column]) -> Column:
-    """Explode the non-NULL structs of a list of guarded candidates into rows."""
-    return F.inline(F.filter(F.array(*candidates), lambda x: x.isNotNull()))
+# Every field an output row can carry, in one order, so facts of several subjects share one struct type.
+FIELD_TYPES = {
+    "table": "string", "subject": "string", "year": "int", "month": "int", "quarter": "int", "price_basis": "string",
+    "flow": "string", "layout": "string", "row_no": "int", "label": "string", "value": "double",
+    "quantity": "double", "unit": "string", "prev_is_quarter": "boolean", "reason": "string",
+}
 
 
-def _fact(cond: Column, **fields: Column) -> Column:
-    return F.when(cond, F.struct(*[v.alias(k) for k, v in fields.items()]))
+def _fact(cond: Column, **fields: Column) -> tuple[Column, dict[str, Column]]:
+    """A guarded output row: emitted when cond holds."""
+    return cond, fields
+
+
+def _facts(candidates: list[tuple[Column, dict[str, Column]]], fields: list[str] | None = None) -> Column:
+    """Explode the candidates whose guard holds into rows with the given fields (missing ones NULL)."""
+    names = fields or list(dict.fromkeys(k for _, f in candidates for k in f))
+    structs = [F.when(cond, F.struct(*[
+        (f[k] if k in f else F.lit(None)).cast(FIELD_TYPES.get(k, "string")).alias(k) if k in FIELD_TYPES
+        else f[k].alias(k) for k in names])) for cond, f in candidates]
+    return F.inline(F.filter(F.array(*structs), lambda x: x.isNotNull()))
 
 
 def _count_from(cond: Column) -> Column:
@@ -242,10 +255,10 @@ class Workbooks:
 
     # ---- GDP -------------------------------------------------------------------------------
 
-    def _gdp_candidates(self, layouts: tuple[str, ...]) -> list[Column]:
+    def _gdp_candidates(self, layouts: tuple[str, ...]) -> list:
         rid, lay, t1 = c("row_idx"), c("gdp_layout"), cell_text(1)
         y, q = c("year"), c("quarter")
-        out: list[Column] = []
+        out: list = []
         null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
         if "single" in layouts:
             cond = (lay == "single") & self._is("gdp_name_sheet_idx") & (rid >= c("_c1")) & t1.isNotNull()
@@ -288,7 +301,7 @@ class Workbooks:
 
     # ---- Trade -----------------------------------------------------------------------------
 
-    def _trade_candidates(self, layouts: tuple[str, ...]) -> list[Column]:
+    def _trade_candidates(self, layouts: tuple[str, ...]) -> list:
         rid, tl, t1 = c("row_idx"), c("trade_layout"), cell_text(1)
         y, m = c("year"), c("month")
         py, pm = P.shift_month(y, m, -1)
@@ -296,7 +309,7 @@ class Workbooks:
             "import": c("valid") & self._is("import_sheet_idx") & (rid > c("_tm")) & (rid < c("_last")),
             "export": c("valid") & self._is("export_sheet_idx") & (rid > c("_tm")),
         }
-        out: list[Column] = []
+        out: list = []
         for flow, body in in_body.items():
             if "current" in layouts:
                 label = G.rewrite_labels(t1) if flow == "import" else t1
@@ -327,7 +340,7 @@ class Workbooks:
 
     # ---- Investment ------------------------------------------------------------------------
 
-    def _investment(self, by_name: bool) -> DataFrame:
+    def _investment_candidates(self, by_name: bool) -> list:
         rid, t1 = c("row_idx"), cell_text(1)
         y, q = c("year"), c("quarter")
         py, pq = P.shift_quarter(y, q, -1)
@@ -338,10 +351,12 @@ class Workbooks:
             cond = self._is("investment_sheet_idx") & (rid >= c("_c1"))
             row_no, piq = c("_n_c1"), F.lit(None).cast("boolean")
         cond = q.isNotNull() & cond & t1.isNotNull()
-        cand = [_fact(cond, year=yy, quarter=qq, row_no=row_no, label=t1, value=cell_num(col), prev_is_quarter=piq)
+        return [_fact(cond, year=yy, quarter=qq, row_no=row_no, label=t1, value=cell_num(col), prev_is_quarter=piq)
                 for yy, qq, col in ((py, pq, 2), (y, q, 3))]
+
+    def _investment(self, by_name: bool) -> DataFrame:
         f = self.frame.select("path", c("year").alias("report_year"), c("month").alias("report_month"),
-                              _facts(cand))
+                              _facts(self._investment_candidates(by_name)))
         return f.select(*INVESTMENT_COLUMNS)
 
     def investment_by_title(self) -> DataFrame:
@@ -368,20 +383,18 @@ class Workbooks:
 
     # ---- Issues ----------------------------------------------------------------------------
 
-    def missing_sheets(self) -> DataFrame:
-        """Why a subject cannot be extracted from a workbook: bad period, missing sheet or marker."""
-        p = self.picks
+    def _issue_candidates(self) -> list:
+        """Issues of a workbook, emitted by its first row only."""
+        first = (c("sheet_idx") == c("_first_sheet")) & (c("row_idx") == c("_first"))
         lay = c("gdp_layout")
         cur, con = c("gdp_current_sheet_idx"), c("gdp_constant_sheet_idx")
         quarterly = c("quarter").isNotNull()
         gdp_missing = ((lay == "single") & c("gdp_name_sheet_idx").isNull()) | (
             lay.isin("quarterly", "annual") & (cur.isNull() | con.isNull()))
         gdp_no_marker = (lay == "annual") & (
-            (cur.isNotNull() & c("current_gdp_marker").isNull())
-            | (con.isNotNull() & c("constant_gdp_marker").isNull()))
+            (cur.isNotNull() & c("_cur._gm").isNull()) | (con.isNotNull() & c("_con._gm").isNull()))
         imp, exp = c("import_sheet_idx"), c("export_sheet_idx")
-        trade_no_marker = ((imp.isNotNull() & c("import_trade_marker").isNull())
-                           | (exp.isNotNull() & c("export_trade_marker").isNull()))
+        trade_no_marker = (imp.isNotNull() & c("_imp._tm").isNull()) | (exp.isNotNull() & c("_exp._tm").isNull())
         valid = c("valid")
         issues = [
             (~valid, "period", "bad_period"),
@@ -392,8 +405,33 @@ class Workbooks:
             (valid & exp.isNull(), "trade", "missing_export"),
             (valid & trade_no_marker, "trade", "no_marker"),
         ]
-        cand = [_fact(F.coalesce(cond, F.lit(False)), subject=F.lit(s), reason=F.lit(r)) for cond, s, r in issues]
-        return p.select("path", _facts(cand))
+        return [_fact(first & F.coalesce(cond, F.lit(False)), subject=F.lit(sub), reason=F.lit(r))
+                for cond, sub, r in issues]
+
+    def missing_sheets(self) -> DataFrame:
+        """Why a subject cannot be extracted from a workbook: bad period, missing sheet or marker."""
+        return self.frame.select("path", _facts(self._issue_candidates()))
+
+    def outputs(self) -> DataFrame:
+        """GDP, trade and investment facts, issues and one row per workbook, from one pass over the frame.
+
+        ``table`` names the output each row belongs to ('gdp', 'trade',
+        'investment', 'issues', 'workbook'); columns a table does not use are
+        NULL.  Jobs that need several outputs read the grid once through this.
+        """
+        first = (c("sheet_idx") == c("_first_sheet")) & (c("row_idx") == c("_first"))
+        groups = [
+            ("gdp", self._gdp_candidates(("single", "quarterly", "annual"))),
+            ("trade", self._trade_candidates(("current", "legacy"))),
+            ("investment", self._investment_candidates(by_name=False)),
+            ("issues", self._issue_candidates()),
+            ("workbook", [_fact(first)]),
+        ]
+        cand = [(cond, {"table": F.lit(t), **fields}) for t, cs in groups for cond, fields in cs]
+        valid = c("valid")
+        f = self.frame.withColumn("_ry", F.when(valid, c("year"))).withColumn("_rm", F.when(valid, c("month")))
+        out = f.select("path", "_ry", "_rm", _facts(cand, list(FIELD_TYPES)))
+        return out.withColumnRenamed("_ry", "report_year").withColumnRenamed("_rm", "report_month")
 
     def report_periods(self) -> DataFrame:
         """Per workbook: its report period, NULL when the path's period is invalid."""

@@ -21,33 +21,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillgrid.functions import periods as P
-from quillgrid.plans.extract import Workbooks
+from quillgrid.plans.extract import GDP_COLUMNS, INVESTMENT_COLUMNS, TRADE_COLUMNS, Workbooks
 from quillgrid.sources import bronze as B
 
 SUBJECTS = ("gdp", "trade", "investment", "issues")
 PARTITIONS = ["report_year", "report_month"]
 
 
-def materialise(wb: Workbooks) -> Workbooks:
-    """Cut the grid frame's lineage with a reliable checkpoint; its partitioning by path is kept."""
-    return wb.materialise()
+ISSUE_COLUMNS = ["path", "subject", "reason", "report_year", "report_month"]
+COLUMNS = {"gdp": GDP_COLUMNS, "trade": TRADE_COLUMNS, "investment": INVESTMENT_COLUMNS, "issues": ISSUE_COLUMNS}
+COUNT_COLUMNS = {"gdp": "n_gdp", "trade": "n_trade", "investment": "n_investment", "issues": "n_issues"}
 
 
-def issues_with_period(wb: Workbooks, extra: DataFrame | None = None) -> DataFrame:
-    issues = wb.missing_sheets()
-    if extra is not None:
-        issues = issues.unionByName(extra)
-    periods = wb.report_periods().select("path", *PARTITIONS)
-    return issues.join(periods, "path", "left")
+def extract_outputs(wb: Workbooks) -> DataFrame:
+    """All outputs of one pass over the grid, checkpointed: the four writes and the summary read it."""
+    return wb.outputs().checkpoint(eager=True)
 
 
-def fact_tables(wb: Workbooks, extra_issues: DataFrame | None = None) -> dict[str, DataFrame]:
-    return {
-        "gdp": wb.gdp(),
-        "trade": wb.trade(),
-        "investment": wb.investment_by_title(),
-        "issues": issues_with_period(wb, extra_issues),
-    }
+def split_outputs(outputs: DataFrame, extra_issues: DataFrame | None = None) -> dict[str, DataFrame]:
+    tables = {name: outputs.where(F.col("table") == name).select(*cols) for name, cols in COLUMNS.items()}
+    if extra_issues is not None:
+        tables["issues"] = tables["issues"].unionByName(extra_issues.select(*ISSUE_COLUMNS))
+    return tables
+
+
+def fact_tables(wb: Workbooks) -> dict[str, DataFrame]:
+    """The four silver tables of a set of workbooks (each a projection of one pass)."""
+    return split_outputs(wb.outputs())
 
 
 def write_partitioned(df: DataFrame, path: str) -> None:
@@ -65,34 +65,20 @@ def read_silver(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_root, name))
 
 
-def written_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Rows per (subject, report_year, report_month) of the silver tables under out_root."""
-    parts = []
-    for name in SUBJECTS:
-        t = read_silver(spark, out_root, name)
-        parts.append(t.groupBy(*PARTITIONS).agg(F.count("*").alias("n_rows")).select(
-            F.lit(name).alias("subject"), F.col("report_year").cast("int"), F.col("report_month").cast("int"),
-            "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def per_path_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    out = None
-    for name, col in (("gdp", "n_gdp"), ("trade", "n_trade"), ("investment", "n_investment"),
-                      ("issues", "n_issues")):
-        c = read_silver(spark, out_root, name).groupBy("path").agg(F.count("*").alias(col))
-        out = c if out is None else out.join(c, "path", "full")
-    return out
+def written_counts(outputs: DataFrame) -> DataFrame:
+    """Rows per (subject, report_year, report_month) of the four tables, from the outputs written."""
+    o = outputs.where(F.col("table").isin(*SUBJECTS))
+    return o.groupBy(F.col("table").alias("subject"), *PARTITIONS).agg(F.count("*").alias("n_rows"))
 
 
-def summary(wb: Workbooks, counts: DataFrame) -> DataFrame:
-    out = wb.report_periods().drop("office_id").join(counts, "path", "left")
-    return out.select("path", "report_year", "report_month",
-                      *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
-                        for n in ("n_gdp", "n_trade", "n_investment", "n_issues")])
+def summary(outputs: DataFrame) -> DataFrame:
+    """Per workbook: its report period and the rows each table received from it."""
+    t = F.col("table")
+    g = outputs.groupBy("path").agg(
+        F.max("report_year").alias("report_year"), F.max("report_month").alias("report_month"),
+        *[F.count(F.when(t == name, 1)).alias(col) for name, col in COUNT_COLUMNS.items()])
+    return g.select("path", F.col("report_year").cast("int"), F.col("report_month").cast("int"),
+                    *COUNT_COLUMNS.values())
 
 
 # ---- Resumable extraction ---------------------------------------------------------------------
@@ -179,20 +165,12 @@ class ResumableExtraction:
         for b in todo:
             attempt = "a" + uuid.uuid4().hex[:12]
             rows = staged.where(F.col("bucket") == b).drop("bucket")
-            wb = Workbooks(rows)
-            tables = fact_tables(wb)
-            for name in SUBJECTS:
+            outputs = extract_outputs(Workbooks(rows))
+            for name, df in split_outputs(outputs).items():
                 out = self._p("facts", name, f"bucket={b}", f"attempt={attempt}")
-                tables[name].write.partitionBy(*PARTITIONS).parquet(out)
-            counts = None
-            for name, col in (("gdp", "n_gdp"), ("trade", "n_trade"), ("investment", "n_investment"),
-                              ("issues", "n_issues")):
-                t = self.spark.read.schema(tables[name].schema).parquet(
-                    self._p("facts", name, f"bucket={b}", f"attempt={attempt}"))
-                c = t.groupBy("path").agg(F.count("*").alias(col))
-                counts = c if counts is None else counts.join(c, "path", "full")
-            s = summary(wb, counts)
-            s.coalesce(1).write.parquet(self._p("commits", f"bucket={b}", f"attempt={attempt}"))
+                df.write.partitionBy(*PARTITIONS).parquet(out)
+            # The commit, written last, records the workbooks of the bucket as complete.
+            summary(outputs).coalesce(1).write.parquet(self._p("commits", f"bucket={b}", f"attempt={attempt}"))
         return len(todo)
 
     def table(self, name: str, schema) -> DataFrame:

@@ -56,8 +56,7 @@ def test_resume_after_stop_equals_one_run(spark, odd):
     assert job.run(rows, max_buckets=3) == 3
     assert job.run(rows) == 5
     assert job.run(rows) == 0
-    wb = grids.workbooks(spark, odd)
-    tables = S.fact_tables(wb)
+    tables = S.fact_tables(grids.workbooks(spark, odd))
     for name in S.SUBJECTS:
         assert _same(job.table(name, tables[name].schema).select(*tables[name].columns), tables[name])
     ref_out = tempfile.mkdtemp(prefix="run-")
