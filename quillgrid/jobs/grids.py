@@ -15,12 +15,14 @@ from quillgrid.operators import grid as G
 from quillgrid.operators.locate import ROLE_RULES, sheet_candidates
 from quillgrid.plans.extract import Workbooks
 from quillgrid.session import configure
-from quillgrid.sources.tables import read_table
+from quillgrid.sources.tables import read_table, shuffle_partitions
 
 
 def workbooks(spark: SparkSession, root: str) -> Workbooks:
+    """The extraction over ``root``'s sheet_rows, its shuffle sized from the table's bytes."""
     configure(spark)
-    return Workbooks(read_table(spark, root, "sheet_rows"))
+    return Workbooks(read_table(spark, root, "sheet_rows"),
+                     n_partitions=shuffle_partitions(spark, root, "sheet_rows"))
 
 
 def period_from_path(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ def sheet_window(*extra: str) -> Window:
     return Window.partitionBy(*SHEET_KEYS, *extra)
 
 
-def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
+def distinct_rows(sheet_rows: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """Hash-partition grid rows by workbook, sort them by position and drop repeated rows.
 
     Rows equal in (path, sheet_idx, row_idx) are copies (a workbook decoded
@@ -46,7 +46,8 @@ def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
     every later window keyed by a prefix of those columns reuses both.
     """
     w = Window.partitionBy(*ROW_KEYS).orderBy("row_idx")
-    return (sheet_rows.repartition("path").withColumn("_copy", F.row_number().over(w))
+    parts = sheet_rows.repartition(n_partitions, "path") if n_partitions else sheet_rows.repartition("path")
+    return (parts.withColumn("_copy", F.row_number().over(w))
             .where(F.col("_copy") == 1).drop("_copy"))
 
 

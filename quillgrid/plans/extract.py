@@ -90,16 +90,17 @@ def _count_from(cond: Column) -> Column:
 class Workbooks:
     """All extraction rules over one set of decoded workbooks."""
 
-    def __init__(self, sheet_rows: DataFrame, distinct: bool = False):
+    def __init__(self, sheet_rows: DataFrame, distinct: bool = False, n_partitions: int | None = None):
         self.source = sheet_rows
         self.distinct = distinct
+        self.n_partitions = n_partitions
 
     @cached_property
     def rows(self) -> DataFrame:
         """Distinct grid rows, hash-partitioned by path and sorted by (path, sheet_idx, row_idx)."""
         if self.distinct:
             return self.source
-        return G.distinct_rows(self.source)
+        return G.distinct_rows(self.source, self.n_partitions)
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -190,7 +191,7 @@ class Workbooks:
 
     def materialise(self) -> "Workbooks":
         """Cut the frame's lineage with a reliable checkpoint, for several outputs of one run."""
-        wb = Workbooks(self.source, self.distinct)
+        wb = Workbooks(self.source, self.distinct, self.n_partitions)
         wb.__dict__["frame"] = self.frame.checkpoint(eager=True)
         return wb
 

@@ -97,3 +97,23 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_t
     if fs.exists(hp) and fs.getFileStatus(hp).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+# Compressed input bytes per shuffle partition when a job sizes its own shuffle.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a path, from the file system's metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hp).getLength()) if fs.exists(hp) else 0
+
+
+def shuffle_partitions(spark: SparkSession, root: str, name: str) -> int:
+    """Partitions for the first shuffle of a table: enough for TARGET_PARTITION_BYTES each, and
+    never fewer than the session's spark.sql.shuffle.partitions."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    need = -(-input_bytes(spark, table_path(root, name)) // TARGET_PARTITION_BYTES)
+    return max(base, need)
