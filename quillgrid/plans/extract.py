@@ -186,8 +186,17 @@ class Workbooks:
         )
         valid = P.period_valid("year", "month")
         r = r.withColumn("valid", valid).withColumn("quarter", F.when(c("valid"), P.quarter_of("month")))
-        return (r.withColumn("gdp_layout", F.when(c("quarter").isNotNull(), P.gdp_layout("year", "quarter")))
-                .withColumn("trade_layout", F.when(c("valid"), P.trade_layout("year", "month"))))
+        r = (r.withColumn("gdp_layout", F.when(c("quarter").isNotNull(), P.gdp_layout("year", "quarter")))
+             .withColumn("trade_layout", F.when(c("valid"), P.trade_layout("year", "month"))))
+        # Cell values and labels the extractors read, computed once per row (labels only where used).
+        on_import = c("valid") & (c("sheet_idx") == c("import_sheet_idx"))
+        return r.select(
+            "*", t0.alias("_t0"), t1.alias("_t1"), *[cell_num(j).alias(f"_v{j}") for j in (2, 3, 5, 6)],
+            F.when(on_import & (c("trade_layout") == "current"), G.rewrite_labels(t1)).alias("_lab_imp_cur"),
+            F.when(on_import & (c("trade_layout") == "legacy"), G.override_label_at(t1, c("_n_tm")))
+            .alias("_lab_imp_leg"),
+            F.coalesce(t1, t0).alias("_lab_ann"),
+        )
 
     def materialise(self) -> "Workbooks":
         """Cut the frame's lineage with a reliable checkpoint, for several outputs of one run."""
@@ -257,29 +266,29 @@ class Workbooks:
     # ---- GDP -------------------------------------------------------------------------------
 
     def _gdp_candidates(self, layouts: tuple[str, ...]) -> list:
-        rid, lay, t1 = c("row_idx"), c("gdp_layout"), cell_text(1)
+        rid, lay, t1 = c("row_idx"), c("gdp_layout"), c("_t1")
         y, q = c("year"), c("quarter")
         out: list = []
         null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
         if "single" in layouts:
             cond = (lay == "single") & self._is("gdp_name_sheet_idx") & (rid >= c("_c1")) & t1.isNotNull()
-            for basis, col in (("current", 2), ("constant", 5)):
+            for basis, col in (("current", "_v2"), ("constant", "_v5")):
                 out.append(_fact(cond, year=y, quarter=q, price_basis=F.lit(basis), layout=F.lit("single"),
-                                 row_no=c("_n_c1"), label=t1, value=cell_num(col), unit=null_s))
+                                 row_no=c("_n_c1"), label=t1, value=c(col), unit=null_s))
         for basis, idx in (("current", "gdp_current_sheet_idx"), ("constant", "gdp_constant_sheet_idx")):
             on_sheet = self._both_gdp() & self._is(idx)
             if "quarterly" in layouts:
                 cond = (lay == "quarterly") & on_sheet & (rid >= c("_c1")) & t1.isNotNull()
-                for dq, col in ((-1, 2), (0, 3)):
+                for dq, col in ((-1, "_v2"), (0, "_v3")):
                     out.append(_fact(cond, year=y, quarter=(q + dq).cast("int"), price_basis=F.lit(basis),
-                                     layout=F.lit("quarterly"), row_no=c("_n_c1"), label=t1, value=cell_num(col),
+                                     layout=F.lit("quarterly"), row_no=c("_n_c1"), label=t1, value=c(col),
                                      unit=c("_cur._unit")))
             if "annual" in layouts:
-                label = G.coalesce_label()
+                label = c("_lab_ann")
                 cond = (lay == "annual") & on_sheet & (rid > c("_gm")) & label.isNotNull()
-                for dy, col in ((-1, 2), (0, 3)):
+                for dy, col in ((-1, "_v2"), (0, "_v3")):
                     out.append(_fact(cond, year=(y + dy).cast("int"), quarter=null_i, price_basis=F.lit(basis),
-                                     layout=F.lit("annual"), row_no=c("_n_gm"), label=label, value=cell_num(col),
+                                     layout=F.lit("annual"), row_no=c("_n_gm"), label=label, value=c(col),
                                      unit=null_s))
         return out
 
@@ -303,7 +312,7 @@ class Workbooks:
     # ---- Trade -----------------------------------------------------------------------------
 
     def _trade_candidates(self, layouts: tuple[str, ...]) -> list:
-        rid, tl, t1 = c("row_idx"), c("trade_layout"), cell_text(1)
+        rid, tl, t1 = c("row_idx"), c("trade_layout"), c("_t1")
         y, m = c("year"), c("month")
         py, pm = P.shift_month(y, m, -1)
         in_body = {
@@ -313,16 +322,16 @@ class Workbooks:
         out: list = []
         for flow, body in in_body.items():
             if "current" in layouts:
-                label = G.rewrite_labels(t1) if flow == "import" else t1
+                label = c("_lab_imp_cur") if flow == "import" else t1
                 cond = (tl == "current") & body & label.isNotNull()
                 out.append(_fact(cond, year=y, month=m, flow=F.lit(flow), layout=F.lit("current"),
-                                 row_no=c("_n_tm"), label=label, quantity=cell_num(2), value=cell_num(3)))
+                                 row_no=c("_n_tm"), label=label, quantity=c("_v2"), value=c("_v3")))
             if "legacy" in layouts:
-                label = G.override_label_at(t1, c("_n_tm")) if flow == "import" else t1
+                label = c("_lab_imp_leg") if flow == "import" else t1
                 cond = (tl == "legacy") & body & label.isNotNull()
-                for (yy, mm), qc, vc in (((py, pm), 2, 3), ((y, m), 5, 6)):
+                for (yy, mm), qc, vc in (((py, pm), "_v2", "_v3"), ((y, m), "_v5", "_v6")):
                     out.append(_fact(cond, year=yy, month=mm, flow=F.lit(flow), layout=F.lit("legacy"),
-                                     row_no=c("_n_tm"), label=label, quantity=cell_num(qc), value=cell_num(vc)))
+                                     row_no=c("_n_tm"), label=label, quantity=c(qc), value=c(vc)))
         return out
 
     def _trade(self, layouts: tuple[str, ...]) -> DataFrame:
@@ -342,7 +351,7 @@ class Workbooks:
     # ---- Investment ------------------------------------------------------------------------
 
     def _investment_candidates(self, by_name: bool) -> list:
-        rid, t1 = c("row_idx"), cell_text(1)
+        rid, t1 = c("row_idx"), c("_t1")
         y, q = c("year"), c("quarter")
         py, pq = P.shift_quarter(y, q, -1)
         if by_name:
@@ -352,8 +361,8 @@ class Workbooks:
             cond = self._is("investment_sheet_idx") & (rid >= c("_c1"))
             row_no, piq = c("_n_c1"), F.lit(None).cast("boolean")
         cond = q.isNotNull() & cond & t1.isNotNull()
-        return [_fact(cond, year=yy, quarter=qq, row_no=row_no, label=t1, value=cell_num(col), prev_is_quarter=piq)
-                for yy, qq, col in ((py, pq, 2), (y, q, 3))]
+        return [_fact(cond, year=yy, quarter=qq, row_no=row_no, label=t1, value=c(col), prev_is_quarter=piq)
+                for yy, qq, col in ((py, pq, "_v2"), (y, q, "_v3"))]
 
     def _investment(self, by_name: bool) -> DataFrame:
         f = self.frame.select("path", c("year").alias("report_year"), c("month").alias("report_month"),

@@ -51,7 +51,13 @@ def fact_tables(wb: Workbooks) -> dict[str, DataFrame]:
 
 
 def write_partitioned(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write by report period, replacing only the periods present.
+
+    The rebalance hint lets adaptive execution gather small periods into
+    few files and split a large period into several, instead of every task
+    writing a file for every period it happens to hold.
+    """
+    (df.hint("rebalance", *PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 
 
