@@ -13,6 +13,8 @@ from quillgrid.functions import periods as P
 from quillgrid.functions.text import cell_text, fold_key
 from quillgrid.operators import grid as G
 from quillgrid.operators.locate import ROLE_RULES, sheet_candidates
+from quillgrid.plans import layouts as LY
+from quillgrid.plans import workbook_similarity as WS
 from quillgrid.plans.extract import Workbooks
 from quillgrid.session import configure
 from quillgrid.sources.tables import read_table, shuffle_partitions
@@ -200,26 +202,22 @@ def investment_by_name(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks stored under more than one path with identical decoded content."""
     configure(spark)
-    from quillgrid.plans.workbook_similarity import duplicate_workbooks as dup
-    return dup(read_table(spark, root, "sheet_rows"))
+    return WS.duplicate_workbooks(read_table(spark, root, "sheet_rows"))
 
 
 def layout_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per office and year: how often each sheet role was found."""
-    from quillgrid.plans.layouts import layout_drift as drift
     wb = workbooks(spark, root)
-    return drift(wb.picks, wb.stats)
+    return LY.layout_drift(wb.picks, wb.stats)
 
 
 def layout_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Reports where an office's chosen trade sheet name or commodity list changed."""
-    from quillgrid.plans.layouts import layout_change_points as changes
     wb = workbooks(spark, root)
-    return changes(wb.picks, wb.stats, wb.trade())
+    return LY.layout_change_points(wb.picks, wb.stats, wb.trade())
 
 
 def near_duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks whose decoded content is nearly identical (re-issued reports with a few corrections)."""
     configure(spark)
-    from quillgrid.plans.workbook_similarity import near_duplicate_workbooks as near
-    return near(read_table(spark, root, "sheet_rows"))
+    return WS.near_duplicate_workbooks(read_table(spark, root, "sheet_rows"))

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.jobs.grids import workbooks
+from quillgrid.plans import anomalies as AN
+from quillgrid.plans import labels as LA
+from quillgrid.plans import roles as RO
 from quillgrid.plans import series as S
 
 
@@ -65,19 +68,16 @@ def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def label_alias_groups(spark: SparkSession, root: str) -> DataFrame:
     """Labels linked across years by spelling and by renamed lines at the same position."""
-    from quillgrid.plans.labels import label_alias_groups as groups, positioned_labels
     wb = workbooks(spark, root)
-    return groups(positioned_labels(wb.gdp(), wb.trade(), wb.investment_by_title()))
+    return LA.label_alias_groups(LA.positioned_labels(wb.gdp(), wb.trade(), wb.investment_by_title()))
 
 
 def sheet_role_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Roles learned from rule-placed sheets, predicted for every sheet (held-out sheets marked)."""
-    from quillgrid.plans.roles import sheet_role_classifier as classify
-    return classify(workbooks(spark, root).frame)
+    return RO.sheet_role_classifier(workbooks(spark, root).frame)
 
 
 def anomalous_figures(spark: SparkSession, root: str) -> DataFrame:
     """Figures that break sharply from their own series (unit changes, typing errors)."""
-    from quillgrid.plans.anomalies import anomalous_figures as flag
     wb = workbooks(spark, root)
-    return flag(S.trade_monthly_series(wb.trade()), wb.gdp())
+    return AN.anomalous_figures(S.trade_monthly_series(wb.trade()), wb.gdp())

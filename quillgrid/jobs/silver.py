@@ -14,7 +14,12 @@ from quillgrid.plans import silver as S
 from quillgrid.plans.extract import Workbooks
 from quillgrid.session import configure, new_output_dir
 from quillgrid.sources import bronze as B
-from quillgrid.sources.tables import read_table
+from quillgrid.sources.tables import input_bytes, read_table, table_path
+
+# Compressed sheet_rows bytes per bucket of the resumable extraction, and bounds on the bucket count.
+BUCKET_BYTES = 32 * 1024 ** 3
+MIN_BUCKETS = 4
+MAX_BUCKETS = 4096
 
 
 def write_silver(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -65,14 +70,18 @@ def extract_all(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     return j.select("path", "report_year", "report_month", "kind", *counts, n_issues.alias("n_issues"))
 
 
-def resume_extraction(spark: SparkSession, root: str, out_dir: str | None = None,
-                      first_run_buckets: int = 3) -> DataFrame:
-    """Extraction that is stopped after a few workbook buckets, then restarted to completion."""
+def resume_extraction(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Extraction that stops after a third of its workbook buckets, then restarts and completes.
+
+    Buckets are sized from the input (about BUCKET_BYTES of sheet_rows each),
+    so a restart loses at most one bucket's work.
+    """
     configure(spark)
     out = out_dir or new_output_dir(spark, "resume")
-    job = S.ResumableExtraction(spark, out)
+    need = -(-input_bytes(spark, table_path(root, "sheet_rows")) // BUCKET_BYTES)
+    job = S.ResumableExtraction(spark, out, n_buckets=int(min(max(need, MIN_BUCKETS), MAX_BUCKETS)))
     rows = read_table(spark, root, "sheet_rows")
-    job.run(rows, max_buckets=first_run_buckets)
+    job.run(rows, max_buckets=max(1, job.n_buckets // 3))
     job.run(rows)
     return job.summary()
 

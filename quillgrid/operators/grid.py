@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillgrid.functions.text import cell, cell_num, cell_text, fold_key, is_blank, is_text
+from quillgrid.functions.text import cell_num, cell_text, fold_key, is_blank, is_text
 
 SHEET_KEYS = ["path", "sheet_idx"]
 ROW_KEYS = ["path", "sheet_idx", "row_idx"]
@@ -161,11 +161,3 @@ def cell_kind(rows: DataFrame) -> DataFrame:
         F.sum(n_num).cast("long").alias("n_number"),
         F.sum(n_blank).cast("long").alias("n_blank"),
     )
-
-
-def text_cells(rows: DataFrame, cols: dict[int, str]) -> DataFrame:
-    """One row per listed column position that holds text, with its raw text."""
-    cells = F.array(*[
-        F.struct(F.lit(j).alias("col"), cell(j).getField("text").alias("raw_text")) for j in cols
-    ])
-    return rows.select("*", F.inline(cells)).where(F.col("raw_text").isNotNull())

@@ -67,10 +67,6 @@ def write_silver(tables: dict[str, DataFrame], out_root: str) -> None:
         write_partitioned(tables[name], os.path.join(out_root, name))
 
 
-def read_silver(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_root, name))
-
-
 def written_counts(outputs: DataFrame) -> DataFrame:
     """Rows per (subject, report_year, report_month) of the four tables, from the outputs written."""
     o = outputs.where(F.col("table").isin(*SUBJECTS))
