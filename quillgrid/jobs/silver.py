@@ -41,26 +41,24 @@ def extract_all_from_grids(spark: SparkSession, root: str, out_dir: str | None =
 def extract_all(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Entry point over the bronze store: decode every current workbook once, extract, write, summarise.
 
-    The decoded sheet and row records are written once to ``decoded/`` (this
+    The current version of each object is decoded once, in one pass over the
+    bytes, and the sheet and row records are written to ``decoded/`` (this
     cuts the lineage back to the raw bytes); unreadable workbooks become
     ('file', kind) issues and the run goes on.
     """
     configure(spark)
     out = out_dir or new_output_dir(spark, "extract")
-    scanned = B.scan_workbooks(read_table(spark, root, "report_files"))
     decoded_dir = os.path.join(out, "decoded")
-    B.decode(scanned.where(F.col("kind") == "xlsx")).write.mode("overwrite").parquet(decoded_dir)
+    current = B.current_versions(read_table(spark, root, "report_files"))
+    B.decode(current).write.mode("overwrite").parquet(decoded_dir)
     decoded = spark.read.schema(B.DECODED_SCHEMA).parquet(decoded_dir)
     outputs = S.extract_outputs(Workbooks(B.sheet_rows(decoded).drop("year", "month")))
     y, m = P.path_period("path")
     valid = P.period_valid("_y", "_m")
-    kinds = (scanned.select("path", "kind").withColumn("_y", y).withColumn("_m", m)
+    kinds = (B.workbook_kinds(decoded).withColumn("_y", y).withColumn("_m", m)
              .select("path", "kind", F.when(valid, F.col("_y")).alias("report_year"),
                      F.when(valid, F.col("_m")).alias("report_month")))
-    file_issues = (kinds.where(F.col("kind") != "xlsx").select("path", F.lit("file").alias("subject"),
-                                                               F.col("kind").alias("reason"), *S.PARTITIONS)
-                   .unionByName(B.unreadable(decoded).join(kinds.select("path", *S.PARTITIONS), "path")))
-    file_issues = file_issues.checkpoint(eager=True)
+    file_issues = B.unreadable(decoded).join(kinds.select("path", *S.PARTITIONS), "path")
     S.write_silver(S.split_outputs(outputs, file_issues), out)
     per_path = S.summary(outputs).drop(*S.PARTITIONS)
     n_file = file_issues.groupBy("path").agg(F.count("*").alias("_n_file"))

@@ -5,19 +5,23 @@ its spreadsheet attachment.  The tables hold every fetch (failed ones and
 repeats included), so each step first keeps the latest successful fetch per
 page or url.  The listing logic is positional (the i-th title goes with the
 i-th link of the archive), so order is carried as ``(page_no, pos)`` and
-``seq`` columns and evaluated with windows per archive; an archive listing is
-a few short strings per report, so one archive per task is cheap, and scale
-comes from the number of archives.
+``seq`` columns.  Archive-wide positions are computed in two steps, counts
+per page (or block of entries) with a running sum over those few rows, then
+numbering inside each page, so no step gathers a whole archive in one task
+however large an archive grows.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgrid.functions import periods as P
 from quillgrid.functions.text import fold_key
 from quillgrid.sources import html as H
+from quillgrid.session import materialize
 
 OK = 200
 STOP_TOKEN = "2024"
@@ -62,33 +66,62 @@ def latest_downloads(downloads: DataFrame, with_content: bool = False) -> DataFr
     return latest_success(d, ["url"], ["content_length", *(["content"] if with_content else [])])
 
 
-def take_until(listing: DataFrame, token: str = STOP_TOKEN) -> DataFrame:
-    """Cut each archive at the first title holding the stop token, as the crawl stops there.
+def cut_and_number(listing: DataFrame, token: str = STOP_TOKEN) -> DataFrame:
+    """Cut each archive at the stop token and number the kept titles and links across pages.
 
-    Titles from that one on are dropped; pages after its page contribute no
-    links, and on every page links stop before the first link holding the token.
+    Titles from the first title holding the token on are dropped; pages after
+    that title's page contribute no links, and on every page links stop
+    before the first link holding the token.  Positions are dense from 0 per
+    page and kind, and what a page keeps is a prefix of its entries, so one
+    aggregation per page (sizes and first token hits), a running sum over
+    those page rows per archive and one join give every kept entry its
+    archive-wide ``seq``; no step gathers an archive's entries in one task.
     """
-    kind, page, pos, v = F.col("kind"), F.col("page_no"), F.col("pos"), F.col("value")
-    title_hit = (kind == "title") & v.contains(token)
-    link_hit = (kind == "link") & v.contains(token)
-    office = Window.partitionBy("office_id")
-    page_links = Window.partitionBy("office_id", "page_no", "kind")
-    t = listing.select(
-        "*",
-        F.min(F.when(title_hit, F.struct(page.alias("p"), pos.alias("q")))).over(office).alias("_stop"),
-        F.min(F.when(link_hit, pos)).over(page_links).alias("_link_stop"),
+    kind, pos, v = F.col("kind"), F.col("pos"), F.col("value")
+    pages = listing.groupBy("office_id", "page_no").agg(
+        F.count(F.when(kind == "title", 1)).alias("_n_t"),
+        F.count(F.when(kind == "link", 1)).alias("_n_l"),
+        F.min(F.when((kind == "title") & v.contains(token), pos)).alias("_t_hit"),
+        F.min(F.when((kind == "link") & v.contains(token), pos)).alias("_l_hit"),
     )
-    stop = F.col("_stop")
-    keep_title = stop.isNull() | (F.struct(page.alias("p"), pos.alias("q")) < stop)
-    keep_link = (stop.isNull() | (page <= stop.getField("p"))) & (
-        F.col("_link_stop").isNull() | (pos < F.col("_link_stop")))
-    return t.where(F.when(kind == "title", keep_title).otherwise(keep_link)).drop("_stop", "_link_stop")
+    office = Window.partitionBy("office_id")
+    stop_page = F.min(F.when(F.col("_t_hit").isNotNull(), F.col("page_no"))).over(office)
+    pages = pages.withColumn("_stop_page", stop_page)
+    before, at = F.col("_stop_page").isNull() | (F.col("page_no") < F.col("_stop_page")), F.col(
+        "page_no") == F.col("_stop_page")
+    keep_t = F.when(before, F.col("_n_t")).when(at, F.col("_t_hit")).otherwise(0)
+    keep_l = F.when(before | at, F.coalesce(F.col("_l_hit"), F.col("_n_l"))).otherwise(0)
+    pages = pages.select("office_id", "page_no", keep_t.alias("_keep_t"), keep_l.alias("_keep_l"))
+    running = office.orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    pages = pages.select("office_id", "page_no", "_keep_t", "_keep_l",
+                         F.coalesce(F.sum("_keep_t").over(running), F.lit(0)).alias("_off_t"),
+                         F.coalesce(F.sum("_keep_l").over(running), F.lit(0)).alias("_off_l"))
+    j = listing.join(pages, ["office_id", "page_no"])
+    title = kind == "title"
+    kept = j.where(pos < F.when(title, F.col("_keep_t")).otherwise(F.col("_keep_l")))
+    seq = (F.when(title, F.col("_off_t")).otherwise(F.col("_off_l")) + pos).cast("int")
+    return kept.withColumn("seq", seq).drop("_keep_t", "_keep_l", "_off_t", "_off_l")
+
+
+def take_until(listing: DataFrame, token: str = STOP_TOKEN) -> DataFrame:
+    """The listing entries a crawl keeps before it stops at the token (see :func:`cut_and_number`)."""
+    return cut_and_number(listing, token).drop("seq")
+
 
+def number_in_blocks(df: DataFrame, group: list[str], block: str, order: str | list[str], out: str) -> DataFrame:
+    """0-based rank of each row within its group by (block, order), computed without a per-group window.
 
-def concat_pages(kept: DataFrame) -> DataFrame:
-    """Number each archive's kept titles and links across pages, per kind, from 0."""
-    w = Window.partitionBy("office_id", "kind").orderBy("page_no", "pos")
-    return kept.withColumn("seq", (F.row_number().over(w) - 1).cast("int"))
+    Rows are counted per (group, block); a running sum over the block counts
+    (one row per block) gives each block's offset, and rows are numbered
+    inside their block, which is bounded.
+    """
+    counts = df.groupBy(*group, block).agg(F.count("*").alias("_n"))
+    w = Window.partitionBy(*group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    inner = Window.partitionBy(*group, block).orderBy(*([order] if isinstance(order, str) else order))
+    numbered = df.withColumn("_in", F.row_number().over(inner) - 1)
+    return (numbered.join(offsets, [*group, block]).withColumn(out, (F.col("_off") + F.col("_in")).cast("int"))
+            .drop("_off", "_in"))
 
 
 def zip_titles_links(seqd: DataFrame) -> DataFrame:
@@ -102,22 +135,25 @@ def zip_titles_links(seqd: DataFrame) -> DataFrame:
     return z.withColumn("link_missing", F.col("link").isNull())
 
 
+RANK_BLOCK = 1024  # listing entries per block when ranking report titles
+
+
 def filter_report_titles(zipped: DataFrame, phrase: str = REPORT_PHRASE) -> DataFrame:
     """Keep report titles (folded title contains the phrase) and rank them per archive from 0."""
     kept = zipped.where(fold_key(F.lower("title")).contains(phrase))
-    w = Window.partitionBy("office_id").orderBy("seq")
-    return kept.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
+    kept = kept.withColumn("_block", F.floor(F.col("seq") / RANK_BLOCK))
+    return number_in_blocks(kept, ["office_id"], "_block", "seq", "rank").drop("_block")
 
 
 def infer_month_sequence(reports: DataFrame) -> DataFrame:
     """Months counted back one per report from the first title whose month can be read.
 
-    Expects ``rank`` and ``title_month``; adds ``month``.
+    Expects ``rank`` and ``title_month``; adds ``month``.  The seed is one
+    aggregation per archive, joined back.
     """
-    office = Window.partitionBy("office_id")
-    seed = F.min(F.when(F.col("title_month").isNotNull(), F.struct(F.col("rank").alias("r"),
-                                                                   F.col("title_month").alias("m"))))
-    t = reports.withColumn("_seed", seed.over(office))
+    seeds = (reports.where(F.col("title_month").isNotNull()).groupBy("office_id")
+             .agg(F.min(F.struct(F.col("rank").alias("r"), F.col("title_month").alias("m"))).alias("_seed")))
+    t = reports.join(seeds, "office_id", "left")
     k = F.col("rank") - F.col("_seed.r")
     month = F.when(k >= 0, F.pmod(F.col("_seed.m") - 1 - k, F.lit(12)) + 1).cast("int")
     return t.withColumn("month", month).drop("_seed")
@@ -155,29 +191,43 @@ class Crawl:
     def pages(self) -> DataFrame:
         return latest_archive_pages(self.archive_pages)
 
-    def listing(self) -> DataFrame:
-        return H.extract_listing(self.pages())
+    @cached_property
+    def _listing(self) -> DataFrame:
+        # Parsed once: the archive-wide steps below read the listing several times.
+        return materialize(H.extract_listing(self.pages()))
 
-    def kept(self) -> DataFrame:
-        return take_until(self.listing(), self.stop_token)
+    def listing(self) -> DataFrame:
+        return self._listing
 
     def sequenced(self) -> DataFrame:
-        return concat_pages(self.kept())
+        """Kept listing entries with their archive-wide number per kind."""
+        return cut_and_number(self.listing(), self.stop_token)
+
+    def kept(self) -> DataFrame:
+        return self.sequenced().drop("seq")
 
     def zipped(self) -> DataFrame:
         return zip_titles_links(self.sequenced())
 
-    def reports(self) -> DataFrame:
-        """Report titles with rank, year, title month and inferred month."""
+    @cached_property
+    def _reports(self) -> DataFrame:
         r = filter_report_titles(self.zipped(), self.phrase)
         r = r.withColumn("year", P.year_from_title("title")).withColumn("title_month", P.month_from_title("title"))
-        return infer_month_sequence(r)
+        return materialize(infer_month_sequence(r))
+
+    def reports(self) -> DataFrame:
+        """Report titles with rank, year, title month and inferred month."""
+        return self._reports
 
     def articles(self) -> DataFrame:
         return latest_articles(self.article_pages)
 
+    @cached_property
+    def _article_links(self) -> DataFrame:
+        return materialize(H.extract_links(self.articles()))
+
     def article_links(self) -> DataFrame:
-        return H.extract_links(self.articles())
+        return self._article_links
 
     def attachments(self) -> DataFrame:
         return last_attachment(self.articles(), self.article_links())

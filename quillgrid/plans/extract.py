@@ -198,12 +198,6 @@ class Workbooks:
             F.coalesce(t1, t0).alias("_lab_ann"),
         )
 
-    def materialise(self) -> "Workbooks":
-        """Cut the frame's lineage with a reliable checkpoint, for several outputs of one run."""
-        wb = Workbooks(self.source, self.distinct, self.n_partitions)
-        wb.__dict__["frame"] = self.frame.checkpoint(eager=True)
-        return wb
-
     # ---- Per sheet and per workbook views --------------------------------------------------
 
     @cached_property

@@ -3,8 +3,8 @@
 Label propagation: every node starts with its own id as label and repeatedly
 takes the smallest label among itself and its neighbours, until no label
 changes.  Each round is one join and one aggregation keyed by node id, and
-its result is checkpointed to the shared checkpoint folder so the lineage
-stays one round deep.  Ids are strings, so the component id is the smallest
+its result is written to a table in the shared checkpoint folder so the
+lineage stays one round deep.  Ids are strings, so the component id is the smallest
 member in byte order.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from quillgrid.session import materialize
 
 # Label propagation always converges (labels only decrease); the bound only guards against
 # a graph far deeper than expected, and stops with an error instead of a partial answer.
@@ -22,16 +23,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) for every node of the edges; component = smallest node id reachable."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
+    both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = labels.checkpoint(eager=True)
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), F.col("component").alias("offer"))
         new = (labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
                .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
                        (F.col("offer") < F.col("component")).alias("_changed")))
-        new = new.checkpoint(eager=True)
+        new = materialize(new)
         changed = new.where(F.col("_changed")).limit(1).count()
         labels = new.drop("_changed")
         if not changed:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quillgrid.functions.text import first_path_segment, fold_key
 from quillgrid.plans.graph import connected_components
+from quillgrid.session import materialize
 
 MIN_SUPPORT = 2
 
@@ -37,8 +38,8 @@ def positioned_labels(gdp: DataFrame, trade: DataFrame, investment: DataFrame) -
 
 def label_alias_groups(labels: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     rep = F.col("report_year") * 100 + F.col("report_month")
-    # Read five times below: materialise once instead of re-running the extraction each time.
-    l = labels.withColumn("rep", rep).checkpoint(eager=True)
+    # Read five times below: computed once instead of re-running the extraction each time.
+    l = materialize(labels.withColumn("rep", rep))
     # Consecutive reports of each office and subject (one row per report, then a window).
     reports = l.select("subject", "office_id", "rep", "path").distinct()
     w = Window.partitionBy("subject", "office_id").orderBy("rep", "path")

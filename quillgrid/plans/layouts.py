@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillgrid.functions.text import first_path_segment, fold_key
+from quillgrid.operators.crawl import number_in_blocks
+from quillgrid.session import materialize
 
 
 def layout_drift(picks: DataFrame, stats: DataFrame) -> DataFrame:
@@ -35,9 +37,8 @@ def layout_drift(picks: DataFrame, stats: DataFrame) -> DataFrame:
 def layout_change_points(picks: DataFrame, stats: DataFrame, trade: DataFrame) -> DataFrame:
     """Paths where the chosen trade sheet's folded name or its set of label keys changed.
 
-    One row per workbook and role remains after the first aggregation, so the
-    per-office window orders a few hundred rows per office, whatever the
-    office's share of the grid rows.
+    Paths are numbered per office and role in per-year blocks and joined to
+    their predecessor, so no step gathers a whole office into one task.
     """
     p = picks.where(F.col("valid")).withColumn("office_id", first_path_segment("path"))
     roles = p.select("office_id", "path", "year", "month", F.explode(F.array(
@@ -50,10 +51,12 @@ def layout_change_points(picks: DataFrame, stats: DataFrame, trade: DataFrame) -
               .groupBy("path", "role").agg(F.array_sort(F.collect_set("k")).alias("labels")))
     r = (roles.join(names, ["path", "sheet_idx"]).join(labels, ["path", "role"], "left")
          .withColumn("labels", F.coalesce("labels", F.array().cast("array<string>"))))
-    w = Window.partitionBy("office_id", "role").orderBy("year", "month", "path")
-    r = (r.withColumn("prev_path", F.lag("path").over(w)).withColumn("_pn", F.lag("name_key").over(w))
-         .withColumn("_pl", F.lag("labels").over(w)))
-    r = r.where(F.col("prev_path").isNotNull())
+    # Previous path of the same office and role: number the paths by (year, month, path) in
+    # per-year blocks, then join each path to the one numbered just before it.
+    r = number_in_blocks(materialize(r), ["office_id", "role"], "year", ["month", "path"], "_n")
+    prev = r.select("office_id", "role", (F.col("_n") + 1).alias("_n"), F.col("path").alias("prev_path"),
+                    F.col("name_key").alias("_pn"), F.col("labels").alias("_pl"))
+    r = r.join(prev, ["office_id", "role", "_n"])
     out = r.select(
         "office_id", "role", "path", "year", "month", "prev_path",
         (F.col("name_key") != F.col("_pn")).alias("name_changed"),

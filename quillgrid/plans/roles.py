@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgrid.functions.text import D_PLAIN, D_STROKE, fold_table
+from quillgrid.session import materialize
 
 ROLES = ("gdp", "trade", "investment", "other")
 TITLE_ROWS = 4  # column-0 texts of the first rows that carry the sheet's title
@@ -98,7 +99,7 @@ def predict(features: DataFrame, priors: DataFrame, like: DataFrame) -> DataFram
 
 
 def sheet_role_classifier(frame: DataFrame) -> DataFrame:
-    feats = sheet_features(frame).checkpoint(eager=True)
+    feats = materialize(sheet_features(frame))
     priors, like = train(feats)
     pred = predict(feats, priors, like)
     return feats.join(pred, ["path", "sheet_idx"]).select(

@@ -5,10 +5,10 @@ with *dynamic* partition overwrite: a rerun replaces exactly the report
 partitions it produces and leaves the others alone, so writing the same
 input twice equals writing it once.
 
-Before the four tables are written, the de-duplicated grid is checkpointed
-to the shared checkpoint folder: the four writes then start from it instead
-of re-reading and re-shuffling the input four times, and a lost executor
-costs a re-read of checkpoint files, not of the whole lineage.
+All four tables come from one pass over the grid, written once to a table
+in the shared checkpoint folder: the four writes and the summary start from
+it instead of re-reading and re-shuffling the input, and a lost executor
+costs a re-read of those files, not of the whole lineage.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from quillgrid.functions import periods as P
 from quillgrid.plans.extract import GDP_COLUMNS, INVESTMENT_COLUMNS, TRADE_COLUMNS, Workbooks
 from quillgrid.sources import bronze as B
+from quillgrid.session import materialize
 
 SUBJECTS = ("gdp", "trade", "investment", "issues")
 PARTITIONS = ["report_year", "report_month"]
@@ -34,8 +35,8 @@ COUNT_COLUMNS = {"gdp": "n_gdp", "trade": "n_trade", "investment": "n_investment
 
 
 def extract_outputs(wb: Workbooks) -> DataFrame:
-    """All outputs of one pass over the grid, checkpointed: the four writes and the summary read it."""
-    return wb.outputs().checkpoint(eager=True)
+    """All outputs of one pass over the grid, written once: the four writes and the summary read it."""
+    return materialize(wb.outputs())
 
 
 def split_outputs(outputs: DataFrame, extra_issues: DataFrame | None = None) -> dict[str, DataFrame]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quillgrid.functions.text import trim_trailing_blanks
 from quillgrid.plans.graph import connected_components
+from quillgrid.session import materialize
 
 
 def content_fingerprints(sheet_rows: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def near_duplicate_workbooks(sheet_rows: DataFrame, min_jaccard: float = MIN_JAC
     path reaches ``min_jaccard``.  The exact check is one join on (path,
     token) per member, linear in the rows of the members.
     """
-    tokens = row_tokens(sheet_rows).checkpoint(eager=True)
+    tokens = materialize(row_tokens(sheet_rows))
     sig = minhash_signatures(tokens, n_hashes)
     r = n_hashes // bands
     band_keys = F.array(*[

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job applies to its session.
 JOB_CONF = {
@@ -50,3 +50,16 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of a job, under the shared folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "quillgrid-out", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once into a Parquet table under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the data a
+    single time (an unpersisted checkpoint computes it twice), and readers get
+    column pruning on the written files.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark).rstrip("/"), "quillgrid-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

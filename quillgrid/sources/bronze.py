@@ -27,6 +27,7 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("n_rows", T.IntegerType()),
     T.StructField("n_cols", T.IntegerType()),
     T.StructField("error", T.StringType()),
+    T.StructField("kind", T.StringType()),
 ])
 
 
@@ -87,8 +88,13 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
     return rows.select("path", y.alias("year"), m.alias("month"), "sheet_idx", "sheet_name", "row_idx", "cells")
 
 
+def workbook_kinds(decoded: DataFrame) -> DataFrame:
+    """Per decoded workbook: its kind ('xlsx', 'xls' or 'corrupt'), from its first record."""
+    return decoded.where(F.col("row_idx").isNull()).groupBy("path").agg(F.first("kind").alias("kind"))
+
+
 def unreadable(decoded: DataFrame) -> DataFrame:
-    """Issues for workbooks that could not be decoded: subject 'file', reason = their kind."""
+    """Issues for workbooks that could not be decoded: subject 'file', reason 'xls' or 'corrupt'."""
     return decoded.where(F.col("error").isNotNull()).select("path", F.lit("file").alias("subject"),
                                                            F.col("error").alias("reason"))
 

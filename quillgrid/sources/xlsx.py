@@ -206,6 +206,7 @@ CELL_TYPE = pa.list_(pa.struct([("text", pa.string()), ("num", pa.float64())]))
 RECORD_SCHEMA = pa.schema([
     ("path", pa.string()), ("sheet_idx", pa.int32()), ("sheet_name", pa.string()), ("row_idx", pa.int32()),
     ("cells", CELL_TYPE), ("n_rows", pa.int32()), ("n_cols", pa.int32()), ("error", pa.string()),
+    ("kind", pa.string()),
 ])
 # Rows per output batch, so one large sheet does not become one huge Arrow batch.
 ROWS_PER_BATCH = 4096
@@ -214,17 +215,17 @@ ROWS_PER_BATCH = 4096
 def _records(path: str, content: bytes | None) -> Iterator[tuple]:
     kind = workbook_kind(content)
     if kind != "xlsx":
-        yield (path, None, None, None, None, None, None, kind)
+        yield (path, None, None, None, None, None, None, kind, kind)
         return
     try:
         sheets = decode_workbook(content)
     except WorkbookError:
-        yield (path, None, None, None, None, None, None, "corrupt")
+        yield (path, None, None, None, None, None, None, "corrupt", kind)
         return
     for idx, (name, grid, n_rows, n_cols) in enumerate(sheets):
-        yield (path, idx, name, None, None, n_rows, n_cols, None)
+        yield (path, idx, name, None, None, n_rows, n_cols, None, kind)
         for row_idx, cells in grid:
-            yield (path, idx, name, row_idx, cells, None, None, None)
+            yield (path, idx, name, row_idx, cells, None, None, None, kind)
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillgrid.streaming import upsert as U
+from quillgrid.session import materialize
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
@@ -43,7 +44,7 @@ class DownloadLanding:
         good = best_per_url(good.withColumn("bucket", U.bucket_of("url", self.n_buckets)))
         buckets = U.touched(good)
         old = U.read_buckets(self.spark, self.table, LANDED_SCHEMA, buckets)
-        merged = best_per_url(old.unionByName(good)).checkpoint(eager=True)
+        merged = materialize(best_per_url(old.unionByName(good)))
         U.overwrite_buckets(merged, self.table)
 
     def start(self, stream: DataFrame):

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from quillgrid.operators.crawl import MANIFEST_COLUMNS, Crawl
 from quillgrid.sources.tables import ARCHIVE_PAGES, ARTICLE_PAGES, DOWNLOADS
 from quillgrid.streaming import upsert as U
+from quillgrid.session import materialize
 
 FETCH_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("fetch_id", T.LongType()),
@@ -74,7 +75,7 @@ class ManifestStream:
         fresh = crawl.manifest().select(*MANIFEST_COLUMNS).withColumn("bucket", F.col("office_id"))
         marks = affected.withColumn("bucket", F.col("office_id"))
         out = U.with_sentinels(fresh, marks.select("bucket"))
-        out = out.withColumn("office_id", F.coalesce("office_id", "bucket")).checkpoint(eager=True)
+        out = materialize(out.withColumn("office_id", F.coalesce("office_id", "bucket")))
         U.overwrite_buckets(out, self.manifest)
 
     def start(self, stream: DataFrame):

@@ -4,9 +4,8 @@ Without a transactional table format, an upsert rewrites whole partitions.
 Tables here are partitioned by a hash *bucket* of their key, so a
 micro-batch rewrites only the buckets its rows touch, with dynamic partition
 overwrite.  Where the new content of a bucket depends on its old content,
-the merged bucket is checkpointed (reliable checkpoint to the shared folder)
-before it is written, which cuts the lineage back to the files being
-replaced.  Every step is idempotent, so a micro-batch replayed after a
+the merged bucket is first written to a table in the shared checkpoint
+folder, which cuts the lineage back to the files being replaced.  Every step is idempotent, so a micro-batch replayed after a
 restart from the streaming checkpoint leaves the same table.
 """
 

@@ -45,7 +45,7 @@ def test_series_windows_are_keyed_finely(spark, sf):
             assert keys.startswith("path#") or keys.count(",") >= 3, line
 
 
-def test_manifest_has_python_only_in_parsers(spark, sf):
+def test_manifest_runs_no_row_at_a_time_python(spark, sf):
+    # HTML is parsed once by Arrow batches into a written table; the rest of the plan is JVM-side.
     plan = _plan(crawl.report_manifest(spark, sf))
-    assert "MapInArrow" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInArrow" not in plan
