@@ -411,3 +411,36 @@ SELECT picks.path, CASE WHEN valid THEN year END AS report_year, CASE WHEN valid
        coalesce(m.n, 0) AS n_issues
 FROM picks LEFT JOIN g USING (path) LEFT JOIN t USING (path) LEFT JOIN i USING (path) LEFT JOIN m USING (path)
 """
+
+AMBIGUOUS_SHEETS_SQL = f"""
+WITH {BASE_CTES},
+cand AS (
+  SELECT path, 'gdp_name' AS role, sheet_idx, sheet_name, true AS last FROM sh2 WHERE n_gdp
+  UNION ALL SELECT path, 'ttxh', sheet_idx, sheet_name, false FROM sh2 WHERE n_ttxh
+  UNION ALL SELECT path, 'import', sheet_idx, sheet_name, true FROM sh2 WHERE n_imp
+  UNION ALL SELECT path, 'export', sheet_idx, sheet_name, true FROM sh2 WHERE n_exp
+  UNION ALL SELECT path, 'gdp_current', sheet_idx, sheet_name, false FROM sh2 WHERE t_cur
+  UNION ALL SELECT path, 'gdp_constant', sheet_idx, sheet_name, false FROM sh2 WHERE t_con
+  UNION ALL SELECT path, 'investment', sheet_idx, sheet_name, true FROM sh2 WHERE t_inv)
+SELECT path, role, count(*) AS n_candidates,
+       (CASE WHEN bool_and(last) THEN max(sheet_idx) ELSE min(sheet_idx) END)::INTEGER AS chosen_sheet_idx,
+       list(sheet_name ORDER BY sheet_idx) AS candidate_names
+FROM cand GROUP BY path, role HAVING count(*) >= 2
+"""
+
+LAYOUT_DRIFT_SQL = f"""
+WITH {BASE_CTES},
+names AS (
+  SELECT p.path, list_sort(list_distinct(list(s.sheet_name))) AS names
+  FROM picks p JOIN sh s ON s.path = p.path AND (s.sheet_idx = p.imp_idx OR s.sheet_idx = p.exp_idx)
+  GROUP BY p.path)
+SELECT split_part(p.path, '/', 1) AS office_id, year, count(*) AS n_workbooks,
+       count(*) FILTER (WHERE imp_idx IS NOT NULL) AS n_import,
+       count(*) FILTER (WHERE exp_idx IS NOT NULL) AS n_export,
+       count(*) FILTER (WHERE quarter IS NOT NULL) AS n_quarterly,
+       count(*) FILTER (WHERE quarter IS NOT NULL AND CASE WHEN gdp_layout = 'single' THEN gdp_idx IS NOT NULL
+                        ELSE cur_idx IS NOT NULL AND con_idx IS NOT NULL END) AS n_gdp,
+       count(*) FILTER (WHERE quarter IS NOT NULL AND inv_idx IS NOT NULL) AS n_investment,
+       list_sort(list_distinct(flatten(list(coalesce(n.names, []::VARCHAR[]))))) AS trade_sheet_names
+FROM picks p LEFT JOIN names n USING (path) WHERE valid GROUP BY ALL
+"""

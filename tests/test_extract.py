@@ -39,6 +39,8 @@ CASES = [
     ("investment_by_name", X.INVESTMENT_BY_NAME_SQL),
     ("override_label_at", X.OVERRIDE_LABEL_AT_SQL),
     ("unpivot_periods", X.UNPIVOT_PERIODS_SQL),
+    ("ambiguous_sheets", X.AMBIGUOUS_SHEETS_SQL),
+    ("layout_drift", X.LAYOUT_DRIFT_SQL),
 ]
 
 

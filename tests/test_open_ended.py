@@ -70,3 +70,49 @@ def test_flag_breaks(spark):
     df = spark.createDataFrame([("o", "k", i, v) for i, v in enumerate(vals)], "office_id string, label_key string, t int, value double")
     got = {r["t"]: r["reason"] for r in flag_breaks(df, ["office_id", "label_key"], ["t"]).collect()}
     assert got == {3: "spike_and_level", 5: "spike_and_level"}
+
+
+def test_duplicate_workbooks_brute_force(spark, odd):
+    import duckdb
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT path, sheet_idx, sheet_name, row_idx, cells FROM "
+                       f"read_parquet('{odd}/sheet_rows.parquet')").fetchall()
+    content: dict[str, set] = {}
+    for p, sidx, name, ridx, cells in rows:
+        vals = [(c["text"], c["num"]) for c in cells]
+        while vals and vals[-1] == (None, None):
+            vals.pop()
+        content.setdefault(p, set()).add((sidx, name, ridx, tuple(vals)))
+    groups: dict[frozenset, list] = {}
+    for p, c in content.items():
+        groups.setdefault(frozenset(c), []).append(p)
+    want = {p: (min(ps, key=lambda x: x.encode()), len(ps)) for ps in groups.values() if len(ps) > 1 for p in ps}
+    rows_df = spark.read.schema(SHEET_ROWS).parquet(os.path.join(odd, "sheet_rows.parquet"))
+    got = {r["path"]: (r["group_path"], r["n_paths"]) for r in duplicate_workbooks(rows_df).collect()}
+    assert got == want
+
+
+def test_layout_change_points_brute_force(spark, sf):
+    from quillgrid.functions.text import fold_py
+    wb = grids.workbooks(spark, sf)
+    picks = {r["path"]: r for r in wb.picks.where(F.col("valid")).collect()}
+    names = {(r["path"], r["sheet_idx"]): r["sheet_name"] for r in wb.stats.collect()}
+    labels: dict = {}
+    for r in wb.trade().select("path", "flow", "label").collect():
+        labels.setdefault((r["path"], r["flow"]), set()).add(fold_py(r["label"]))
+    want = set()
+    for role in ("import", "export"):
+        seqs: dict = {}
+        for p, r in picks.items():
+            idx = r[f"{role}_sheet_idx"]
+            if idx is not None:
+                seqs.setdefault(p.split("/")[0], []).append((r["year"], r["month"], p, idx))
+        for office, items in seqs.items():
+            items.sort(key=lambda t: (t[0], t[1], t[2].encode()))
+            for (_, _, pp, pi), (y, m, p, i) in zip(items, items[1:]):
+                a, b = labels.get((p, role), set()), labels.get((pp, role), set())
+                changed = fold_py(names[(p, i)]) != fold_py(names[(pp, pi)])
+                if changed or a - b or b - a:
+                    want.add((office, role, p, y, m, pp, changed, len(a - b), len(b - a)))
+    got = {tuple(r) for r in grids.layout_change_points(spark, sf).collect()}
+    assert got == want
