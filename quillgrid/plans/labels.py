@@ -5,10 +5,11 @@ Two kinds of evidence link folded label keys:
 * **spelling**: raw labels that fold to one key are one node already
   (case, accents, spacing and NFC/NFD spelling vanish in the key);
 * **position**: an office's consecutive reports that carry key A and then key
-  B at the same (subject, role, row number), where A is gone from the later
-  report and B is new in it: the signature of a renamed line rather than of
-  rows that shifted.  A link needs this in at least ``min_support`` report
-  transitions.
+  B at the same (subject, role, row number), where the earlier report is the
+  last one of the office using A and the later one the first using B: the
+  signature of a renamed line rather than of rows that shifted or lists that
+  vary.  A link needs this in at least ``min_support`` offices, since
+  offices share report templates and a rename shows up in several of them.
 
 Links are then followed repeatedly (connected components), so a line renamed
 twice over the years ends in one group.  Groups are per subject.
@@ -54,8 +55,19 @@ def label_alias_groups(labels: DataFrame, min_support: int = MIN_SUPPORT) -> Dat
     new = keys.select("subject", "path", F.col("label_key").alias("key_b"), F.lit(True).alias("_b_was"))
     renamed = (pairs.join(gone, ["subject", "next_path", "key_a"], "left").join(new, ["subject", "path", "key_b"], "left")
                .where(F.col("_a_stays").isNull() & F.col("_b_was").isNull()))
+    # A rename is where the old key's span in the office ends and the new key's span begins.
+    spans = l.groupBy("subject", "office_id", "label_key").agg(F.min("rep").alias("_first"),
+                                                               F.max("rep").alias("_last"))
+    reps = l.select("path", "rep").distinct()
+    renamed = (renamed
+               .join(reps.select(F.col("path").alias("next_path"), F.col("rep").alias("next_rep")), "next_path")
+               .join(spans.select("subject", "office_id", F.col("label_key").alias("key_a"),
+                                  F.col("_last").alias("a_last")), ["subject", "office_id", "key_a"])
+               .join(spans.select("subject", "office_id", F.col("label_key").alias("key_b"),
+                                  F.col("_first").alias("b_first")), ["subject", "office_id", "key_b"])
+               .where((F.col("rep") == F.col("a_last")) & (F.col("next_rep") == F.col("b_first"))))
     support = renamed.groupBy("subject", "key_a", "key_b").agg(
-        F.countDistinct("path", "next_path").alias("support")).where(F.col("support") >= min_support)
+        F.countDistinct("office_id").alias("support")).where(F.col("support") >= min_support)
     node = lambda s, k: F.concat_ws("\u0001", s, k)
     edges = support.select(node(F.col("subject"), F.col("key_a")).alias("src"),
                            node(F.col("subject"), F.col("key_b")).alias("dst"))

@@ -116,3 +116,31 @@ def test_layout_change_points_brute_force(spark, sf):
                     want.add((office, role, p, y, m, pp, changed, len(a - b), len(b - a)))
     got = {tuple(r) for r in grids.layout_change_points(spark, sf).collect()}
     assert got == want
+
+
+def test_label_alias_groups_link_a_rename(spark):
+    from quillgrid.plans.labels import label_alias_groups, positioned_labels
+    from quillgrid.plans.extract import GDP_COLUMNS, INVESTMENT_COLUMNS, TRADE_COLUMNS
+    rows = []
+    # Made-up reports: in both offices the line at row 2 is renamed from month 3 on; the
+    # commodity at row 1 varies at random, which must not link anything.
+    for office in ("o1", "o2"):
+        for m in range(1, 6):
+            path = f"{office}/economic_report_excel_files/2020/{m}/f.xlsx"
+            line = "Xe máy" if m < 3 else "Xe máy và linh kiện"
+            other = ["Gạo", "Chè", "Cà phê", "Tiêu", "Điều"][(m * (2 if office == "o1" else 3)) % 5]
+            for row_no, label in ((0, "Thủy sản"), (1, other), (2, line)):
+                rows.append((path, 2020, m, "import", "current", row_no, label, 1.0, 2.0, 2020, m))
+    trade = spark.createDataFrame(rows, "path string, year int, month int, flow string, layout string, row_no int, "
+                                        "label string, quantity double, value double, report_year int, "
+                                        "report_month int").select(*TRADE_COLUMNS)
+    empty_gdp = spark.createDataFrame([], "path string, year int, quarter int, price_basis string, layout string, "
+                                          "row_no int, label string, value double, unit string, report_year int, "
+                                          "report_month int").select(*GDP_COLUMNS)
+    empty_inv = spark.createDataFrame([], "path string, year int, quarter int, row_no int, label string, "
+                                          "value double, prev_is_quarter boolean, report_year int, "
+                                          "report_month int").select(*INVESTMENT_COLUMNS)
+    out = {r["label_key"]: (r["group_key"], r["n_keys"]) for r in
+           label_alias_groups(positioned_labels(empty_gdp, trade, empty_inv)).collect()}
+    assert out["xemay"] == ("xemay", 2) and out["xemayvalinhkien"] == ("xemay", 2)
+    assert all(n == 1 for k, (_, n) in out.items() if k not in ("xemay", "xemayvalinhkien"))
