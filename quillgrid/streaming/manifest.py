@@ -35,6 +35,17 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("office_id", T.StringType()), T.StructField("seq", T.IntegerType()),
+    T.StructField("title", T.StringType()), T.StructField("article_url", T.StringType()),
+    T.StructField("file_url", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+    T.StructField("title_month", T.IntegerType()), T.StructField("month_mismatch", T.BooleanType()),
+    T.StructField("object_key", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField(U.SENTINEL, T.BooleanType()), T.StructField("bucket", T.StringType()),
+])
+
+
 def as_fetches(df: DataFrame, kind: str) -> DataFrame:
     cols = {f.name for f in df.schema.fields}
     return df.select(F.lit(kind).alias("kind"), *[
@@ -54,12 +65,8 @@ class ManifestStream:
         return t.where(F.col("kind") == kind).select(*schema.names)
 
     def current_manifest(self) -> DataFrame:
-        schema = T.StructType([T.StructField("office_id", T.StringType()),
-                               T.StructField("article_url", T.StringType()),
-                               T.StructField("file_url", T.StringType())])
-        if not U.path_exists(self.spark, self.manifest):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.manifest).select(*schema.names)
+        t = U.read_or_empty(self.spark, self.manifest, MANIFEST_SCHEMA)
+        return t.select("office_id", "article_url", "file_url")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("append").partitionBy("kind").parquet(self.landing)
@@ -83,9 +90,8 @@ class ManifestStream:
                 .trigger(availableNow=True).start())
 
     def result(self) -> DataFrame:
-        if not U.path_exists(self.spark, self.manifest):
-            return self.spark.createDataFrame([], T.StructType([]))
-        return U.without_sentinels(self.spark.read.parquet(self.manifest)).select(*MANIFEST_COLUMNS)
+        t = U.read_or_empty(self.spark, self.manifest, MANIFEST_SCHEMA)
+        return U.without_sentinels(t).select(*MANIFEST_COLUMNS)
 
 
 def run_manifest_stream(archive: DataFrame, articles: DataFrame, downloads: DataFrame, out_root: str) -> DataFrame:

@@ -25,6 +25,15 @@ from quillgrid.sources.tables import SHEET_ROWS
 from quillgrid.streaming import upsert as U
 
 LANDING_SCHEMA = T.StructType([*SHEET_ROWS.fields, T.StructField("bucket", T.IntegerType())])
+TRADE_TABLE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()), T.StructField("flow", T.StringType()),
+    T.StructField("layout", T.StringType()), T.StructField("row_no", T.IntegerType()),
+    T.StructField("label", T.StringType()), T.StructField("quantity", T.DoubleType()),
+    T.StructField("value", T.DoubleType()), T.StructField("report_year", T.IntegerType()),
+    T.StructField("report_month", T.IntegerType()), T.StructField(U.SENTINEL, T.BooleanType()),
+    T.StructField("bucket", T.IntegerType()),
+])
 
 
 class TradeStream:
@@ -49,9 +58,8 @@ class TradeStream:
                 .trigger(availableNow=True).start())
 
     def result(self) -> DataFrame:
-        if not U.path_exists(self.spark, self.trade):
-            return Workbooks(self.spark.createDataFrame([], SHEET_ROWS)).trade()
-        return U.without_sentinels(self.spark.read.parquet(self.trade)).select(*TRADE_COLUMNS)
+        t = U.read_or_empty(self.spark, self.trade, TRADE_TABLE_SCHEMA)
+        return U.without_sentinels(t).select(*TRADE_COLUMNS)
 
 
 def run_trade_stream(stream: DataFrame, out_root: str) -> DataFrame:

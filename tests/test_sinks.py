@@ -103,3 +103,40 @@ def test_extract_all_from_grids_matches_reference_sql(spark, sf):
     from quillgrid.plans.extract_sql import EXTRACT_ALL_FROM_GRIDS_SQL
     out = tempfile.mkdtemp(prefix="run-")
     assert_same(silver.extract_all_from_grids(spark, sf, out_dir=out), duck(sf, EXTRACT_ALL_FROM_GRIDS_SQL))
+
+
+def test_manifest_and_download_streams_in_any_order(spark, sf):
+    from quillgrid.sources.tables import ARCHIVE_PAGES, ARTICLE_PAGES, DOWNLOADS
+    from quillgrid.streaming.downloads import DownloadLanding
+    from quillgrid.streaming.manifest import ManifestStream, as_fetches
+    tmp = tempfile.mkdtemp(prefix="run-")
+    schemas = {"archive_pages": ARCHIVE_PAGES, "article_pages": ARTICLE_PAGES, "downloads": DOWNLOADS}
+    # Fetches arrive in three waves; downloads and articles partly before the archive pages.
+    waves = {name: spark.read.schema(sc).parquet(os.path.join(sf, f"{name}.parquet")).randomSplit([1.0, 1.0, 1.0], seed=3)
+             for name, sc in schemas.items()}
+    order = [("downloads", 0), ("article_pages", 0), ("downloads", 1), ("archive_pages", 0), ("article_pages", 1),
+             ("archive_pages", 1), ("downloads", 2), ("article_pages", 2), ("archive_pages", 2)]
+
+    def streams():
+        read = lambda n: spark.readStream.schema(schemas[n]).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", "true").parquet(
+            os.path.join(tmp, "src", n))
+        return read("archive_pages"), read("article_pages"), read("downloads")
+
+    out = os.path.join(tmp, "out")
+    for name in schemas:
+        os.makedirs(os.path.join(tmp, "src", name))
+    for step, (name, i) in enumerate(order):
+        waves[name][i].coalesce(1).write.parquet(os.path.join(tmp, "src", name, f"w{step}"))
+        if step % 3 == 2:
+            a, b, c = streams()
+            job = ManifestStream(spark, out)
+            u = as_fetches(a, "archive").unionByName(as_fetches(b, "article")).unionByName(as_fetches(c, "download"))
+            job.start(u).awaitTermination()
+            land = DownloadLanding(spark, os.path.join(tmp, "landing"))
+            land.start(c).awaitTermination()
+    assert _same(job.result(), crawl.report_manifest(spark, sf))
+    from quillgrid.jobs import streams as ST
+    batch_landing = ST.stream_download_landing(spark, sf, out_dir=os.path.join(tmp, "landing-once"))
+    assert _same(land.result(), batch_landing)
+    assert land.result().groupBy("url").count().where("count > 1").count() == 0
