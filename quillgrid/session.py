@@ -52,14 +52,29 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base.rstrip("/"), "quillgrid-out", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+# Tables that materialize wrote in this process, by the DataFrame that reads them.
+_written: dict[int, tuple[DataFrame, str]] = {}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a Parquet table under the shared folder and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the data a
     single time (an unpersisted checkpoint computes it twice), and readers get
-    column pruning on the written files.
+    column pruning on the written files.  `discard` removes the table again.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark).rstrip("/"), "quillgrid-tables", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[id(table)] = (table, path)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that materialize wrote, once nothing reads them any more."""
+    for table in tables:
+        _, path = _written.pop(id(table))
+        sc = table.sparkSession.sparkContext
+        where = sc._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(sc._jsc.hadoopConfiguration()).delete(where, True)
