@@ -1,15 +1,24 @@
-"""Cutting Arrow batches of texts into blocks of bounded size for numpy work."""
+"""What the text operators share: models for tasks, blocks of bounded size, and hashes of words."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 # Characters that one numpy block holds at most, unless a single text is longer.
 BLOCK_CHARS = 1 << 20
 
 
+def share(spark: SparkSession, model: Any) -> Callable[[], Any]:
+    """A function that gives a task the model, which every executor gets once, with its code."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(sent.value)
+
+
 def blocks(texts: list[str], size: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts holding at most `size` characters, or a single text."""
     start = held = 0

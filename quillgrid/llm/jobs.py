@@ -10,10 +10,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from quillgrid.llm import language_id, near_dedup, piece_codec, token_counts
+from quillgrid.llm import (decontamination, language_id, line_dedup, near_dedup, piece_codec, secrets, token_counts,
+                           top_products, toxicity)
 from quillgrid.session import configure
 
 TOKEN_LIMIT = 512
+# Documents that score at least this much are called toxic.
+TOXIC = 0.3
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +55,37 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_duplicates(table(spark, root, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier line nearly equals."""
+    return line_dedup.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, root, "documents").withColumn("held_out", language_id.in_fold("doc_id", 4, 2))
+    labels = table(spark, root, "labels").where(~language_id.in_fold("doc_id", 4, 2))
+    scored = toxicity.score_toxicity(docs, toxicity.labelled_sample(docs, labels), keep=["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each document and benchmark item whose passage it holds."""
+    marked = decontamination.mark_benchmark(table(spark, root, "documents"), table(spark, root, "benchmark"), keep=["doc_id"])
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, spans and a digest of the secrets in every document."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return top_products.top_products(table(spark, root, "embeddings"), "vec_id % 50 = 0")

@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from quillgrid.llm.batches import blocks, code_points, sums
+from quillgrid.llm.batches import blocks, code_points, share, sums
 
 # Bounds of the labelled sample that the reference texts are taken from.
 DOCS_PER_LANGUAGE = 64
@@ -164,12 +164,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text",
 
     `keep` names the columns to return beside them; earlier columns of the two names go.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(CrossParser(reference_texts(labelled)))
+    model = share(docs.sparkSession, CrossParser(reference_texts(labelled)))
     keep = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parser = model.value
+        parser = model()
         for batch in batches:
             texts = [t or "" for t in batch[text]]
             done = [parser.predict(texts[a:b]) for a, b in blocks(texts)]

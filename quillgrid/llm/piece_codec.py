@@ -24,6 +24,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from quillgrid.llm.batches import share
 
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
@@ -171,7 +172,7 @@ class Encoder:
 def piece_model(docs: DataFrame, model_file: str):
     """The model for the tasks; only the driver reads the file."""
     with open(model_file, "rb") as f:
-        return docs.sparkSession.sparkContext.broadcast(PieceModel(f.read()))
+        return share(docs.sparkSession, PieceModel(f.read()))
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text",
@@ -184,7 +185,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text",
     keep = [c for c in keep or docs.columns if c != "ids"]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(model.value)
+        encoder = Encoder(model())
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
@@ -203,7 +204,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> Data
     kept = encoded.drop("decoded")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        surface = model.value.surface
+        surface = model().surface
         for batch in batches:
             texts = [b"".join([surface[i] for i in row.tolist()]) if row is not None else b"" for row in batch[ids]]
             yield batch.assign(decoded=[t.removeprefix(b" ").decode("utf-8", "replace") for t in texts])

@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from quillgrid.llm.batches import SpanHasher, blocks, code_points, sums
+from quillgrid.llm.batches import SpanHasher, blocks, code_points, share, sums
 
 # Entries a task keeps of word counts and of compiled transitions before it starts afresh.
 MEMORY = 500_000
@@ -264,11 +264,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text",
     The driver reads the file and the tasks get its contents.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        model = docs.sparkSession.sparkContext.broadcast((f.read(), character_classes()))
+        model = share(docs.sparkSession, (f.read(), character_classes()))
     keep = [c for c in keep or docs.columns if c != "n_tokens"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TokenCounter(*model.value)
+        counter = TokenCounter(*model())
         for batch in batches:
             texts = [t or "" for t in batch[text]]
             done = [counter.count(texts[a:b]) for a, b in blocks(texts)]
