@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -87,27 +87,28 @@ class Classifier:
         share = (y.sum() + 0.5) / (len(y) + 5)
         self.base = math.log(share / (1 - share))
         if 0 < y.sum() < len(y):
-            self.fit([features(t) for t in texts], y, [c for t in texts for c in counterfactuals(t)], counterfactual)
+            self.fit(texts, y, [c for t in texts for c in counterfactuals(t)], counterfactual)
         self.known: dict[str, tuple[str, ...]] = {}
 
-    def fit(self, rows: list[set[str]], y: np.ndarray, pairs: list[tuple[set[str], set[str]]], strength: float) -> None:
-        seen = [Counter(f for row, label in zip(rows, y) if label == kind for f in row) for kind in (1, 0)]
+    def fit(self, texts: list[str], y: np.ndarray, pairs: list[tuple[set[str], set[str]]], strength: float) -> None:
+        # Features of all texts at once would take many times the texts' memory.
+        seen = [Counter(f for text, label in zip(texts, y) if label == kind for f in features(text)) for kind in (1, 0)]
         names = [f for f, n in seen[0].items() if n > 1] + [f for f, n in seen[1].items() if n > 1 and f not in seen[0]]
         counts = [np.array([c[f] for f in names], dtype=float) for c in seen]
         links = link(*counts, int(y.sum()), int(len(y) - y.sum()))
         best = [i for i in np.argsort(-links, kind="stable")[:FEATURES] if links[i] >= LEAST_LINK]
         number = {names[i]: k for k, i in enumerate(best)}
 
-        def matrix(sets: list[set[str]]) -> np.ndarray:
-            out = np.zeros((len(sets), len(number) + 1))
+        def matrix(sets: Iterable[set[str]], rows: int) -> np.ndarray:
+            out = np.zeros((rows, len(number) + 1))
             for row, s in zip(out, sets):
                 row[[number[f] for f in s if f in number]] = 1
             return out
 
-        x = matrix(rows)
+        x = matrix(map(features, texts), len(texts))
         x[:, -1] = 1
         # Pairs that differ in no chosen feature add nothing.
-        changes = matrix([a for a, _ in pairs]) - matrix([b for _, b in pairs])
+        changes = matrix((a for a, _ in pairs), len(pairs)) - matrix((b for _, b in pairs), len(pairs))
         penalty = 2 * strength * changes.T @ changes + np.diag([RIDGE] * len(number) + [1e-6])
         w = np.zeros(x.shape[1])
         w[-1] = self.base
