@@ -17,23 +17,21 @@ from pyspark.sql import functions as F
 from quillgrid.plans.series import gdp_with_keys, latest_per
 
 RATIO = 10.0
-MIN_POINTS = 4
 
 
 def flag_breaks(series: DataFrame, keys: list[str], order: list[str], ratio: float = RATIO) -> DataFrame:
-    s = series.where(F.col("value").isNotNull() & (F.col("value") > 0))
+    s = series.where(F.col("value").isNotNull())
     w = Window.partitionBy(*keys)
     wo = w.orderBy(*order)
     s = s.select("*", F.percentile_approx("value", 0.5, 10000).over(w).alias("series_median"),
-                 F.count("*").over(w).alias("n_points"),
                  F.lag("value").over(wo).alias("prev_value"), F.lead("value").over(wo).alias("next_value"))
-    r = F.col("value") / F.col("series_median")
-    spike = ((F.col("value") >= ratio * F.col("prev_value")) & (F.col("value") >= ratio * F.col("next_value"))) | (
-        (F.col("value") * ratio <= F.col("prev_value")) & (F.col("value") * ratio <= F.col("next_value")))
+    r = F.try_divide("value", "series_median")  # 0 and figures of the other sign are as far off as small ones
+    v, before, after = (F.abs(c) for c in ("value", "prev_value", "next_value"))
+    spike = (F.greatest(v, before, after) > 0) & (((v >= ratio * before) & (v >= ratio * after))
+                                                  | ((v * ratio <= before) & (v * ratio <= after)))
     far = (r >= ratio) | (r <= 1 / ratio)
     reason = F.when(far & F.coalesce(spike, F.lit(False)), "spike_and_level").when(far, "level").when(spike, "spike")
-    return (s.where(F.col("n_points") >= MIN_POINTS).withColumn("ratio_to_median", r).withColumn("reason", reason)
-            .where(F.col("reason").isNotNull()))
+    return s.withColumn("ratio_to_median", r).withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def anomalous_figures(trade_series: DataFrame, gdp: DataFrame) -> DataFrame:

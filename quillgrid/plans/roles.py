@@ -24,7 +24,6 @@ from quillgrid.functions.text import D_PLAIN, D_STROKE, fold_table
 from quillgrid.session import materialize
 
 ROLES = ("gdp", "trade", "investment", "other")
-TITLE_ROWS = 4  # column-0 texts of the first rows that carry the sheet's title
 HOLDOUT_PERCENT = 20
 SMOOTHING = 1.0
 
@@ -37,9 +36,9 @@ def words(col) -> F.Column:
 
 
 def sheet_features(frame: DataFrame) -> DataFrame:
-    """Per sheet: its words (name plus early column-0 titles) and the role the rules give it."""
+    """Per sheet: its words (name plus all texts of its first column) and the role the rules give it."""
     f = frame
-    title = F.when(F.col("row_idx") < F.col("_first") + TITLE_ROWS, F.get(F.col("cells"), 0).getField("text"))
+    title = F.get(F.col("cells"), 0).getField("text")
     sheets = f.groupBy("path", "sheet_idx").agg(
         F.min("sheet_name").alias("sheet_name"),
         F.collect_list(title).alias("_titles"),

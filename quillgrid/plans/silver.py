@@ -138,8 +138,10 @@ class ResumableExtraction:
         """Write the de-duplicated grid once, partitioned by bucket; reuse a completed earlier staging."""
         d = self.staged_dir()
         if d:
+            # A restart may be configured otherwise; the rows lie in the buckets of the first run.
+            self.n_buckets = int(d.rpartition("-")[2])
             return d
-        d = self._p("staged", f"attempt=a{uuid.uuid4().hex[:12]}")
+        d = self._p("staged", f"attempt=a{uuid.uuid4().hex[:12]}-{self.n_buckets}")
         rows = Workbooks(sheet_rows).rows
         bucket = F.pmod(F.xxhash64("path"), F.lit(self.n_buckets)).cast("int")
         rows.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(d)
@@ -206,15 +208,17 @@ def bronze_files(manifest: DataFrame) -> DataFrame:
 def store_bronze(manifest: DataFrame, store_root: str, resume: bool = True) -> DataFrame:
     """Store every downloaded attachment under its object key; returns the rows not stored.
 
-    With ``resume`` a restart after a stop writes only keys the store does not
-    hold yet; without it every key is written again and its new version
-    replaces the old one for readers.
+    With ``resume`` only keys are written that the store lacks or holds with other
+    bytes, which serves restarts after a stop as well as reruns with newer
+    downloads; without it every key is written again.  For readers a new version
+    replaces the old one.
     """
     files = bronze_files(manifest)
     spark = manifest.sparkSession
     if resume and _has_data(spark, store_root):
-        held = B.read_objects(spark, store_root).select(F.col("path").alias("object_key")).distinct()
-        files = files.join(held, "object_key", "left_anti")
+        held = B.current_versions(B.read_objects(spark, store_root).select("path", "size", "modified", "content")).select(
+            F.col("path").alias("object_key"), F.sha2("content", 256).alias("_digest"))
+        files = files.withColumn("_digest", F.sha2("content", 256)).join(held, ["object_key", "_digest"], "left_anti")
     B.write_objects(files.select(F.col("object_key").alias("path"), "content", "year", "month"), store_root)
     return manifest.where((F.col("status") != "ok") | F.col("object_key").isNull()).select(
         "office_id", "seq", "object_key", "status")

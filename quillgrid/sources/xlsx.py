@@ -27,8 +27,6 @@ import pyarrow as pa
 
 OLE_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
 WORKBOOK_PART = "xl/workbook.xml"
-# Largest total uncompressed size of the parts read from one workbook.
-MAX_UNZIPPED_BYTES = 1 << 30
 
 _REF = re.compile(r"^([A-Za-z]+)([0-9]+)$")
 
@@ -75,21 +73,13 @@ def _col_index(letters: str) -> int:
     return n - 1
 
 
-def _read(z: zipfile.ZipFile, name: str, budget: list[int]) -> bytes:
-    info = z.getinfo(name)
-    budget[0] -= info.file_size
-    if budget[0] < 0:
-        raise WorkbookError("workbook too large")
-    return z.read(name)
-
-
-def _sheet_list(z: zipfile.ZipFile, budget: list[int]) -> list[tuple[str, str]]:
+def _sheet_list(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     """(sheet name, part name) in workbook order."""
-    wb = ET.fromstring(_read(z, WORKBOOK_PART, budget))
+    wb = ET.fromstring(z.read(WORKBOOK_PART))
     rels_name = "xl/_rels/workbook.xml.rels"
     targets: dict[str, str] = {}
     if rels_name in z.namelist():
-        for rel in ET.fromstring(_read(z, rels_name, budget)):
+        for rel in ET.fromstring(z.read(rels_name)):
             t = rel.get("Target") or ""
             part = t.lstrip("/") if t.startswith("/") else posixpath.normpath(posixpath.join("xl", t))
             targets[rel.get("Id")] = part
@@ -104,20 +94,16 @@ def _sheet_list(z: zipfile.ZipFile, budget: list[int]) -> list[tuple[str, str]]:
     return out
 
 
-def _shared_strings(z: zipfile.ZipFile, budget: list[int]) -> list[str]:
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     name = "xl/sharedStrings.xml"
     if name not in z.namelist():
         return []
-    root = ET.fromstring(_read(z, name, budget))
+    root = ET.fromstring(z.read(name))
     return [_text_of(si) for si in root if _local(si.tag) == "si"]
 
 
-def _sheet_cells(z: zipfile.ZipFile, part: str, strings: list[str], budget: list[int]) -> dict[int, dict[int, tuple]]:
+def _sheet_cells(z: zipfile.ZipFile, part: str, strings: list[str]) -> dict[int, dict[int, tuple]]:
     """Non-blank cells of one sheet: {row: {col: (text, num)}}."""
-    info = z.getinfo(part)
-    budget[0] -= info.file_size
-    if budget[0] < 0:
-        raise WorkbookError("workbook too large")
     rows: dict[int, dict[int, tuple]] = {}
     next_row = 0
     cur_row = 0
@@ -178,13 +164,12 @@ def decode_workbook(content: bytes) -> list[tuple[str, list[tuple[int, list[dict
     Rows run from 0 to the last row holding a non-blank cell; blank rows in
     between are kept.  A row's cells run to its last non-blank cell.
     """
-    budget = [MAX_UNZIPPED_BYTES]
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
-            strings = _shared_strings(z, budget)
+            strings = _shared_strings(z)
             out = []
-            for name, part in _sheet_list(z, budget):
-                cells = _sheet_cells(z, part, strings, budget)
+            for name, part in _sheet_list(z):
+                cells = _sheet_cells(z, part, strings)
                 n_rows = max(cells) + 1 if cells else 0
                 n_cols = max((max(r) for r in cells.values() if r), default=-1) + 1
                 grid = []

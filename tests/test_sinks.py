@@ -140,3 +140,26 @@ def test_manifest_and_download_streams_in_any_order(spark, sf):
     batch_landing = ST.stream_download_landing(spark, sf, out_dir=os.path.join(tmp, "landing-once"))
     assert _same(land.result(), batch_landing)
     assert land.result().groupBy("url").count().where("count > 1").count() == 0
+
+
+def test_newer_download_replaces_stored_bytes(spark, tmp_path):
+    def manifest(content):
+        return spark.createDataFrame(
+            [("o", seq, 2024, 1, f"{key}.xlsx", bytearray(data), f"o/economic_report_excel_files/2024/1/{key}.xlsx", "ok")
+             for seq, key, data in ((1, "f", content), (2, "g", b"same"))],
+            "office_id string, seq int, year int, month int, file_name string, content binary, object_key string, status string")
+
+    store = str(tmp_path / "store")
+    silver.store_bronze(manifest(b"old"), store)
+    silver.store_bronze(manifest(b"newer"), store)
+    held = {r.file_name: r["size"] for r in silver.stored_objects(spark, store).collect()}
+    assert held == {"f.xlsx": 5, "g.xlsx": 4}
+    assert bronze.read_objects(spark, store).count() == 3  # unchanged bytes are not written again
+
+
+def test_resume_with_another_bucket_count(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/sheet_rows.parquet")
+    silver.ResumableExtraction(spark, str(tmp_path), n_buckets=3).run(rows, max_buckets=1)
+    job = silver.ResumableExtraction(spark, str(tmp_path), n_buckets=2)
+    job.run(rows)
+    assert job.summary().select("path").distinct().count() == rows.select("path").distinct().count()
