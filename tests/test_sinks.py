@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quillgrid.jobs import crawl, grids, silver
 from quillgrid.plans import silver as S
+from quillgrid.sources import bronze
 from quillgrid.sources.tables import SHEET_ROWS
 from quillgrid.streaming.trade import TradeStream
 
@@ -150,16 +151,16 @@ def test_newer_download_replaces_stored_bytes(spark, tmp_path):
             "office_id string, seq int, year int, month int, file_name string, content binary, object_key string, status string")
 
     store = str(tmp_path / "store")
-    silver.store_bronze(manifest(b"old"), store)
-    silver.store_bronze(manifest(b"newer"), store)
-    held = {r.file_name: r["size"] for r in silver.stored_objects(spark, store).collect()}
+    S.store_bronze(manifest(b"old"), store)
+    S.store_bronze(manifest(b"newer"), store)
+    held = {r.file_name: r["size"] for r in S.stored_objects(spark, store).collect()}
     assert held == {"f.xlsx": 5, "g.xlsx": 4}
     assert bronze.read_objects(spark, store).count() == 3  # unchanged bytes are not written again
 
 
 def test_resume_with_another_bucket_count(spark, data_dir, tmp_path):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/sheet_rows.parquet")
-    silver.ResumableExtraction(spark, str(tmp_path), n_buckets=3).run(rows, max_buckets=1)
-    job = silver.ResumableExtraction(spark, str(tmp_path), n_buckets=2)
+    S.ResumableExtraction(spark, str(tmp_path), n_buckets=3).run(rows, max_buckets=1)
+    job = S.ResumableExtraction(spark, str(tmp_path), n_buckets=2)
     job.run(rows)
     assert job.summary().select("path").distinct().count() == rows.select("path").distinct().count()
