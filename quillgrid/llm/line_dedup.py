@@ -1,6 +1,6 @@
 """Near-duplicate lines across documents, by an exact set-similarity join.
 
-A line's tokens are its distinct five-word shingles, in lower case (A-Z); a line of fewer
+A line's tokens are its distinct five-word shingles, in lower case; a line of fewer
 words is one token.  A line goes if an earlier one (in order of doc_id and place) shares at
 least 75 % of their joint tokens.
 
@@ -15,74 +15,63 @@ least 75 % of their joint tokens.
 
 Lines without words stay.  Null and empty texts stay as they are; rows that repeat both
 doc_id and text are one document and keep the same lines; rows without doc_id come last.
-Joins, grouping and sorting are DataFrame operations; only shingles are made in numpy.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from math import log2
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from quillgrid.llm.batches import blocks, share
-from quillgrid.llm.near_dedup import Shingler
 from quillgrid.session import discard, materialize
 
+WORDS = 5
 THRESHOLD = 75  # per cent
-# Java and Python must agree on which lines have words.
-WORD = re.compile(r"[^ \t\n\v\f\r]")
 # Tokens are counted in so many buckets; what is frequent enough to matter stands out there.
 BUCKETS = 1 << 16
-HASH_BITS = np.uint64(56)
+RANK_BITS = 59
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often `use` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"\s+"), "")
 
 
-def token_sets(lines: DataFrame, use: Callable[[np.ndarray, np.ndarray, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Calls use(tokens, number of tokens by line, lines) on blocks of lines."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
-        for batch in batches:
-            texts = batch.line.tolist()
-            for a, b in blocks(texts):
-                yield use(*shingler.shingles(texts[a:b]), batch.iloc[a:b])
+def shingles(line: Column) -> Column:
+    """Hashes of all runs of five words, or of all words if there are fewer."""
+    def runs(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WORDS))))
 
-    return lines.mapInPandas(run, schema)
+    return bind(words_of(line), runs)
 
 
-def rarity(lines: DataFrame) -> np.ndarray:
-    """Rank of each bucket of tokens, the rarest first, from 0 to 255."""
-    def count(tokens: np.ndarray, _: np.ndarray, part: pd.DataFrame) -> pd.DataFrame:
-        bucket, n = np.unique(tokens % np.uint64(BUCKETS), return_counts=True)
-        return pd.DataFrame({"bucket": bucket.astype(np.int64), "n": n})
-
-    total = np.zeros(BUCKETS)
-    for r in token_sets(lines.select("line"), count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        total[r.bucket] = r.n
-    return np.minimum(16 * np.log2(1 + total / max(total.mean(), 1)), 255).astype(np.uint64)
+def rarity(lines: DataFrame) -> str:
+    """One digit for each bucket of tokens, 0 for the rarest."""
+    bucket = F.pmod("token", F.lit(BUCKETS)).cast("int")
+    counted = lines.select(F.explode(shingles(F.col("line"))).alias("token")).groupBy(bucket.alias("bucket")).count()
+    total = {r.bucket: r["count"] for r in counted.collect()}
+    mean = max(sum(total.values()) / BUCKETS, 1)
+    return "".join(str(min(round(log2(1 + total.get(b, 0) / mean)), 9)) for b in range(BUCKETS))
 
 
 def prefixes(lines: DataFrame) -> DataFrame:
     """(token, id, n, pos) for the rarest tokens of each line, of which similar lines share one."""
-    level = share(lines.sparkSession, rarity(lines))
+    levels = F.split(F.lit(rarity(lines)), "").cast("array<long>")
 
-    def first(tokens: np.ndarray, counts: np.ndarray, part: pd.DataFrame, levels: list = []) -> pd.DataFrame:
-        levels[:] = levels or [level()]
-        ranked = levels[0][tokens % np.uint64(BUCKETS)] << HASH_BITS | tokens >> np.uint64(64) - HASH_BITS
-        owner = np.repeat(np.arange(len(counts)), counts)
-        order = np.lexsort((ranked, owner))
-        pos = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-        n = np.repeat(counts, counts)
-        rare = pos <= n - -(-n * THRESHOLD // 100)
-        return pd.DataFrame({"token": ranked[order][rare].view(np.int64), "id": part.id.to_numpy()[owner[rare]],
-                             "n": n[rare], "pos": pos[rare]})
+    def rank(token: Column) -> Column:
+        level = F.get(levels, F.pmod(token, F.lit(BUCKETS)).cast("int"))
+        return F.shiftleft(level, RANK_BITS).bitwiseOR(F.shiftrightunsigned(token, 64 - RANK_BITS))
 
-    return token_sets(lines.select("id", "line"), first, "token long, id long, n int, pos int")
+    ranked = lines.select("id", F.sort_array(F.array_distinct(F.transform(shingles(F.col("line")), rank))).alias("tokens"))
+    n = F.size("tokens")
+    rare = F.slice("tokens", 1, n - F.ceil(n * THRESHOLD / 100).cast("int") + 1)
+    return ranked.select("id", n.alias("n"), F.posexplode(rare).alias("pos", "token"))
 
 
 def may_match(n: Column, i: Column, m: Column, j: Column) -> Column:
@@ -93,32 +82,20 @@ def may_match(n: Column, i: Column, m: Column, j: Column) -> Column:
 
 def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Ids `later` of the (later, earlier) pairs of lines whose token sets overlap enough."""
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
-        for batch in batches:
-            for a, b in blocks(batch.a.tolist()):
-                part = batch.iloc[a:b]
-                (x, n), (y, m) = shingler.shingles(part.a.tolist()), shingler.shingles(part.b.tolist())
-                rows = np.arange(len(part))
-                both = np.concatenate((x, y)), np.concatenate((np.repeat(rows, n), np.repeat(rows, m)))
-                order = np.lexsort(both)
-                token, owner = both[0][order], both[1][order]
-                again = (token[1:] == token[:-1]) & (owner[1:] == owner[:-1])
-                shared = np.bincount(owner[1:][again], minlength=len(part))
-                yield part.loc[(100 + THRESHOLD) * shared >= THRESHOLD * (n + m), ["later"]]
-
     text = lines.select("id", "line")
     both = (pairs.distinct().join(text.withColumnsRenamed({"id": "later", "line": "a"}), "later")
             .join(text.withColumnsRenamed({"id": "earlier", "line": "b"}), "earlier"))
-    return both.select("later", "a", "b").mapInPandas(verify, "later long").distinct()
+    sets = both.select("later", *(F.array_distinct(shingles(F.col(x))).alias(x) for x in "ab"))
+    shared = F.size(F.array_intersect("a", "b"))
+    return sets.where((100 + THRESHOLD) * shared >= THRESHOLD * (F.size("a") + F.size("b"))).select("later").distinct()
 
 
 def distinct_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(id, doc, mark, place, line): the first of all lines with the same words, ids in their order."""
     lines = (docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("mark"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
              .where(F.col("line").rlike(r"\S")))
-    # One pass over the words gives both halves of a 128-bit key.
-    key = F.transform(F.array(words_of(F.col("line"))), lambda words: F.struct(F.xxhash64(words), F.xxhash64(F.lit(1), words)))[0]
+    # Two hashes make a 128-bit key.
+    key = bind(words_of(F.col("line")), lambda words: F.struct(F.xxhash64(words), F.xxhash64(F.lit(1), words)))
     first = lines.groupBy(key.alias("key")).agg(F.min(F.struct(F.col("doc").isNull().alias("last"), "doc", "mark", "place", "line")).alias("first"))
     return materialize(first.select("first.*").orderBy("last", "doc", "mark", "place").drop("last")
                        .withColumn("id", F.monotonically_increasing_id()))
@@ -154,18 +131,14 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     columns = whole.columns
     joined = whole.join(kept, whole[doc_id].eqNullSafe(F.col("_doc")) & (F.xxhash64(whole[text]) == F.col("_mark")), "left").drop("_doc", "_mark")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, counts, removed = [], [], []
-            for whole_text, places in zip(batch[text], batch["_kept"]):
-                split = (whole_text or "").split("\n")
-                stay = set() if places is None else set(places.tolist())
-                filled = [i for i, line in enumerate(split) if WORD.search(line)]
-                out = set(filled) - stay
-                texts.append("\n".join(line for i, line in enumerate(split) if i not in out) if out else whole_text)
-                counts.append(len(filled))
-                removed.append(len(out))
-            yield batch[columns].assign(**{text: texts}, n_lines=counts, n_removed=removed)
-
-    schema = whole.select("*", F.lit(0).alias("n_lines"), F.lit(0).alias("n_removed")).schema
-    return joined.mapInPandas(cut, schema)
+    def cut(lines: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        filled = F.filter(places, lambda i: F.get(lines, i).rlike(r"\S"))
+        return bind(filled, lambda filled: bind(
+            F.array_except(filled, F.coalesce("_kept", F.array().cast("array<int>"))),
+            lambda out: F.struct(F.array_join(F.transform(F.array_except(places, out), lambda i: F.get(lines, i)), "\n").alias("text"),
+                                 F.size(filled).alias("n_lines"), F.size(out).alias("n_removed"))))
+
+    done = joined.withColumn("_cut", F.when(whole[text].isNotNull(), bind(F.split(whole[text], "\n"), cut)))
+    return done.select(*(F.col("_cut.text").alias(c) if c == text else F.col(f"`{c}`") for c in columns),
+                       *(F.coalesce(f"_cut.{n}", F.lit(0)).alias(n) for n in ("n_lines", "n_removed")))

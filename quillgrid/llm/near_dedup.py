@@ -66,8 +66,9 @@ class Shingler:
             h = mix(h + words[k:k + n])
         whole = owner[:n] == owner[WORDS - 1:]
         h, owner = h[whole], owner[:n][whole]
-        order = np.lexsort((h, owner))
-        h, owner = h[order], owner[order]
+        ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
+        for a, b in zip([0, *ends], ends):
+            h[a:b].sort()
         first = np.ones(len(h), dtype=bool)
         first[1:] = (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])
         return h[first], np.bincount(owner[first], minlength=len(texts))
@@ -76,15 +77,20 @@ class Shingler:
 def hash_family() -> tuple[np.ndarray, np.ndarray]:
     """Odd multipliers and offsets of the universal hash functions."""
     random = np.random.default_rng(7)
-    return random.integers(0, 1 << 63, HASHES, dtype=np.uint64) * 2 + 1, random.integers(0, 1 << 63, HASHES, dtype=np.uint64)
+    return (random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1),
+            random.integers(0, 1 << 32, HASHES, dtype=np.uint32))
 
 
 def signatures(h: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Band keys (texts x BANDS) of texts that all have shingles."""
     starts = np.cumsum(counts) - counts
     minima = np.empty((len(counts), HASHES), dtype=np.uint16)
+    short = (h >> np.uint64(32)).astype(np.uint32)
+    hashed = np.empty_like(short)
     for k, (times, plus) in enumerate(zip(*hash_family())):
-        minima[:, k] = np.minimum.reduceat(h * times + plus >> np.uint64(32), starts).astype(np.uint16)
+        np.multiply(short, times, out=hashed)
+        np.add(hashed, plus, out=hashed)
+        minima[:, k] = np.minimum.reduceat(hashed, starts).astype(np.uint16)
     return minima.view(np.int64)
 
 
@@ -172,7 +178,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 for x, g in (("a", "g_a"), ("b", "g_b")))
     across = (one.join(two, ["band", "key"]).where("a > b AND g_a <> g_b AND b <> low_b").select("a", "b"))
     more = linked(across)
-    merged = connected_components(links.unionByName(more))
+    merged = connected_components(groups.toDF("a", "b").unionByName(more))
     found = (sketches.join(classes, "content", "left")
              .join(merged.withColumnRenamed("node", "head"), "head", "left")
              .select("doc_id", "n_shingles", F.coalesce("component", "head", "doc_id").alias("component_id")))
