@@ -7,7 +7,8 @@ least 75 % of their joint tokens.
 1. Lines with equal words are folded into the first of them.
 2. Tokens are ordered by rarity.  Two similar lines must share a token among the first
    quarter or so of either (prefix filter), their sizes must be close (length filter), and
-   what is left after the shared token must suffice (positional filter).
+   what is left after the shared token must suffice (positional filter).  A 64-bit parity
+   map of each line's tokens bounds from below how many tokens two lines do not share.
 3. Each line is first compared with the earliest that shares a token, which settles large
    groups of copies without forming their pairs.  Only lines that this leaves standing meet
    the other lines before them.
@@ -61,7 +62,7 @@ def rarity(lines: DataFrame) -> str:
 
 
 def prefixes(lines: DataFrame) -> DataFrame:
-    """(token, id, n, pos) for the rarest tokens of each line, of which similar lines share one."""
+    """(token, id, n, parity, pos) for the rarest tokens of each line, of which similar lines share one."""
     levels = F.split(F.lit(rarity(lines)), "").cast("array<long>")
 
     def rank(token: Column) -> Column:
@@ -71,7 +72,9 @@ def prefixes(lines: DataFrame) -> DataFrame:
     ranked = lines.select("id", F.sort_array(F.array_distinct(F.transform(shingles(F.col("line")), rank))).alias("tokens"))
     n = F.size("tokens")
     rare = F.slice("tokens", 1, n - F.ceil(n * THRESHOLD / 100).cast("int") + 1)
-    return ranked.select("id", n.alias("n"), F.posexplode(rare).alias("pos", "token"))
+    flip = lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
+    parity = F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    return ranked.select("id", n.alias("n"), parity.alias("parity"), F.posexplode(rare).alias("pos", "token"))
 
 
 def may_match(n: Column, i: Column, m: Column, j: Column) -> Column:
@@ -80,6 +83,11 @@ def may_match(n: Column, i: Column, m: Column, j: Column) -> Column:
             & ((100 + THRESHOLD) * (F.least(n - i, m - j) + F.least(i, j)) >= THRESHOLD * (n + m)))
 
 
+def may_overlap(n: Column, parity: Column, m: Column, other: Column) -> Column:
+    """Each token that only one of two lines has flips one bit between their parity maps."""
+    return (100 + THRESHOLD) * F.bit_count(parity.bitwiseXOR(other)) <= (100 - THRESHOLD) * (n + m)
+
+
 def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Ids `later` of the (later, earlier) pairs of lines whose token sets overlap enough."""
     text = lines.select("id", "line")
@@ -109,10 +117,12 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     gone = materialize(similar(shared.select(F.col("id").alias("later"), F.col("low").alias("earlier")), lines))
     # Lines still standing meet the others before them.
     many = shared.where("lines > 2")
-    standing = many.join(gone, F.col("id") == F.col("later"), "left_anti").select("token", "id", "n", "pos")
-    others = many.select("token", F.col("id").alias("earlier"), F.col("n").alias("m"), F.col("pos").alias("j"))
+    standing = many.join(gone, F.col("id") == F.col("later"), "left_anti").select("token", "id", "n", "pos", "parity")
+    others = many.select("token", F.col("id").alias("earlier"), F.col("n").alias("m"), F.col("pos").alias("j"),
+                         F.col("parity").alias("other"))
     pairs = (standing.join(others, "token").where("id > earlier")
-             .where(may_match(F.col("n"), F.col("pos"), F.col("m"), F.col("j"))).select(F.col("id").alias("later"), "earlier"))
+             .where(may_match(F.col("n"), F.col("pos"), F.col("m"), F.col("j")))
+             .where(may_overlap(F.col("n"), F.col("parity"), F.col("m"), F.col("other"))).select(F.col("id").alias("later"), "earlier"))
     result = materialize(gone.unionByName(similar(pairs, lines)).distinct())
     discard(postings, shared, gone)
     return result
