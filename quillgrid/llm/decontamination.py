@@ -1,18 +1,18 @@
-"""Benchmark passages in documents, by CGK embedding and bit-sampling LSH.
+"""Benchmark passages in documents, found by pieces that no edit has touched.
 
 A document holds an item if some passage of it is within an edit distance of 15 % of the
 item's words.  Words are runs of letters and digits, compared without regard to case (A-Z).
 
-1. Documents are cut into overlapping windows of 8, 16, 32, ... words, sized to the items.
-2. A random walk reads each window: at every step it notes the word it stands on, and that
-   word's random bit says whether it moves on.  Two windows that differ by few edits soon
-   walk in step again, so edit distance turns into few differing steps (Chakraborty,
-   Goldenberg, Koucky).
-3. Some steps, sampled at random, form the window's key.  This is repeated with new walks;
-   a window that shares any key with an item's window is a candidate.
-4. The edit distance of every candidate is computed in full.
+1. An item that may have k edits is cut into k + 1 pieces of equal length, at most 6 words.
+   Each edit touches one piece only, so at least one piece stands unchanged in every such
+   passage.
+2. Hashes of all pieces are looked up at every word of every document.  A piece found there
+   tells where its item would stand, give or take k words.
+3. The edit distance of the item to each such stretch is computed in full; stretches that
+   overlap count as one.
 
-An unchanged passage is always found.  Null texts and items without words match nothing.
+So every passage within the limit is found, with its fewest edits.  Null texts and items
+without words match nothing.
 Items are sent to the tasks in blocks of bounded number, each held against all documents.
 """
 
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from quillgrid.llm.batches import SpanHasher, blocks, mix, share
 
 EDIT_SHARE = 0.15
-WALKS = 8
-SAMPLED_STEPS = 6
 ITEM_BLOCK = 10_000
 FILTER_BITS = 20
 
@@ -55,99 +53,104 @@ class Words:
         return mix(self.hasher.hashes(letters, starts, ends)), np.bincount(owner, minlength=len(texts))
 
 
-def window_size(words: int) -> int:
-    """Largest power of 2 so that a passage of this many words holds a whole window.
+def most_edits(words: int) -> int:
+    """Edits that a passage of an item of this many words may have."""
+    return int(EDIT_SHARE * words)
 
-    Windows start every half window, wherever the passage begins.
-    """
-    return 1 << ((2 * (words + 1)) // 3).bit_length() - 1
 
+def piece_length(words: int) -> int:
+    """Words in each piece of an item of this many words."""
+    return words // (most_edits(words) + 1)
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, walk: int) -> np.ndarray:
-    """Key of the window of `size` words from each start, under one random walk."""
-    random = np.random.default_rng((size, walk))
-    turns = random.integers(0, 1 << 63, size, dtype=np.uint64) * 2 + 1
-    sampled = set(random.permutation(size)[:SAMPLED_STEPS].tolist())
-    at = starts.copy()
-    keys = np.full(len(starts), size * WALKS + walk, dtype=np.uint64)
-    for step in range(size):
-        word = words[at]
-        if step in sampled:
-            keys = (keys ^ word) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(32)
-        at += (word * turns[step] >> np.uint64(63)).astype(np.int64)
-    return keys
 
+def piece_keys(words: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ascending lengths, the keys of that many words from every place on."""
+    keys = np.zeros(len(words), dtype=np.uint64)
+    for length in range(1, min(max(lengths, default=0), len(words)) + 1):
+        keys = (keys[:len(words) - length + 1] ^ words[length - 1:]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+        if length in lengths:
+            yield length, keys
 
-def least_edits(item: np.ndarray, words: np.ndarray) -> int:
-    """Edit distance of the item to the stretch of `words` nearest to it."""
+
+def edits_by_end(item: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Edit distance of the item to the nearest stretch of `words` that ends before each place."""
     places = np.arange(len(words) + 1)
     row = np.zeros(len(words) + 1, dtype=np.int64)
     for word in item:
         new = row + 1
         new[1:] = np.minimum(new[1:], row[:-1] + (words != word))
         row = np.minimum.accumulate(new - places) + places
-    return int(row.min())
+    return row
+
+
+def least_edits(item: np.ndarray, words: np.ndarray) -> int:
+    """Edit distance of the item to the stretch of `words` nearest to it."""
+    return int(edits_by_end(item, words).min())
 
 
 class ItemIndex:
-    """Keys of all windows of a block of items."""
+    """Keys of all pieces of a block of items."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         words, counts = Words().hashes(texts) if texts else (np.zeros(0, np.uint64), np.zeros(0, int))
         ends = np.cumsum(counts)
         self.ids, self.items = ids, [words[e - n:e] for e, n in zip(ends, counts)]
-        self.sizes = sorted({window_size(n) for n in counts.tolist() if n})
-        keys, places = [], []
-        for i, (end, n) in enumerate(zip(ends.tolist(), counts.tolist())):
-            if n:
-                size = window_size(n)
-                offsets = np.arange(n - size + 1)
-                for walk in range(WALKS):
-                    keys.append(walk_keys(words, offsets + end - n, size, walk))
-                    places.append(np.stack((np.full(len(offsets), i), offsets), axis=1))
-        self.keys = np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
+        self.lengths = sorted({piece_length(n) for n in counts.tolist() if n})
+        keys, places = [np.zeros(0, dtype=np.uint64)], [np.zeros((0, 3), dtype=np.int64)]
+        for length, found in piece_keys(words, self.lengths):
+            for i, (end, n) in enumerate(zip(ends.tolist(), counts.tolist())):
+                if n and piece_length(n) == length:
+                    offsets = np.arange(most_edits(n) + 1) * length
+                    keys.append(found[offsets + end - n])
+                    places.append(np.stack((np.full(len(offsets), length), np.full(len(offsets), i), offsets), axis=1))
+        self.keys = np.concatenate(keys)
         order = np.argsort(self.keys, kind="stable")
-        self.keys = self.keys[order]
-        self.places = np.concatenate(places)[order] if keys else np.zeros((0, 2), dtype=np.int64)
+        self.keys, self.places = self.keys[order], np.concatenate(places)[order]
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
-    def candidates(self, words: np.ndarray, counts: np.ndarray) -> set[tuple[int, int, int]]:
-        """(text, item, place where the item would begin) of windows that share a key."""
-        owner = np.repeat(np.arange(len(counts)), counts)
-        within = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
-        left = np.repeat(counts, counts) - within
-        found = set()
-        for size in self.sizes:
-            starts = np.flatnonzero((within % max(size // 2, 1) == 0) & (left >= size))
-            for walk in range(WALKS):
-                keys = walk_keys(words, starts, size, walk)
-                hits = np.flatnonzero(self.filter[keys >> np.uint64(64 - FILTER_BITS)])
-                low, high = np.searchsorted(self.keys, keys[hits]), np.searchsorted(self.keys, keys[hits], side="right")
-                for at, a, b in zip(starts[hits].tolist(), low.tolist(), high.tolist()):
-                    for item, offset in self.places[a:b].tolist():
-                        found.add((int(owner[at]), item, at - offset))
+    def candidates(self, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """By text and item, the places where the item would begin by one of its pieces."""
+        ends = np.cumsum(counts)
+        found: dict[tuple[int, int], set[int]] = {}
+        for length, keys in piece_keys(words, self.lengths):
+            hits = np.flatnonzero(self.filter[keys >> np.uint64(64 - FILTER_BITS)])
+            owner = np.searchsorted(ends, hits, side="right")
+            whole = hits + length <= ends[owner]
+            hits, owner = hits[whole], owner[whole]
+            low, high = np.searchsorted(self.keys, keys[hits]), np.searchsorted(self.keys, keys[hits], side="right")
+            some = np.flatnonzero(high > low)
+            for at, text, a, b in zip(*(x[some].tolist() for x in (hits, owner, low, high))):
+                for size, item, offset in self.places[a:b].tolist():
+                    if size == length:
+                        found.setdefault((text, item), set()).add(at - offset)
         return found
 
     def matches(self, words: np.ndarray, counts: np.ndarray) -> list[dict[int, tuple[int, int]]]:
         """For each text, by item found: fewest edits and about which word the passage begins at."""
         ends = np.cumsum(counts)
         out: list[dict[int, tuple[int, int]]] = [{} for _ in counts]
-        for text, i, begin in sorted(self.candidates(words, counts)):
-            item, first = self.items[i], int(ends[text] - counts[text])
-            if out[text].get(i, (1,))[0] == 0:
-                continue
-            spare = int(EDIT_SHARE * len(item))
-            near = words[max(begin - spare, first):min(begin + len(item) + spare, int(ends[text]))]
-            if begin >= first and np.array_equal(words[begin:min(begin + len(item), int(ends[text]))], item):
-                edits = 0
-            elif len(item) - np.isin(item, near).sum() > spare:
-                continue
-            else:
-                edits = least_edits(item, near)
-            if edits <= spare:
-                out[text][i] = min(out[text].get(i, (edits, begin - first)), (edits, begin - first))
+        for (text, i), begins in sorted(self.candidates(words, counts).items()):
+            item, first, last = self.items[i], int(ends[text] - counts[text]), int(ends[text])
+            spare = most_edits(len(item))
+            stretches: list[list[int]] = []
+            for begin in sorted(begins):
+                if stretches and begin - stretches[-1][-1] <= len(item) + 2 * spare:
+                    stretches[-1].append(begin)
+                else:
+                    stretches.append([begin])
+            for stretch in stretches:
+                start = max(stretch[0] - spare, first)
+                near = words[start:min(stretch[-1] + len(item) + spare, last)]
+                if len(item) - np.isin(item, near).sum() > spare:
+                    continue
+                edits, begin = least_edits(item, near), stretch[0]
+                if edits <= spare:
+                    if len(stretch) > 1:
+                        end = start + int(edits_by_end(item, near).argmin())
+                        begin = min(stretch, key=lambda b: abs(b + len(item) - end))
+                    out[text][i] = min(out[text].get(i, (edits, last)), (edits, max(begin - first, 0)))
         return out
 
 

@@ -71,6 +71,27 @@ def test_benchmark_passages(spark):
     assert len(got) >= 0.9 * len(want)
 
 
+def test_benchmark_passages_at_the_edit_limit(spark):
+    # Made-up items, each changed as often as the limit of 15 % allows, in even steps or at random places.
+    items, rows, want = [], [], {}
+    for i, n in enumerate([7, 13, 14, 20, 27, 40, 47, 60, 100, 200, 230, 400]):
+        words, edits = prose(5000 + i, n).split(), n * 15 // 100
+        items.append((i, " ".join(words)))
+        for k in range(12):
+            r = random.Random(100 * i + k)
+            places = [(j + 1) * n // (edits + 1) - (j + 1 == edits) for j in range(edits)] if k < 3 else r.sample(range(n), edits)
+            changed = [[w] for w in words]
+            for place in places:
+                changed[place] = [["changed"], [], ["more", words[place]]][k % 3]
+            passage = " ".join(w for part in changed for w in part)
+            rows.append((100 * i + k, f"{prose(7000 + k, 30 + 7 * k)} {passage} {prose(8000 + k, 25)}"))
+            want[100 * i + k, i] = edits
+    marked = mark_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): r.edits for r in marked.select("doc_id", F.explode("leaks").alias("l")).select("doc_id", "l.*").collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] <= want[k] for k in want)
+
+
 def test_least_edits():
     item, text = np.array([1, 2, 3, 4], dtype=np.uint64), np.array([9, 1, 2, 4, 9], dtype=np.uint64)
     assert least_edits(item, text) == 1
