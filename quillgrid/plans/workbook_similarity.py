@@ -12,7 +12,7 @@ by partial aggregation before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgrid.functions.text import trim_trailing_blanks
@@ -37,58 +37,83 @@ def duplicate_workbooks(sheet_rows: DataFrame) -> DataFrame:
     return fp.join(dup, ["n", "s1", "s2"]).select("path", "group_path", "n_paths")
 
 
-# ---- Near duplicates: MinHash over row tokens, banded LSH, components, exact verification ----
+# ---- Near duplicates: pairs that share a rare row, exact verification, components ----
 
-N_HASHES = 32
-BANDS = 8  # 8 bands of 4 hashes: pairs with Jaccard >= ~0.6 share a band with high probability
 MIN_JACCARD = 0.8
 
 
 def row_tokens(sheet_rows: DataFrame) -> DataFrame:
-    """One token per distinct (path, sheet, row): a hash of the row's position and trimmed content."""
-    rows = sheet_rows.select("path", "sheet_idx", "sheet_name", "row_idx",
-                             trim_trailing_blanks("cells").alias("cells")).dropDuplicates(
-        ["path", "sheet_idx", "row_idx"])
-    tok = F.xxhash64(F.col("sheet_idx"), F.col("sheet_name"), F.col("row_idx"), F.to_json("cells"))
-    return rows.select("path", tok.alias("token")).distinct()
-
+    """(path, token): one token for each row of a workbook, by its trimmed content.
 
-def minhash_signatures(tokens: DataFrame, n_hashes: int = N_HASHES) -> DataFrame:
-    """Per workbook: n_hashes minima of independently seeded hashes of its tokens (one aggregation)."""
-    mins = [F.min(F.xxhash64(F.lit(k), F.col("token"))).alias(f"h{k}") for k in range(n_hashes)]
-    return tokens.groupBy("path").agg(F.count("*").alias("n_tokens"), *mins)
+    Equal rows of a workbook are told apart by their number, not by their place, so an
+    inserted row or sheet changes no other token.
+    """
+    rows = sheet_rows.select("path", "sheet_idx", "row_idx", trim_trailing_blanks("cells").alias("cells")).dropDuplicates(
+        ["path", "sheet_idx", "row_idx"])
+    equal = rows.groupBy("path", F.xxhash64(F.to_json("cells")).alias("content")).agg(F.count("*").alias("n"))
+    return equal.select("path", "content", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("nth")).select(
+        "path", F.xxhash64("content", "nth").alias("token"))
 
 
-def near_duplicate_workbooks(sheet_rows: DataFrame, min_jaccard: float = MIN_JACCARD,
-                             n_hashes: int = N_HASHES, bands: int = BANDS) -> DataFrame:
-    """Groups of workbooks whose row sets are nearly identical.
+def rare_tokens(tokens: DataFrame, min_jaccard: float) -> DataFrame:
+    """(path, token) of each workbook's rarest tokens, so many that similar workbooks share one.
 
-    Workbooks sharing an LSH band are linked to the band's smallest path (a
-    star, never all pairs), linked workbooks form components, and each member
-    is kept when its exact Jaccard similarity to the component's smallest
-    path reaches ``min_jaccard``.  The exact check is one join on (path,
-    token) per member, linear in the rows of the members.
+    Of two sets of tokens in one order, with at least ``min_jaccard`` in common, the first
+    n - ceil(min_jaccard * n) + 1 of each always have a token in common.
+    """
+    counted = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("uses")), "token")
+    w = Window.partitionBy("path")
+    ranked = counted.select("path", "token", "uses", F.count("*").over(w).alias("n"),
+                            F.row_number().over(w.orderBy("uses", "token")).alias("rank"))
+    # The small term keeps rounding from shortening the list.
+    return ranked.where((F.col("uses") > 1) & (F.col("rank") <= F.col("n") - F.ceil(min_jaccard * F.col("n") - 1e-6) + 1)).select(
+        "path", "token")
+
+
+def similar_pairs(pairs: DataFrame, tokens: DataFrame, min_jaccard: float) -> DataFrame:
+    """(src, dst, jaccard) of those pairs (src, dst) whose exact similarity reaches ``min_jaccard``."""
+    sizes = tokens.groupBy("path").agg(F.count("*").alias("n"))
+    sized = (pairs.join(sizes.select(F.col("path").alias("src"), F.col("n").alias("n_src")), "src")
+             .join(sizes.select(F.col("path").alias("dst"), F.col("n").alias("n_dst")), "dst")
+             .where(F.least("n_src", "n_dst") >= min_jaccard * F.greatest("n_src", "n_dst") - 1e-6))
+    shared = (sized.join(tokens.withColumnRenamed("path", "src"), "src")
+              .join(tokens.withColumnRenamed("path", "dst"), ["dst", "token"])
+              .groupBy("src", "dst", "n_src", "n_dst").agg(F.count("*").alias("n")))
+    jaccard = F.col("n") / (F.col("n_src") + F.col("n_dst") - F.col("n"))
+    return shared.select("src", "dst", jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
+
+
+def near_duplicate_workbooks(sheet_rows: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+    """Groups of workbooks whose rows are nearly identical, with each one's similarity to the group's first path.
+
+    Two workbooks are linked when the exact Jaccard similarity of their rows reaches
+    ``min_jaccard``, and links are followed, so a workbook corrected several times stays in one
+    group even if its last issue is less similar to the first.
+
+    Equal workbooks are reduced to one.  Workbooks that share a rare row are compared with the
+    smallest path among them first; after that, only those still in different groups are
+    compared pair by pair.  No similar pair is missed.
     """
-    tokens = materialize(row_tokens(sheet_rows))
-    sig = minhash_signatures(tokens, n_hashes)
-    r = n_hashes // bands
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * r + i}") for i in range(r)]).alias("key"))
-        for b in range(bands)])
-    banded = sig.select("path", F.explode(band_keys).alias("bk")).select("path", "bk.band", "bk.key")
-    heads = banded.groupBy("band", "key").agg(F.min("path").alias("head"), F.count("*").alias("n"))
-    edges = banded.join(heads.where(F.col("n") > 1), ["band", "key"]).where(F.col("path") != F.col("head")).select(
-        F.col("path").alias("src"), F.col("head").alias("dst")).distinct()
-    comp = connected_components(edges)
-    members = comp.select("node", "component").withColumnRenamed("node", "path")
-    mt = tokens.join(members, "path")
-    rep = tokens.select(F.col("path").alias("component"), F.col("token"), F.lit(1).alias("_in_rep"))
-    shared = (mt.join(rep, ["component", "token"], "left").groupBy("path", "component")
-              .agg(F.count("*").alias("n_tokens"), F.count("_in_rep").alias("n_shared")))
-    sizes = tokens.groupBy(F.col("path").alias("component")).agg(F.count("*").alias("n_rep"))
-    j = shared.join(sizes, "component").withColumn(
-        "jaccard", F.col("n_shared") / (F.col("n_tokens") + F.col("n_rep") - F.col("n_shared")))
-    kept = j.where(F.col("jaccard") >= min_jaccard)
-    n = kept.groupBy("component").agg(F.count("*").alias("n_paths"))
-    out = kept.join(n, "component").where(F.col("n_paths") > 1)
-    return out.select("path", F.col("component").alias("group_path"), "jaccard", "n_paths")
+    every = materialize(row_tokens(sheet_rows))
+    content = every.groupBy("path").agg(*[F.sum(F.xxhash64(F.lit(k), "token").cast("decimal(38,0)")).alias(k) for k in "ab"])
+    copies = materialize(content.select("path", F.min("path").over(Window.partitionBy("a", "b")).alias("first")))
+    tokens = materialize(every.join(copies.where("path = first").select("path"), "path"))
+    rare = materialize(rare_tokens(tokens, min_jaccard))
+
+    heads = rare.groupBy("token").agg(F.min("path").alias("dst"))
+    stars = rare.join(heads, "token").where("path <> dst").select(F.col("path").alias("src"), "dst").distinct()
+    links = materialize(similar_pairs(stars, tokens, min_jaccard).select("src", "dst"))
+    grouped = rare.join(connected_components(links).withColumnRenamed("node", "path"), "path", "left").select(
+        "path", "token", F.coalesce("component", "path").alias("component"))
+    mixed = grouped.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    left = materialize(grouped.join(mixed.select("token"), "token"))
+    across = left.alias("a").join(left.alias("b"), "token").where("a.path < b.path AND a.component <> b.component").select(
+        F.col("a.path").alias("src"), F.col("b.path").alias("dst")).distinct()
+    links = links.unionByName(similar_pairs(across, tokens, min_jaccard).select("src", "dst")).unionByName(
+        copies.where("path <> first").select(F.col("path").alias("src"), F.col("first").alias("dst")))
+
+    members = connected_components(links).select(F.col("node").alias("path"), F.col("component").alias("group_path"))
+    first = members.select(F.col("path").alias("src"), F.col("group_path").alias("dst"))
+    n = members.groupBy("group_path").agg(F.count("*").alias("n_paths"))
+    return (members.join(similar_pairs(first, every, 0.0).select(F.col("src").alias("path"), "jaccard"), "path", "left")
+            .join(n, "group_path").select("path", "group_path", F.coalesce("jaccard", F.lit(0.0)).alias("jaccard"), "n_paths"))

@@ -56,6 +56,20 @@ def test_near_duplicates_find_corrected_reissue(spark, odd):
     assert path + ".reissued" not in exact
 
 
+def test_near_duplicates_miss_no_similar_pair(spark):
+    # Made-up workbooks by their rows: b and c are alike, a only resembles b; e is d with a row on top;
+    # g is like f and h is like g, but h is less like f.
+    books = {"a": [*range(83), *range(900, 917)], "b": range(100), "c": [*range(1, 100), 800],
+             "d": range(1000, 1060), "e": [7, *range(1000, 1060)],
+             "f": range(2000, 2100), "g": range(2010, 2110), "h": range(2020, 2120), "i": range(3000, 3050)}
+    rows = [(path, 0, "s", i, [(None, float(v))]) for path, values in books.items() for i, v in enumerate(values)]
+    data = spark.createDataFrame(rows, "path string, sheet_idx int, sheet_name string, row_idx int, "
+                                       "cells array<struct<text:string,num:double>>")
+    got = {r["path"]: (r["group_path"], round(r["jaccard"], 3), r["n_paths"]) for r in near_duplicate_workbooks(data).collect()}
+    assert got == {"b": ("b", 1.0, 2), "c": ("b", 0.98, 2), "d": ("d", 1.0, 2), "e": ("d", 0.984, 2),
+                   "f": ("f", 1.0, 3), "g": ("f", 0.818, 3), "h": ("f", 0.667, 3)}
+
+
 def test_role_classifier_held_out_accuracy(spark, sf):
     wb = grids.workbooks(spark, sf)
     out = sheet_role_classifier(wb.frame)
