@@ -80,4 +80,4 @@ def sheet_role_classifier(spark: SparkSession, root: str) -> DataFrame:
 def anomalous_figures(spark: SparkSession, root: str) -> DataFrame:
     """Figures that break sharply from their own series (unit changes, typing errors)."""
     wb = workbooks(spark, root)
-    return AN.anomalous_figures(S.trade_monthly_series(wb.trade()), wb.gdp())
+    return AN.anomalous_figures(wb.trade(), wb.gdp(), wb.investment_by_title())

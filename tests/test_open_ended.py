@@ -86,6 +86,31 @@ def test_flag_breaks(spark):
     assert got == {3: "spike_and_level", 5: "spike_and_level"}
 
 
+def test_anomalous_figures_cover_every_measure_and_report(spark):
+    from quillgrid.plans.anomalies import anomalous_figures
+    # Made-up figures near 100, each series with one typing error in 2015; the report of the next year corrects it.
+    trade, gdp, investment = [], [], []
+    for y in range(2010, 2020):
+        for later in (0, 1):
+            v, path, report = 100.0 + y % 7, f"o/{y + later}/{later}.xlsx", (y + later, 3)
+            bad = v * 1000 if y == 2015 and not later else v
+            trade.append((path, y, 3, "import", "current", 0, "Gạo", bad, v, *report))
+            gdp.append((path, y, None, "current", "annual", 0, "Tổng số", bad, "x", *report))
+            gdp.append((path, y, 1, "current", "annual", 0, "Tổng số", v / 50, "x", *report))
+            investment.append((path, y, 1, 0, "Tổng số", bad, True, *report))
+    tail = "report_year int, report_month int"
+    found = anomalous_figures(
+        spark.createDataFrame(trade, "path string, year int, month int, flow string, layout string, row_no int, label string, "
+                                     f"quantity double, value double, {tail}"),
+        spark.createDataFrame(gdp, "path string, year int, quarter int, price_basis string, layout string, row_no int, label string, "
+                                   f"value double, unit string, {tail}"),
+        spark.createDataFrame(investment, "path string, year int, quarter int, row_no int, label string, value double, "
+                                          f"prev_is_quarter boolean, {tail}"))
+    got = sorted((r["subject"], r["measure"], r["year"], r["quarter"], r["path"]) for r in found.collect())
+    assert got == [("gdp", "current", 2015, None, "o/2015/0.xlsx"), ("investment", "quarter", 2015, 1, "o/2015/0.xlsx"),
+                   ("trade", "import_quantity", 2015, None, "o/2015/0.xlsx")]
+
+
 def test_duplicate_workbooks_brute_force(spark, odd):
     import duckdb
     con = duckdb.connect()
