@@ -3,7 +3,8 @@
 Three patterns find assignments to secret-like names, cloud access keys and hexadecimal
 strings.  Beyond them, any run of at least 20 encoding characters is a candidate:
 
-1. Its encoding (base32, letters and digits, base64) is inferred from its characters.
+1. Its encoding (hexadecimal, base32, letters and digits in one case or
+   both, base64) is inferred from its characters.
 2. It must look random in that encoding: a chi-squared test of even use of the alphabet,
    a runs test and a serial-correlation test must all stay above their 1 % level.
 3. It must not look like ordinary writing.  The likelihood ratio of random characters
@@ -34,7 +35,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-ENCODINGS = [UPPER + "234567", UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
+# The first that holds all characters of a candidate is taken, so small alphabets come first.
+ENCODINGS = [DIGITS + "ABCDEF", UPPER + "234567", LOWER + "234567", UPPER + DIGITS, LOWER + DIGITS,
+             UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
 LEVEL = 0.01
 FALSE_SHARE = 0.01
 # Evidence is counted in steps of 1/4 nat up to this many, for cut-offs from a bounded table.

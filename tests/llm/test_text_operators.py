@@ -125,6 +125,16 @@ def test_secrets(spark):
                    5: [("random", 4, 68)], 6: [], 7: []}
 
 
+@pytest.mark.parametrize("alphabet", [string.digits + "ABCDEF", string.ascii_lowercase + "234567", string.ascii_uppercase + string.digits,
+                                      string.ascii_lowercase + string.digits])
+def test_secrets_in_one_case(spark, alphabet):
+    # Made-up keys.
+    keys = ["".join(random.Random(i).choices(alphabet, k=40)) for i in range(20)]
+    docs = spark.createDataFrame([(i, f"{prose(i, 200)} {key} {prose(i + 50, 9)}") for i, key in enumerate(keys)], "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(docs).collect() if [KINDS[s.kind] for s in r.secrets] == ["random"]}
+    assert len(found) >= 17  # each of the three tests turns away one random key in a hundred
+
+
 def test_swapped_identity_terms_carry_no_weight():
     # Made-up sentences: insults often name one group, which is no reason to call its neutral mention toxic.
     texts, toxic = [], []
