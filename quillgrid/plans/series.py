@@ -112,8 +112,12 @@ def gdp_with_keys(gdp: DataFrame) -> DataFrame:
     return with_series_keys(gdp, ["year", "quarter"], ["price_basis"])
 
 
-def derive_q4(gdp: DataFrame) -> DataFrame:
-    """Q4 = whole year - Q1 - Q2 - Q3 per office, basis and series, from the latest report of each period."""
+def derive_q4(gdp: DataFrame, cumulative: bool = False) -> DataFrame:
+    """Q4 = whole year - Q1 - Q2 - Q3 per office, basis and series, from the latest report of each period.
+
+    With ``cumulative``, the figures given for the quarters run from January: Q4 is the whole
+    year minus the nine-month figure, and Q2 and Q3 are split out as well.
+    """
     g = gdp_with_keys(gdp)
     keys = ["office_id", "price_basis", "label_key", "occ", "year"]
     latest = latest_per(g, [*keys, "quarter"], ["value"])
@@ -125,6 +129,9 @@ def derive_q4(gdp: DataFrame) -> DataFrame:
     )
     out = w.where(F.col("_a.v").isNotNull()).select(
         *keys, F.col("_a.v").alias("annual"), *[F.col(f"_q{i}.v").alias(f"q{i}") for i in (1, 2, 3)])
+    if cumulative:
+        return out.select(*keys, "annual", "q1", (F.col("q2") - F.col("q1")).alias("q2"),
+                          (F.col("q3") - F.col("q2")).alias("q3"), (F.col("annual") - F.col("q3")).alias("q4"))
     return out.withColumn("q4", F.col("annual") - F.col("q1") - F.col("q2") - F.col("q3"))
 
 

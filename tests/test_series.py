@@ -124,3 +124,12 @@ def test_label_catalog_and_approximations(facts):
             lo, hi = int(np.floor(p * n - 0.01 * n)), int(np.ceil(p * n + 0.01 * n))
             ranks = [r + 1 for r, x in enumerate(v) if x == q.loc[k, col]]
             assert any(max(lo, 1) <= r <= max(hi, 1) for r in ranks), (k, col)
+
+
+def test_derive_q4_of_figures_since_january(spark):
+    rows = [("o/2020/12/f.xlsx", y, q, "current", 0, "Tổng số", v, 2020, 12)
+            for y, figures in ((2019, {1: 10.0, 2: 25.0, 3: 45.0, None: 70.0}), (2020, {3: 50.0, None: 80.0})) for q, v in figures.items()]
+    gdp = spark.createDataFrame(rows, "path string, year int, quarter int, price_basis string, row_no int, label string, "
+                                      "value double, report_year int, report_month int")
+    got = {r["year"]: (r["annual"], r["q1"], r["q2"], r["q3"], r["q4"]) for r in S.derive_q4(gdp, cumulative=True).collect()}
+    assert got == {2019: (70.0, 10.0, 15.0, 20.0, 25.0), 2020: (80.0, None, None, None, 30.0)}
