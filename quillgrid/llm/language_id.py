@@ -148,9 +148,9 @@ class CrossParser:
         if not self.languages:
             return np.full(len(texts), "und", dtype=object), np.zeros(len(texts))
         counts, kept, letters = self.phrases(texts)
-        # A phrase costs the bits of a position in the reference text.
+        # A phrase costs the bits of a position in the reference text: a short one has fewer phrases to offer.
         bits = counts * np.log2([len(t) + 1 for t in self.tables])
-        best = counts.argmin(axis=1)
+        best = bits.argmin(axis=1)
         behind = bits - bits[np.arange(len(texts)), best][:, None]
         score = 1 / np.exp2(-np.clip(behind, 0, 60)).sum(axis=1)
         known = letters > 0

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from quillgrid.llm.decontamination import least_edits, mark_benchmark
 from quillgrid.llm.fixity import audit_replicas
-from quillgrid.llm.language_id import identify_languages
+from quillgrid.llm.language_id import CrossParser, identify_languages
 from quillgrid.llm.line_dedup import drop_repeated_lines
 from quillgrid.llm.secrets import KINDS, find_secrets
 from quillgrid.llm.top_products import top_products
@@ -176,6 +176,19 @@ def test_languages(spark):
     assert identify_languages(docs, learned).where("want <> lang_pred").count() == 0
 
 
+def test_language_with_few_labelled_texts():
+    # Made-up languages of the same syllables, which one uses more often than the other.
+    def speak(seed, weights, n=60):
+        r = random.Random(seed)
+        return " ".join("".join(r.choices(["ba", "lo", "mi", "tu"], weights, k=3)) for _ in range(n))
+
+    large, small = (4, 4, 1, 1), (1, 1, 4, 4)
+    parser = CrossParser({"large": "\n".join(speak(i, large) for i in range(64)), "small": speak(99, small)})
+    for lang, weights in (("large", large), ("small", small)):
+        found, _ = parser.predict([speak(1000 + i, weights) for i in range(50)])
+        assert (found == lang).mean() >= 0.9
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_tokenizers_match_their_libraries(spark):
     import sentencepiece
