@@ -10,13 +10,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from quillgrid.llm import (decontamination, language_id, line_dedup, near_dedup, piece_codec, secrets, token_counts,
-                           top_products, toxicity)
+from quillgrid.llm import (decontamination, language_id, line_dedup, line_quality, near_dedup, piece_codec, secrets,
+                           token_counts, top_products, toxicity)
 from quillgrid.session import configure
 
 TOKEN_LIMIT = 512
 # Documents that score at least this much are called toxic.
 TOXIC = 0.3
+# Documents that score at least this much are called good.
+GOOD = 0.3
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +91,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return top_products.top_products(table(spark, root, "embeddings"), "vec_id % 50 = 0")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, root, "documents").withColumn("held_out", language_id.in_fold("doc_id", 5, 0))
+    labels = table(spark, root, "labels").where(~language_id.in_fold("doc_id", 5, 0))
+    scored = line_quality.score_quality(docs, line_quality.labelled_lines(docs, labels), keep=["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
