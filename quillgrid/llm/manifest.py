@@ -49,11 +49,12 @@ def numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
                          .withColumn("at", F.monotonically_increasing_id()).withColumn("part", F.shiftright("at", 33)))
     whole = Window.partitionBy("tree")
     runs = ranges.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("rows"))
-    runs = runs.select("tree", "part", F.sum("rows").over(whole).alias("n"),
-                       (F.sum("rows").over(whole.orderBy("part")) - F.col("rows") - F.col("first")).alias("shift"))
+    # Written, so that the join deals rows by tree and range: by tree alone, a large tree would meet in one task.
+    runs = materialize(runs.select("tree", "part", F.sum("rows").over(whole).alias("n"), (
+        F.sum("rows").over(whole.orderBy("part")) - F.col("rows") - F.col("first")).alias("shift")))
     placed = materialize(ranges.join(runs, ["tree", "part"]).select(
         *nodes.columns, (F.col("at") + F.col("shift")).alias("pos"), "n"))
-    discard(ranges)
+    discard(ranges, runs)
     return placed
 
 
