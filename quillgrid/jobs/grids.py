@@ -20,11 +20,10 @@ from quillgrid.session import configure
 from quillgrid.sources.tables import read_table, shuffle_partitions
 
 
-def workbooks(spark: SparkSession, root: str) -> Workbooks:
-    """The extraction over ``root``'s sheet_rows, its shuffle sized from the table's bytes."""
+def workbooks(spark: SparkSession, root: str, table: str = "sheet_rows") -> Workbooks:
+    """The extraction over a table of decoded grids, its shuffle sized from the table's bytes."""
     configure(spark)
-    return Workbooks(read_table(spark, root, "sheet_rows"),
-                     n_partitions=shuffle_partitions(spark, root, "sheet_rows"))
+    return Workbooks(read_table(spark, root, table), n_partitions=shuffle_partitions(spark, root, table))
 
 
 def period_from_path(spark: SparkSession, root: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.jobs.grids import workbooks
 from quillgrid.plans import anomalies as AN
 from quillgrid.plans import labels as LA
+from quillgrid.plans import merge as M
 from quillgrid.plans import roles as RO
 from quillgrid.plans import series as S
+from quillgrid.session import configure, new_output_dir
 
 
 def trade_monthly_series(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +40,23 @@ def derive_q4(spark: SparkSession, root: str) -> DataFrame:
     return S.derive_q4(workbooks(spark, root).gdp())
 
 
+def split_cumulative_gdp(spark: SparkSession, root: str) -> DataFrame:
+    """Single quarters of GDP from figures that run from January."""
+    return S.derive_q4(workbooks(spark, root).gdp(), cumulative=True)
+
+
+def trade_in_usd(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly trade series in million USD throughout, each figure by its own sheet's unit."""
+    return S.trade_in_usd(workbooks(spark, root).trade_with_headings())
+
+
+def apply_reissues(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the series of all figures, merge re-issued workbooks into it, and list what they add or change."""
+    series = os.path.join(out_dir or new_output_dir(configure(spark), "reissues"), "series")
+    M.merge_series(M.series_entries(workbooks(spark, root).outputs(), reissued=False), series)
+    return M.merge_series(M.series_entries(workbooks(spark, root, "reissued_rows").outputs(), reissued=True), series)
+
+
 def gdp_growth(spark: SparkSession, root: str) -> DataFrame:
     return S.gdp_growth(workbooks(spark, root).gdp())
 

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.jobs.crawl import crawl
-from quillgrid.functions import periods as P
 from quillgrid.jobs.grids import workbooks
 from quillgrid.plans import silver as S
-from quillgrid.plans.extract import Workbooks
-from quillgrid.session import configure, new_output_dir
+from quillgrid.session import configure, materialize, new_output_dir
 from quillgrid.sources import bronze as B
 from quillgrid.sources.tables import input_bytes, read_table, table_path
 
@@ -26,7 +24,7 @@ def write_silver(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Extract gdp, trade, investment and issues from sheet_rows and write them as silver tables."""
     out = out_dir or new_output_dir(spark, "silver")
     outputs = S.extract_outputs(workbooks(spark, root))
-    S.write_silver(S.split_outputs(outputs), out)
+    S.write_silver(S.split_outputs(outputs), S.workbooks_of(outputs), out)
     return S.written_counts(outputs)
 
 
@@ -34,38 +32,15 @@ def extract_all_from_grids(spark: SparkSession, root: str, out_dir: str | None =
     """Run every extractor on the decoded grids, write the silver tables, report rows per workbook."""
     out = out_dir or new_output_dir(spark, "grids")
     outputs = S.extract_outputs(workbooks(spark, root))
-    S.write_silver(S.split_outputs(outputs), out)
+    S.write_silver(S.split_outputs(outputs), S.workbooks_of(outputs), out)
     return S.summary(outputs)
 
 
 def extract_all(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Entry point over the bronze store: decode every current workbook once, extract, write, summarise.
-
-    The current version of each object is decoded once, in one pass over the
-    bytes, and the sheet and row records are written to ``decoded/`` (this
-    cuts the lineage back to the raw bytes); unreadable workbooks become
-    ('file', kind) issues and the run goes on.
-    """
+    """Entry point over the bronze store: decode every current workbook once, extract, write, summarise."""
     configure(spark)
-    out = out_dir or new_output_dir(spark, "extract")
-    decoded_dir = os.path.join(out, "decoded")
     current = B.current_versions(read_table(spark, root, "report_files"))
-    B.decode(current).write.mode("overwrite").parquet(decoded_dir)
-    decoded = spark.read.schema(B.DECODED_SCHEMA).parquet(decoded_dir)
-    outputs = S.extract_outputs(Workbooks(B.sheet_rows(decoded).drop("year", "month")))
-    y, m = P.path_period("path")
-    valid = P.period_valid("_y", "_m")
-    kinds = (B.workbook_kinds(decoded).withColumn("_y", y).withColumn("_m", m)
-             .select("path", "kind", F.when(valid, F.col("_y")).alias("report_year"),
-                     F.when(valid, F.col("_m")).alias("report_month")))
-    file_issues = B.unreadable(decoded).join(kinds.select("path", *S.PARTITIONS), "path")
-    S.write_silver(S.split_outputs(outputs, file_issues), out)
-    per_path = S.summary(outputs).drop(*S.PARTITIONS)
-    n_file = file_issues.groupBy("path").agg(F.count("*").alias("_n_file"))
-    j = kinds.join(per_path, "path", "left").join(n_file, "path", "left")
-    counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ("n_gdp", "n_trade", "n_investment")]
-    n_issues = (F.coalesce(F.col("n_issues"), F.lit(0)) + F.coalesce(F.col("_n_file"), F.lit(0))).cast("long")
-    return j.select("path", "report_year", "report_month", "kind", *counts, n_issues.alias("n_issues"))
+    return S.extract_files(current, out_dir or new_output_dir(spark, "extract"))
 
 
 def resume_extraction(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -92,6 +67,28 @@ def quarantine_measures(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(os.path.join(out, "quarantine"))
 
 
+def statistics_figures(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every figure of the sheets that no other extractor reads, written by report period."""
+    out = os.path.join(out_dir or new_output_dir(configure(spark), "statistics"), "statistics")
+    wb = workbooks(spark, root)
+    figures = wb.other_figures()
+    S.replace_workbooks(figures, wb.report_periods(), out)
+    return spark.read.schema(figures.schema).parquet(out)
+
+
+def recover_text_figures(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Facts that gain a number which their sheet holds as text; all facts are written with those numbers in place."""
+    out = out_dir or new_output_dir(configure(spark), "recovered")
+    wb = workbooks(spark, root)
+    facts = materialize(S.recovered(wb.facts_with_texts()))
+    tables = S.split_outputs(facts)
+    for name in ("gdp", "trade", "investment"):
+        S.replace_workbooks(tables[name], wb.report_periods(), os.path.join(out, name))
+    return facts.where("gained").select(
+        F.col("table").alias("subject"), F.coalesce("price_basis", "flow", F.lit("")).alias("part"), "path", "year",
+        "quarter", "month", "row_no", "label", "value", "quantity", "value_text", "quantity_text")
+
+
 def crawl_to_bronze(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store each report's downloaded attachment under its object key; return what the store holds."""
     out = out_dir or new_output_dir(spark, "bronze")

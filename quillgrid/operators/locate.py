@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillgrid.functions.text import fold_py
+
 # Folded title phrases of the GDP sheets (current and constant prices).
 GDP_CURRENT_TITLE = "tongsanphamtrongnuoctheogiahienhanh"
 GDP_CONSTANT_TITLE = "tongsanphamtrongnuoctheogiasosanh"
@@ -49,6 +51,12 @@ def is_export_name(name_key: Column) -> Column:
     return contains_any(name_key, EXPORT_TOKENS) & ~contains_any(name_key, TRADE_REJECT_TOKENS)
 
 
+def is_trade_sheet(name: str) -> bool:
+    """Whether a sheet's name makes it a candidate for imports or exports; for use on the executors."""
+    key = fold_py(name) or ""
+    return any(t in key for t in IMPORT_TOKENS + EXPORT_TOKENS) and not any(t in key for t in TRADE_REJECT_TOKENS)
+
+
 # role -> (candidate flag column of the sheet statistics, pick the last candidate?)
 ROLE_RULES: dict[str, tuple[str, bool]] = {
     "gdp_name": ("name_gdp", True),

@@ -25,7 +25,7 @@ NULL fact (see :meth:`Workbooks.quarantined_measures`, which keeps the text).
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,20 +65,37 @@ FIELD_TYPES = {
     "table": "string", "subject": "string", "year": "int", "month": "int", "quarter": "int", "price_basis": "string",
     "flow": "string", "layout": "string", "row_no": "int", "label": "string", "value": "double",
     "quantity": "double", "unit": "string", "prev_is_quarter": "boolean", "reason": "string",
+    "value_text": "string", "quantity_text": "string", "value_heading": "string", "quantity_heading": "string",
 }
+# Fields of the outputs of one pass; the others describe the cells that figures come from.
+OUTPUT_FIELDS = [f for f in FIELD_TYPES if not f.endswith(("_text", "_heading"))]
+# Cells that hold measures.
+MEASURE_CELLS = (2, 3, 5, 6)
 
 
-def _fact(cond: Column, **fields: Column) -> tuple[Column, dict[str, Column]]:
-    """A guarded output row: emitted when cond holds."""
+def _fact(cond: Column, **fields: Column | str) -> tuple[Column, dict[str, Column | str]]:
+    """A guarded output row: emitted when cond holds.  A measure is named by its cell, `_v3` for cell 3."""
     return cond, fields
 
 
+def _beside(candidates: list, suffix: str, prefix: str) -> list:
+    """Candidates that also carry, for each measure, another column of its cell."""
+    return [(cond, {**f, **{f"{m}_{suffix}": prefix + f[m][2:] for m in ("quantity", "value") if m in f}})
+            for cond, f in candidates]
+
+
 def _facts(candidates: list[tuple[Column, dict[str, Column]]], fields: list[str] | None = None) -> Column:
     """Explode the candidates whose guard holds into rows with the given fields (missing ones NULL)."""
     names = fields or list(dict.fromkeys(k for _, f in candidates for k in f))
-    structs = [F.when(cond, F.struct(*[
-        (f[k] if k in f else F.lit(None)).cast(FIELD_TYPES.get(k, "string")).alias(k) if k in FIELD_TYPES
-        else f[k].alias(k) for k in names])) for cond, f in candidates]
+    # Most fields are missing in most candidates; one column for each keeps the plan quick to build.
+    missing = {k: F.lit(None).cast(FIELD_TYPES[k]).alias(k) for k in names if k in FIELD_TYPES}
+
+    def typed(k: str, value: Column | str) -> Column:
+        value = c(value) if isinstance(value, str) else value
+        return value.cast(FIELD_TYPES[k]) if k in FIELD_TYPES else value
+
+    structs = [F.when(cond, F.struct(*[typed(k, f[k]).alias(k) if k in f else missing[k] for k in names]))
+               for cond, f in candidates]
     return F.inline(F.filter(F.array(*structs), lambda x: x.isNotNull()))
 
 
@@ -191,7 +208,7 @@ class Workbooks:
         # Cell values and labels the extractors read, computed once per row (labels only where used).
         on_import = c("valid") & (c("sheet_idx") == c("import_sheet_idx"))
         return r.select(
-            "*", t0.alias("_t0"), t1.alias("_t1"), *[cell_num(j).alias(f"_v{j}") for j in (2, 3, 5, 6)],
+            "*", t0.alias("_t0"), t1.alias("_t1"), *[cell_num(j).alias(f"_v{j}") for j in MEASURE_CELLS],
             F.when(on_import & (c("trade_layout") == "current"), G.rewrite_labels(t1)).alias("_lab_imp_cur"),
             F.when(on_import & (c("trade_layout") == "legacy"), G.override_label_at(t1, c("_n_tm")))
             .alias("_lab_imp_leg"),
@@ -268,21 +285,21 @@ class Workbooks:
             cond = (lay == "single") & self._is("gdp_name_sheet_idx") & (rid >= c("_c1")) & t1.isNotNull()
             for basis, col in (("current", "_v2"), ("constant", "_v5")):
                 out.append(_fact(cond, year=y, quarter=q, price_basis=F.lit(basis), layout=F.lit("single"),
-                                 row_no=c("_n_c1"), label=t1, value=c(col), unit=null_s))
+                                 row_no=c("_n_c1"), label=t1, value=col, unit=null_s))
         for basis, idx in (("current", "gdp_current_sheet_idx"), ("constant", "gdp_constant_sheet_idx")):
             on_sheet = self._both_gdp() & self._is(idx)
             if "quarterly" in layouts:
                 cond = (lay == "quarterly") & on_sheet & (rid >= c("_c1")) & t1.isNotNull()
                 for dq, col in ((-1, "_v2"), (0, "_v3")):
                     out.append(_fact(cond, year=y, quarter=(q + dq).cast("int"), price_basis=F.lit(basis),
-                                     layout=F.lit("quarterly"), row_no=c("_n_c1"), label=t1, value=c(col),
+                                     layout=F.lit("quarterly"), row_no=c("_n_c1"), label=t1, value=col,
                                      unit=c("_cur._unit")))
             if "annual" in layouts:
                 label = c("_lab_ann")
                 cond = (lay == "annual") & on_sheet & (rid > c("_gm")) & label.isNotNull()
                 for dy, col in ((-1, "_v2"), (0, "_v3")):
                     out.append(_fact(cond, year=(y + dy).cast("int"), quarter=null_i, price_basis=F.lit(basis),
-                                     layout=F.lit("annual"), row_no=c("_n_gm"), label=label, value=c(col),
+                                     layout=F.lit("annual"), row_no=c("_n_gm"), label=label, value=col,
                                      unit=null_s))
         return out
 
@@ -319,13 +336,13 @@ class Workbooks:
                 label = c("_lab_imp_cur") if flow == "import" else t1
                 cond = (tl == "current") & body & label.isNotNull()
                 out.append(_fact(cond, year=y, month=m, flow=F.lit(flow), layout=F.lit("current"),
-                                 row_no=c("_n_tm"), label=label, quantity=c("_v2"), value=c("_v3")))
+                                 row_no=c("_n_tm"), label=label, quantity="_v2", value="_v3"))
             if "legacy" in layouts:
                 label = c("_lab_imp_leg") if flow == "import" else t1
                 cond = (tl == "legacy") & body & label.isNotNull()
                 for (yy, mm), qc, vc in (((py, pm), "_v2", "_v3"), ((y, m), "_v5", "_v6")):
                     out.append(_fact(cond, year=yy, month=mm, flow=F.lit(flow), layout=F.lit("legacy"),
-                                     row_no=c("_n_tm"), label=label, quantity=c(qc), value=c(vc)))
+                                     row_no=c("_n_tm"), label=label, quantity=qc, value=vc))
         return out
 
     def _trade(self, layouts: tuple[str, ...]) -> DataFrame:
@@ -342,6 +359,16 @@ class Workbooks:
     def trade(self) -> DataFrame:
         return self._trade(("current", "legacy"))
 
+    def trade_with_headings(self) -> DataFrame:
+        """Trade facts with the text that heads each figure's own column, nearest above the trade marker."""
+        above = c("row_idx") < c("_tm")
+        heads = [F.max(F.when(above & cell_text(j).isNotNull(), F.struct("row_idx", cell_text(j).alias("t"))))
+                 .over(_sheet()).getField("t").alias(f"_h{j}") for j in MEASURE_CELLS]
+        cand = _beside(self._trade_candidates(("current", "legacy")), "heading", "_h")
+        f = self.frame.select("*", *heads).select(
+            "path", c("year").alias("report_year"), c("month").alias("report_month"), _facts(cand))
+        return f.select(*TRADE_COLUMNS, "quantity_heading", "value_heading")
+
     # ---- Investment ------------------------------------------------------------------------
 
     def _investment_candidates(self, by_name: bool) -> list:
@@ -355,7 +382,7 @@ class Workbooks:
             cond = self._is("investment_sheet_idx") & (rid >= c("_c1"))
             row_no, piq = c("_n_c1"), F.lit(None).cast("boolean")
         cond = q.isNotNull() & cond & t1.isNotNull()
-        return [_fact(cond, year=yy, quarter=qq, row_no=row_no, label=t1, value=c(col), prev_is_quarter=piq)
+        return [_fact(cond, year=yy, quarter=qq, row_no=row_no, label=t1, value=col, prev_is_quarter=piq)
                 for yy, qq, col in ((py, pq, "_v2"), (y, q, "_v3"))]
 
     def _investment(self, by_name: bool) -> DataFrame:
@@ -385,6 +412,41 @@ class Workbooks:
         p = self.picks.where((c("gdp_layout") == "quarterly") & c("gdp_current_sheet_idx").isNotNull())
         return p.select("path", c("gdp_current_sheet_idx").alias("sheet_idx"), c("current_unit").alias("unit"))
 
+    # ---- All subjects ----------------------------------------------------------------------
+
+    def _fact_candidates(self) -> dict[str, list]:
+        return {"gdp": self._gdp_candidates(("single", "quarterly", "annual")),
+                "trade": self._trade_candidates(("current", "legacy")),
+                "investment": self._investment_candidates(by_name=False)}
+
+    def facts_with_texts(self) -> DataFrame:
+        """GDP, trade and investment facts (`table` tells which), with the text of cells that hold text for a figure."""
+        cand = [(cond, {"table": F.lit(t), **f}) for t, cs in self._fact_candidates().items()
+                for cond, f in _beside(cs, "text", "_x")]
+        f = self.frame.select("*", *[cell_text(j).alias(f"_x{j}") for j in MEASURE_CELLS])
+        return f.select("path", c("year").alias("report_year"), c("month").alias("report_month"),
+                        _facts(cand, [*OUTPUT_FIELDS, "value_text", "quantity_text"]))
+
+    def other_figures(self) -> DataFrame:
+        """Every figure of the sheets that give no GDP, trade or investment fact, with its line's label and column's heading.
+
+        A sheet's body starts at its first row with text in cell 1.  A column's heading is the
+        nearest text above the body.
+        """
+        taken = reduce(Column.__or__, [F.coalesce(cond, F.lit(False)) for cs in self._fact_candidates().values() for cond, _ in cs])
+        f = self.frame.select("*", F.max(taken).over(_sheet()).alias("_taken")).where(
+            c("valid") & ~c("_taken") & c("_c1").isNotNull())
+        cells = f.select(
+            "path", "sheet_idx", "sheet_name", "row_idx", "_c1", c("_t1").alias("label"), c("year").alias("report_year"),
+            c("month").alias("report_month"), F.posexplode("cells").alias("col", "cell")).where(
+            (c("col") >= 2) & (c("cell.text").isNotNull() | c("cell.num").isNotNull()))
+        above = (c("row_idx") < c("_c1")) & c("cell.text").isNotNull()
+        heading = F.max(F.when(above, F.struct("row_idx", c("cell.text").alias("t")))).over(Window.partitionBy("path", "sheet_idx", "col"))
+        return cells.withColumn("heading", heading.getField("t")).where(
+            (c("row_idx") >= c("_c1")) & c("label").isNotNull()).select(
+            "path", "sheet_idx", "sheet_name", "row_idx", "col", "label", "heading", c("cell.num").alias("value"),
+            c("cell.text").alias("raw_text"), "report_year", "report_month")
+
     # ---- Issues ----------------------------------------------------------------------------
 
     def _issue_candidates(self) -> list:
@@ -425,16 +487,14 @@ class Workbooks:
         """
         first = (c("sheet_idx") == c("_first_sheet")) & (c("row_idx") == c("_first"))
         groups = [
-            ("gdp", self._gdp_candidates(("single", "quarterly", "annual"))),
-            ("trade", self._trade_candidates(("current", "legacy"))),
-            ("investment", self._investment_candidates(by_name=False)),
+            *self._fact_candidates().items(),
             ("issues", self._issue_candidates()),
             ("workbook", [_fact(first)]),
         ]
         cand = [(cond, {"table": F.lit(t), **fields}) for t, cs in groups for cond, fields in cs]
         valid = c("valid")
         f = self.frame.withColumn("_ry", F.when(valid, c("year"))).withColumn("_rm", F.when(valid, c("month")))
-        out = f.select("path", "_ry", "_rm", _facts(cand, list(FIELD_TYPES)))
+        out = f.select("path", "_ry", "_rm", _facts(cand, OUTPUT_FIELDS))
         return out.withColumnRenamed("_ry", "report_year").withColumnRenamed("_rm", "report_month")
 
     def report_periods(self) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from quillgrid.functions.text import first_path_segment, fold_key
 
 TOP_N = 10
+# Folded units in the headings of trade values.
+THOUSAND_USD = "nghinusd"
+MILLION_USD = "trieuusd"
 
 
 def with_series_keys(facts: DataFrame, period: list[str], extra: list[str] = ()) -> DataFrame:
@@ -55,6 +58,20 @@ def trade_monthly_series(trade: DataFrame) -> DataFrame:
     return s.withColumnRenamed("path", "source_path")
 
 
+def trade_in_usd(trade: DataFrame) -> DataFrame:
+    """The monthly series in million USD, by the unit that heads each figure's own column.
+
+    `trade` holds facts with headings; a figure under a heading without a known unit has no
+    value in million USD.
+    """
+    t = with_series_keys(trade, ["year", "month"], ["flow"])
+    s = latest_per(t, SERIES_KEYS, ["label", "value_heading", "value", "path"])
+    unit = fold_key("value_heading")
+    value = F.when(unit.contains(THOUSAND_USD), F.col("value") / 1000).when(unit.contains(MILLION_USD), F.col("value"))
+    return s.select(*SERIES_KEYS, "label", F.col("value_heading").alias("unit_text"), value.alias("value_musd"),
+                    F.col("path").alias("source_path"))
+
+
 def trade_yoy_growth(series: DataFrame) -> DataFrame:
     prev = series.select("office_id", "flow", "label_key", "occ", (F.col("year") + 1).alias("year"), "month",
                          F.col("value").alias("prev_value"))

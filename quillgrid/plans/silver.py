@@ -1,8 +1,8 @@
 """Writing the extracted facts: silver tables, resumable extraction and the bronze crawl sink.
 
-Silver tables are Parquet, partitioned by report year and month, written
-with *dynamic* partition overwrite: a rerun replaces exactly the report
-partitions it produces and leaves the others alone, so writing the same
+Silver tables are Parquet, partitioned by report year and month.  A rerun
+replaces all earlier rows of the workbooks it was given, also where they no
+longer give any, and leaves those of other workbooks alone: writing the same
 input twice equals writing it once.
 
 All four tables come from one pass over the grid, written once to a table
@@ -16,14 +16,15 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillgrid.functions import periods as P
+from quillgrid.functions.numbers import number_from_text
 from quillgrid.plans.extract import GDP_COLUMNS, INVESTMENT_COLUMNS, TRADE_COLUMNS, Workbooks
 from quillgrid.sources import bronze as B
-from quillgrid.session import materialize
+from quillgrid.session import discard, exists, materialize
 
 SUBJECTS = ("gdp", "trade", "investment", "issues")
 PARTITIONS = ["report_year", "report_month"]
@@ -46,6 +47,13 @@ def split_outputs(outputs: DataFrame, extra_issues: DataFrame | None = None) ->
     return tables
 
 
+def recovered(facts: DataFrame) -> DataFrame:
+    """Facts with the numbers that their cells hold as text; `gained` marks those that got one."""
+    number = {m: number_from_text(F.col(f"{m}_text")) for m in ("value", "quantity")}
+    gained = [F.col(m).isNull() & n.isNotNull() for m, n in number.items()]
+    return facts.withColumns({"gained": gained[0] | gained[1]} | {m: F.coalesce(F.col(m), n) for m, n in number.items()})
+
+
 def fact_tables(wb: Workbooks) -> dict[str, DataFrame]:
     """The four silver tables of a set of workbooks (each a projection of one pass)."""
     return split_outputs(wb.outputs())
@@ -62,10 +70,69 @@ def write_partitioned(df: DataFrame, path: str) -> None:
      .partitionBy(*PARTITIONS).parquet(path))
 
 
-def write_silver(tables: dict[str, DataFrame], out_root: str) -> None:
-    """Write the four tables under out_root/<subject>, replacing only the report partitions produced."""
+# The folder name of a NULL partition value.
+NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def report_period() -> Column:
+    """A report period as one number, so that it selects partitions; 0 where a workbook's period is invalid."""
+    return F.coalesce(F.col("report_year") * 100 + F.col("report_month"), F.lit(0))
+
+
+def replace_workbooks(rows: DataFrame, workbooks: DataFrame, path: str) -> None:
+    """Put `rows` in place of all that a table by report period holds of `workbooks` (path and report period).
+
+    A path names its period, so only the periods of `workbooks` are read and written.  Other
+    workbooks of those periods keep their rows; a period left without rows becomes empty.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        write_partitioned(rows, path)
+        return
+    periods = [r[0] for r in workbooks.select(report_period()).distinct().collect()]  # one number per month
+    held = spark.read.schema(rows.schema).parquet(path).where(report_period().isin(periods))
+    kept = held.join(workbooks.select("path"), "path", "left_anti").select(*rows.columns)
+    after = rows.unionByName(kept)
+    emptied = held.select(*PARTITIONS).distinct().join(
+        after.select(report_period().alias("_p")).distinct(), report_period() == F.col("_p"), "left_anti").collect()
+    write_partitioned(after, path)
+    for r in emptied:
+        part = [f"{c}={NO_PARTITION if r[c] is None else r[c]}" for c in PARTITIONS]
+        rows.drop(*PARTITIONS).limit(0).write.mode("overwrite").parquet(os.path.join(path, *part))
+
+
+def write_silver(tables: dict[str, DataFrame], workbooks: DataFrame, out_root: str) -> None:
+    """Write the four tables under out_root/<subject>, in place of earlier rows of the same workbooks."""
     for name in SUBJECTS:
-        write_partitioned(tables[name], os.path.join(out_root, name))
+        replace_workbooks(tables[name], workbooks, os.path.join(out_root, name))
+
+
+def workbooks_of(outputs: DataFrame) -> DataFrame:
+    """Path and report period of every workbook that was extracted, with or without facts."""
+    return outputs.where(F.col("table") == "workbook").select("path", *PARTITIONS)
+
+
+def extract_files(files: DataFrame, out_root: str) -> DataFrame:
+    """Extract workbook files (path, content) into the silver tables; returns one row per file with its counts.
+
+    Each file is decoded once.  Unreadable ones become ('file', kind) issues and the run goes on.
+    """
+    decoded = materialize(B.decode(files))
+    outputs = extract_outputs(Workbooks(B.sheet_rows(decoded).drop("year", "month")))
+    y, m = P.path_period("path")
+    valid = P.period_valid("_y", "_m")
+    kinds = (B.workbook_kinds(decoded).withColumn("_y", y).withColumn("_m", m)
+             .select("path", "kind", F.when(valid, F.col("_y")).alias("report_year"),
+                     F.when(valid, F.col("_m")).alias("report_month")))
+    file_issues = B.unreadable(decoded).join(kinds.select("path", *PARTITIONS), "path")
+    write_silver(split_outputs(outputs, file_issues), kinds, out_root)
+    n_file = file_issues.groupBy("path").agg(F.count("*").alias("_n_file"))
+    j = kinds.join(summary(outputs).drop(*PARTITIONS), "path", "left").join(n_file, "path", "left")
+    counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ("n_gdp", "n_trade", "n_investment")]
+    n_issues = (F.coalesce(F.col("n_issues"), F.lit(0)) + F.coalesce(F.col("_n_file"), F.lit(0))).cast("long")
+    result = materialize(j.select("path", *PARTITIONS, "kind", *counts, n_issues.alias("n_issues")))
+    discard(decoded, outputs)
+    return result
 
 
 def written_counts(outputs: DataFrame) -> DataFrame:
@@ -215,8 +282,8 @@ def store_bronze(manifest: DataFrame, store_root: str, resume: bool = True) -> D
     """
     files = bronze_files(manifest)
     spark = manifest.sparkSession
-    if resume and _has_data(spark, store_root):
-        held = B.current_versions(B.read_objects(spark, store_root).select("path", "size", "modified", "content")).select(
+    if resume and exists(spark, store_root):
+        held = B.current_versions(B.read_objects(spark, store_root)).select(
             F.col("path").alias("object_key"), F.sha2("content", 256).alias("_digest"))
         files = files.withColumn("_digest", F.sha2("content", 256)).join(held, ["object_key", "_digest"], "left_anti")
     B.write_objects(files.select(F.col("object_key").alias("path"), "content", "year", "month"), store_root)
@@ -224,16 +291,9 @@ def store_bronze(manifest: DataFrame, store_root: str, resume: bool = True) -> D
         "office_id", "seq", "object_key", "status")
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hp)
-
-
 def stored_objects(spark: SparkSession, store_root: str) -> DataFrame:
     """Current version of every stored object, with its office, period, file name, size and digest."""
-    cur = B.current_versions(B.read_objects(spark, store_root).select("path", "size", "modified", "content"))
+    cur = B.current_versions(B.read_objects(spark, store_root))
     y, m = P.path_period("path")
     return cur.select(F.col("path").alias("object_key"), F.substring_index("path", "/", 1).alias("office_id"),
                       y.alias("year"), m.alias("month"), F.substring_index("path", "/", -1).alias("file_name"),

@@ -52,6 +52,12 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base.rstrip("/"), "quillgrid-out", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path of any file system that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 # Tables that materialize wrote in this process, by the DataFrame that reads them.
 _written: dict[int, tuple[DataFrame, str]] = {}
 

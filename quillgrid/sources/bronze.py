@@ -10,7 +10,10 @@ latest version of each path.  Listing reads only ``path``, ``size`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,16 +43,25 @@ def list_objects(objects: DataFrame, prefix: str = "") -> DataFrame:
     return g.select("path", F.col("_c.size").alias("size"), F.col("_c.modified").alias("modified"), "n_versions")
 
 
-def current_versions(objects: DataFrame) -> DataFrame:
-    """The latest version of each path, bytes included.
+def address() -> list[Column]:
+    """Where a row of a stored table lies: enough to come back for its bytes."""
+    return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
+def current_versions(*stores: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+    """The latest version of each path in tables of object versions, bytes included; `paths` names the paths if not all.
 
-    A max over (modified, size, content) is a plain aggregation, so each task
-    drops its older versions before the shuffle; versions equal in path and
-    modified are copies.
+    The latest versions are found from paths and times alone.  The bytes are then fetched by
+    file and row, so they are neither aggregated nor sorted, and copies of a version are
+    fetched once.
     """
-    g = objects.groupBy("path").agg(F.max(F.struct("modified", "size", "content")).alias("_c"))
-    return g.select("path", F.col("_c.modified").alias("modified"), F.col("_c.size").alias("size"),
-                    F.col("_c.content").alias("content"))
+    small = [s.select("path", "modified", "size", *address()) for s in stores]
+    latest = reduce(DataFrame.unionByName, small).groupBy("path").agg(
+        F.max(F.struct("modified", "size", "_file", "_row")).alias("_c")).select("path", "_c.*")
+    if paths is not None:
+        latest = latest.join(paths.select("path"), "path", "left_semi")
+    held = reduce(DataFrame.unionByName, [s.select(*address(), "content") for s in stores])
+    return held.join(latest.hint("shuffle_hash"), ["_file", "_row"]).select("path", "modified", "size", "content")
 
 
 def _kinds(content):
@@ -70,9 +82,21 @@ def scan_workbooks(objects: DataFrame) -> DataFrame:
                       "content")
 
 
-def decode(workbooks: DataFrame) -> DataFrame:
-    """Sheet and row records of workbooks (path, content): each workbook decoded once, in one task."""
-    return workbooks.select("path", "content").mapInArrow(X.decode_batches, DECODED_SCHEMA)
+def decode(workbooks: DataFrame, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+    """Sheet and row records of workbooks (path, content): each workbook decoded once, in one task.
+
+    With `wanted`, only sheets whose name it accepts are read.
+    """
+    return workbooks.select("path", "content").mapInArrow(lambda batches: X.decode_batches(batches, wanted), DECODED_SCHEMA)
+
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, modified, size, content) of all files at any depth under a folder; paths are relative to it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(where).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.substring("path", len(root.rstrip("/")) + 2, 1 << 30).alias("path"),
+                        F.col("modificationTime").alias("modified"), F.col("length").alias("size"), "content")
 
 
 def sheet_catalog(decoded: DataFrame) -> DataFrame:
@@ -99,10 +123,13 @@ def unreadable(decoded: DataFrame) -> DataFrame:
                                                            F.col("error").alias("reason"))
 
 
-def write_objects(files: DataFrame, root: str) -> None:
-    """Append object versions (path, content, year, month) to the store, partitioned by year and month."""
+def write_objects(files: DataFrame, root: str, modified: Column | None = None) -> None:
+    """Append object versions (path, content, year, month) to the store, partitioned by year and month.
+
+    `modified` is the versions' time, now if not given.
+    """
     out = files.select("path", F.length("content").cast("long").alias("size"),
-                       F.current_timestamp().alias("modified"), "content", "year", "month")
+                       (F.current_timestamp() if modified is None else modified).alias("modified"), "content", "year", "month")
     out.write.mode("append").partitionBy("year", "month").parquet(root)
 
 

@@ -64,6 +64,8 @@ DOWNLOADS = T.StructType([
 
 SCHEMAS = {
     "sheet_rows": SHEET_ROWS,
+    "reissued_rows": SHEET_ROWS,
+    "monthly_rows": SHEET_ROWS,
     "report_files": REPORT_FILES,
     "archive_pages": ARCHIVE_PAGES,
     "article_pages": ARTICLE_PAGES,

@@ -4,14 +4,17 @@ An ``.xlsx`` file is a zip archive of XML parts.  Only values are needed:
 sheet order comes from ``xl/workbook.xml`` through its relationships part,
 strings from the shared-string table, inline strings or rich-text runs, and
 numbers from ``<v>`` (a formula cell by its cached value).  Error cells are
-blank.  The standard library's :mod:`zipfile` and :mod:`xml.etree` suffice,
-streaming each sheet with ``iterparse`` so memory stays bounded by the
-decoded rows of one sheet.
+blank, and so are references to strings that the file lacks.  The standard
+library's :mod:`zipfile` and :mod:`xml.etree` suffice.  Sheets are streamed
+and given out one by one, so memory is bounded by the rows of one sheet.
 
 Each workbook yields one *sheet record* per sheet (``row_idx`` NULL, with its
-size) or one error record, plus one *row record* per sheet row.  Spark runs
-:func:`decode_batches` with ``mapInArrow``; each workbook is decoded in one
-task, once.
+size) or one error record, plus one *row record* per sheet row.  A filter on
+sheet names keeps other sheets from being read at all; sheets keep their
+position.  Since rows leave before later sheets are decoded, all sheets to be
+read are first checked to be well-formed: a workbook gives all its rows or
+none.  Spark runs :func:`decode_batches` with ``mapInArrow``; each workbook is
+decoded in one task, once.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 import pyarrow as pa
 
@@ -138,7 +142,7 @@ def _sheet_cells(z: zipfile.ZipFile, part: str, strings: list[str]) -> dict[int,
                     inline = _text_of(child)
             value: tuple | None = None
             if t == "s" and v is not None:
-                value = (strings[int(v)], None)
+                value = (strings[int(v)], None) if v.isdigit() and int(v) < len(strings) else None
             elif t == "inlineStr":
                 value = (inline if inline is not None else (v or ""), None)
             elif t == "str":
@@ -158,31 +162,37 @@ def _sheet_cells(z: zipfile.ZipFile, part: str, strings: list[str]) -> dict[int,
     return rows
 
 
-def decode_workbook(content: bytes) -> list[tuple[str, list[tuple[int, list[dict]]], int, int]]:
-    """Sheets of an .xlsx workbook: (name, [(row_idx, cells)], n_rows, n_cols), in workbook order.
+# A sheet: its position, name, rows (row_idx, cells), number of rows and number of columns.
+Sheet = tuple[int, str, list[tuple[int, list[dict]]], int, int]
+
+
+def decode_workbook(content: bytes, wanted: Callable[[str], bool] | None = None) -> Iterator[Sheet]:
+    """Sheets of an .xlsx workbook in its order, one at a time; only those whose name is `wanted`, if given.
 
     Rows run from 0 to the last row holding a non-blank cell; blank rows in
     between are kept.  A row's cells run to its last non-blank cell.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
+            sheets = [(i, *s) for i, s in enumerate(_sheet_list(z)) if wanted is None or wanted(s[0])]
+            for _, _, part in sheets:
+                with z.open(part) as fh:
+                    expat.ParserCreate().ParseFile(fh)
             strings = _shared_strings(z)
-            out = []
-            for name, part in _sheet_list(z):
+            for i, name, part in sheets:
                 cells = _sheet_cells(z, part, strings)
                 n_rows = max(cells) + 1 if cells else 0
                 n_cols = max((max(r) for r in cells.values() if r), default=-1) + 1
                 grid = []
-                for i in range(n_rows):
-                    r = cells.get(i, {})
+                for at in range(n_rows):
+                    r = cells.get(at, {})
                     width = max(r) + 1 if r else 0
-                    grid.append((i, [{"text": r[j][0], "num": r[j][1]} if j in r else {"text": None, "num": None}
-                                     for j in range(width)]))
-                out.append((name, grid, n_rows, n_cols))
-            return out
+                    grid.append((at, [{"text": r[j][0], "num": r[j][1]} if j in r else {"text": None, "num": None}
+                                      for j in range(width)]))
+                yield i, name, grid, n_rows, n_cols
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, KeyError, ValueError, IndexError, ET.ParseError, OSError, EOFError,
+    except (zipfile.BadZipFile, KeyError, ValueError, IndexError, ET.ParseError, expat.ExpatError, OSError, EOFError,
             NotImplementedError) as e:
         raise WorkbookError(str(e)) from e
 
@@ -197,23 +207,21 @@ RECORD_SCHEMA = pa.schema([
 ROWS_PER_BATCH = 4096
 
 
-def _records(path: str, content: bytes | None) -> Iterator[tuple]:
+def _records(path: str, content: bytes | None, wanted: Callable[[str], bool] | None) -> Iterator[tuple]:
     kind = workbook_kind(content)
     if kind != "xlsx":
         yield (path, None, None, None, None, None, None, kind, kind)
         return
     try:
-        sheets = decode_workbook(content)
+        for idx, name, grid, n_rows, n_cols in decode_workbook(content, wanted):
+            yield (path, idx, name, None, None, n_rows, n_cols, None, kind)
+            for row_idx, cells in grid:
+                yield (path, idx, name, row_idx, cells, None, None, None, kind)
     except WorkbookError:
         yield (path, None, None, None, None, None, None, "corrupt", kind)
-        return
-    for idx, (name, grid, n_rows, n_cols) in enumerate(sheets):
-        yield (path, idx, name, None, None, n_rows, n_cols, None, kind)
-        for row_idx, cells in grid:
-            yield (path, idx, name, row_idx, cells, None, None, None, kind)
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterator[pa.RecordBatch], wanted: Callable[[str], bool] | None = None) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: (path, content) batches in, sheet and row records out."""
     buf: list[tuple] = []
 
@@ -224,7 +232,7 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for b in batches:
         for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
-            for rec in _records(path, content):
+            for rec in _records(path, content, wanted):
                 buf.append(rec)
                 if len(buf) >= ROWS_PER_BATCH:
                     yield flush()

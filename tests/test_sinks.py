@@ -36,7 +36,8 @@ def test_write_silver_twice_equals_once_and_partial_rerun(spark, odd):
     rows = spark.read.schema(SHEET_ROWS).parquet(os.path.join(odd, "sheet_rows.parquet"))
     y, m = one["year"], one["month"]
     subset = rows.where(F.col("path").contains(f"/economic_report_excel_files/{y}/{m}/"))
-    S.write_silver(S.fact_tables(grids.Workbooks(subset)), out)
+    some = grids.Workbooks(subset)
+    S.write_silver(S.fact_tables(some), S.workbooks_of(some.outputs()), out)
     for n in S.SUBJECTS:
         assert sorted(map(tuple, _table(spark, out, n).collect()), key=str) == sorted(map(tuple, snap[n]), key=str)
 

@@ -30,7 +30,7 @@ def test_decode_kinds_and_special_cells():
     assert workbook_kind(content) == "xlsx"
     assert workbook_kind(content[: len(content) // 2]) == "corrupt"
     assert workbook_kind(bytes.fromhex("D0CF11E0A1B11AE1") + b"\0" * 64) == "xls"
-    sheets = decode_workbook(content)
+    sheets = [s[1:] for s in decode_workbook(content)]
     assert [s[0] for s in sheets] == ["01.NK", "Trống"]
     name, grid, n_rows, n_cols = sheets[0]
     assert (n_rows, n_cols) == (4, 7)
@@ -83,13 +83,14 @@ def test_round_trip_of_decoded_grids(spark, request, which):
     assert got_rows == want
 
 
-def test_store_listing_and_current_versions(spark):
+def test_store_listing_and_current_versions(spark, tmp_path):
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     good = write_xlsx([("NK", [["a"]])])
     rows = [("o/economic_report_excel_files/2026/1/a.xlsx", len(good), t0, good),
             ("o/economic_report_excel_files/2026/1/a.xlsx", 3, t1, b"PK\x03"),
             ("o/economic_report_excel_files/2026/None/b.xls", 8, t0, bytes.fromhex("D0CF11E0A1B11AE1"))]
-    df = spark.createDataFrame(rows, REPORT_FILES)
+    spark.createDataFrame(rows, REPORT_FILES).write.parquet(str(tmp_path / "objects"))
+    df = spark.read.schema(REPORT_FILES).parquet(str(tmp_path / "objects"))
     listed = {r["path"]: (r["size"], r["n_versions"]) for r in B.list_objects(df).collect()}
     assert listed == {rows[0][0]: (3, 2), rows[2][0]: (8, 1)}
     assert B.list_objects(df, "o/economic_report_excel_files/2026/1/").count() == 1
@@ -106,6 +107,6 @@ def test_bronze_store_round_trip(spark):
                                   "path string, content binary, year int, month int")
     B.write_objects(files, store)
     B.write_objects(files.withColumn("content", F.lit(b"abcd")), store)
-    cur = B.current_versions(B.read_objects(spark, store).select("path", "size", "modified", "content")).collect()
+    cur = B.current_versions(B.read_objects(spark, store)).collect()
     assert [(r["path"], bytes(r["content"])) for r in cur] == [("o/economic_report_excel_files/2026/3/a.xlsx",
                                                                  b"abcd")]
