@@ -46,9 +46,9 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's piece ids and of the text they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = piece_codec.encode_pieces(table(spark, root, "documents"), model, keep=["doc_id"])
-    return piece_codec.decode_pieces(ids, model).select(
+    coded = piece_codec.encode_pieces(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"],
+                                      decode=True)
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

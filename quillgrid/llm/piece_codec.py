@@ -28,9 +28,10 @@ from quillgrid.llm.batches import share
 
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
-# Words a task remembers before it starts afresh, and characters encoded in one set of rounds.
-MEMORY = 400_000
-ROUND_CHARS = 1 << 20
+# Characters of the words that a task remembers before it starts afresh, and characters
+# encoded in one set of rounds, unless a single word is longer.
+MEMORY_CHARS = 1 << 21
+ROUND_CHARS = 1 << 17
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -70,6 +71,10 @@ class PieceModel:
             elif sp.is_unknown(i):
                 self.surface[i] = " ⁇ ".encode()
 
+    def decode(self, ids: np.ndarray | None) -> str:
+        text = b"".join([self.surface[i] for i in ids.tolist()]) if ids is not None else b""
+        return text.removeprefix(b" ").decode("utf-8", "replace")
+
     def part(self, text: dict[str, int], p: str) -> int | None:
         return text.get(p, int(self.symbol[ord(p)]) if len(p) == 1 else None)
 
@@ -152,18 +157,20 @@ def leftmost(found: np.ndarray) -> np.ndarray:
 
 class Encoder:
     def __init__(self, model: PieceModel):
-        self.model, self.known = model, {}
+        self.model, self.known, self.held = model, {}, 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [WORD.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
-        if len(self.known) > MEMORY:
+        if self.held > MEMORY_CHARS:
             self.known.clear()
+            self.held = 0
         new = list({w for words in split for w in words}.difference(self.known))
         start = held = 0
         for i, w in enumerate(new, 1):
             held += len(w)
             if held >= ROUND_CHARS or i == len(new):
                 self.known.update(zip(new[start:i], merge_words(self.model, new[start:i])))
+                self.held += held
                 start, held = i, 0
         known = self.known
         return [np.frombuffer(b"".join([known[w] for w in words]), dtype=np.int32) for words in split]
@@ -175,24 +182,28 @@ def piece_model(docs: DataFrame, model_file: str):
         return share(docs.sparkSession, PieceModel(f.read()))
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text",
-                  keep: list[str] | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", keep: list[str] | None = None,
+                  decode: bool = False) -> DataFrame:
     """`docs` with the column `ids`, an array of the text's piece ids.
 
-    `keep` names the columns to return beside it, if not all.
+    `keep` names the columns to return beside it, if not all.  With `decode` the same pass
+    adds the column `decoded`, the text that the ids stand for.
     """
-    model = piece_model(docs, model_file)
-    keep = [c for c in keep or docs.columns if c != "ids"]
+    shared = piece_model(docs, model_file)
+    added = {"ids": F.array(F.lit(0))} | ({"decoded": F.lit("")} if decode else {})
+    keep = [c for c in keep or docs.columns if c not in added]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(model())
+        model = shared()
+        encoder = Encoder(model)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                yield part[keep].assign(ids=encoder.encode([t or "" for t in part[text]]))
+                ids = encoder.encode([t or "" for t in part[text]])
+                yield part[keep].assign(ids=ids, **({"decoded": [model.decode(i) for i in ids]} if decode else {}))
 
-    schema = docs.select(*keep, F.array(F.lit(0)).alias("ids")).schema
-    return docs.select(*{*keep, text}).mapInPandas(encode, schema)
+    schema = docs.select(*keep, *[c.alias(name) for name, c in added.items()]).schema
+    return docs.select(*dict.fromkeys([*keep, text])).mapInPandas(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
@@ -200,13 +211,12 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> Data
 
     Bytes that are no valid UTF-8 become replacement characters; null ids an empty text.
     """
-    model = piece_model(encoded, model_file)
+    shared = piece_model(encoded, model_file)
     kept = encoded.drop("decoded")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        surface = model().surface
+        model = shared()
         for batch in batches:
-            texts = [b"".join([surface[i] for i in row.tolist()]) if row is not None else b"" for row in batch[ids]]
-            yield batch.assign(decoded=[t.removeprefix(b" ").decode("utf-8", "replace") for t in texts])
+            yield batch.assign(decoded=[model.decode(row) for row in batch[ids]])
 
     return kept.mapInPandas(decode, kept.withColumn("decoded", F.lit("")).schema)
