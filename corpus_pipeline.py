@@ -19,8 +19,11 @@ from quillgrid.session import discard, materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose score stays below the limit, learned from the `labels` table."""
     sample = toxicity.labelled_sample(docs, table(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs.withColumnRenamed("score", "_score"), sample)
-    return scored.where(F.col("score") < TOXIC).drop("score").withColumnRenamed("_score", "score")
+    aside = "score"  # a name for the documents' own score meanwhile
+    while aside in docs.columns:
+        aside += "_"
+    scored = toxicity.score_toxicity(docs.withColumnRenamed("score", aside), sample)
+    return scored.where(F.col("score") < TOXIC).drop("score").withColumnRenamed(aside, "score").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +47,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their piece ids and the text that these decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    return piece_codec.decode_pieces(piece_codec.encode_pieces(docs, model), model)
+    return piece_codec.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), decode=True)
 
 
 STAGES = [
