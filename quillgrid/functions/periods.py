@@ -121,10 +121,14 @@ def page_url(base: Column | str, page_no: Column | str) -> Column:
     return F.when(n == 1, b).otherwise(F.concat(b, F.lit("?paged="), n.cast("string")))
 
 
+# The 'paged' parameter in the query part of a url, whether or not the rest of the url is valid.
+PAGED = r"^[^?#]*\?(?:[^#]*&)?paged=([^&#]*)"
+
+
 def page_no_from_url(url: Column | str) -> Column:
     """Integer 'paged' query parameter; 1 when absent, NULL when not an integer."""
-    p = F.try_parse_url(_col(url), F.lit("QUERY"), F.lit("paged"))
-    return F.when(p.isNull(), F.lit(1)).otherwise(F.when(p.rlike("^-?[0-9]+$"), p.try_cast("int")))
+    p = F.regexp_extract(_col(url), PAGED, 1)
+    return F.when(~_col(url).rlike(PAGED), F.lit(1)).otherwise(F.when(p.rlike("^-?[0-9]+$"), p.try_cast("int")))
 
 
 def file_name_of(url: Column | str) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.functions import periods as P
 from quillgrid.operators import crawl as C
-from quillgrid.session import configure
+from quillgrid.session import configure, new_output_dir
 from quillgrid.sources.tables import read_table
 
 
@@ -74,8 +76,12 @@ def attach_responses(spark: SparkSession, root: str) -> DataFrame:
                     F.col("attach_status").alias("status"))
 
 
-def report_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return crawl(spark, root).manifest().select(*C.MANIFEST_COLUMNS)
+def report_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One row per listed report, written as the table `manifest` under `out_dir`."""
+    out = os.path.join(out_dir or new_output_dir(configure(spark), "manifest"), "manifest")
+    rows = crawl(spark, root).manifest().select(*C.MANIFEST_COLUMNS)
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def object_key(spark: SparkSession, root: str) -> DataFrame:
@@ -86,8 +92,9 @@ def page_url(spark: SparkSession, root: str) -> DataFrame:
     """Each archive fetch's page number checked against the archive's paging rule."""
     configure(spark)
     pages = read_table(spark, root, "archive_pages").select("fetch_id", "office_id", "page_no", "url")
-    base = F.min(F.when(F.col("page_no") == 1, F.col("url"))).over(Window.partitionBy("office_id"))
-    t = pages.withColumn("_base", base)
+    # One row per office is joined to its fetches, however many those are.
+    base = pages.where("page_no = 1").groupBy("office_id").agg(F.min("url").alias("_base"))
+    t = pages.join(base, "office_id", "left")
     expected = F.when(F.col("_base").isNotNull(), P.page_url("_base", "page_no"))
     t = t.withColumn("expected_url", expected).withColumn("url_page_no", P.page_no_from_url("url"))
     consistent = F.when(F.col("_base").isNotNull(),

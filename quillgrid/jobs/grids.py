@@ -6,7 +6,9 @@ and returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.functions import periods as P
@@ -20,10 +22,29 @@ from quillgrid.session import configure
 from quillgrid.sources.tables import read_table, shuffle_partitions
 
 
-def workbooks(spark: SparkSession, root: str, table: str = "sheet_rows") -> Workbooks:
-    """The extraction over a table of decoded grids, its shuffle sized from the table's bytes."""
+def workbooks(spark: SparkSession, root: str, table: str = "sheet_rows", reports: Callable[[Column, Column], Column] | None = None) -> Workbooks:
+    """The extraction over a table of decoded grids, its shuffle sized from the table's bytes.
+
+    `reports`, a condition on report year and month, keeps other workbooks out of the shuffle.
+    """
     configure(spark)
-    return Workbooks(read_table(spark, root, table), n_partitions=shuffle_partitions(spark, root, table))
+    rows = read_table(spark, root, table)
+    if reports:
+        year, month = P.path_period("path")
+        rows = rows.where(P.period_valid(year, month) & reports(year, month))
+    return Workbooks(rows, n_partitions=shuffle_partitions(spark, root, table))
+
+
+def quarterly(spark: SparkSession, root: str) -> Workbooks:
+    """The extraction over workbooks of quarter-end months, the only ones with GDP and investment sheets."""
+    return workbooks(spark, root, reports=lambda year, month: month % 3 == 0)
+
+
+def report_paths(spark: SparkSession, root: str) -> DataFrame:
+    """(path, year, month) of every decoded workbook with a valid report period."""
+    year, month = P.path_period("path")
+    paths = read_table(configure(spark), root, "sheet_rows").select("path").distinct()
+    return paths.select("path", year.alias("year"), month.alias("month")).where(P.period_valid("year", "month"))
 
 
 def period_from_path(spark: SparkSession, root: str) -> DataFrame:
@@ -36,18 +57,16 @@ def period_from_path(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarterly_reports(spark: SparkSession, root: str) -> DataFrame:
-    p = workbooks(spark, root).picks
-    return p.where(F.col("quarter").isNotNull()).select("path", "year", "month", "quarter")
+    p = report_paths(spark, root).withColumn("quarter", P.quarter_of("month"))
+    return p.where(F.col("quarter").isNotNull())
 
 
 def gdp_layout(spark: SparkSession, root: str) -> DataFrame:
-    p = workbooks(spark, root).picks
-    return p.where(F.col("quarter").isNotNull()).select("path", "year", "quarter", F.col("gdp_layout").alias("layout"))
+    return quarterly_reports(spark, root).select("path", "year", "quarter", P.gdp_layout("year", "quarter").alias("layout"))
 
 
 def trade_layout(spark: SparkSession, root: str) -> DataFrame:
-    p = workbooks(spark, root).picks
-    return p.where(F.col("valid")).select("path", "year", "month", F.col("trade_layout").alias("layout"))
+    return report_paths(spark, root).withColumn("layout", P.trade_layout("year", "month"))
 
 
 def cell_kind(spark: SparkSession, root: str) -> DataFrame:
@@ -163,27 +182,27 @@ def ambiguous_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gdp_single(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks(spark, root).gdp_single()
+    return quarterly(spark, root).gdp_single()
 
 
 def gdp_quarterly(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks(spark, root).gdp_quarterly()
+    return quarterly(spark, root).gdp_quarterly()
 
 
 def gdp_annual(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks(spark, root).gdp_annual()
+    return quarterly(spark, root).gdp_annual()
 
 
 def gdp(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks(spark, root).gdp()
+    return quarterly(spark, root).gdp()
 
 
 def trade_current(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks(spark, root).trade_current()
+    return workbooks(spark, root, reports=lambda y, m: P.trade_layout(y, m) == "current").trade_current()
 
 
 def trade_legacy(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks(spark, root).trade_legacy()
+    return workbooks(spark, root, reports=lambda y, m: P.trade_layout(y, m) == "legacy").trade_legacy()
 
 
 def trade(spark: SparkSession, root: str) -> DataFrame:
@@ -191,11 +210,11 @@ def trade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def investment_by_title(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks(spark, root).investment_by_title()
+    return quarterly(spark, root).investment_by_title()
 
 
 def investment_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks(spark, root).investment_by_name()
+    return quarterly(spark, root).investment_by_name()
 
 
 def duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:

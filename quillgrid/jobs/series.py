@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgrid.jobs.grids import workbooks
+from quillgrid.jobs.grids import quarterly, workbooks
 from quillgrid.plans import anomalies as AN
 from quillgrid.plans import labels as LA
 from quillgrid.plans import merge as M
@@ -37,12 +37,12 @@ def trade_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derive_q4(spark: SparkSession, root: str) -> DataFrame:
-    return S.derive_q4(workbooks(spark, root).gdp())
+    return S.derive_q4(quarterly(spark, root).gdp())
 
 
 def split_cumulative_gdp(spark: SparkSession, root: str) -> DataFrame:
     """Single quarters of GDP from figures that run from January."""
-    return S.derive_q4(workbooks(spark, root).gdp(), cumulative=True)
+    return S.derive_q4(quarterly(spark, root).gdp(), cumulative=True)
 
 
 def trade_in_usd(spark: SparkSession, root: str) -> DataFrame:
@@ -58,15 +58,15 @@ def apply_reissues(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 def gdp_growth(spark: SparkSession, root: str) -> DataFrame:
-    return S.gdp_growth(workbooks(spark, root).gdp())
+    return S.gdp_growth(quarterly(spark, root).gdp())
 
 
 def backfill_quarters(spark: SparkSession, root: str) -> DataFrame:
-    return S.backfill_quarters(workbooks(spark, root).investment_by_title())
+    return S.backfill_quarters(quarterly(spark, root).investment_by_title())
 
 
 def investment_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return S.investment_revisions(workbooks(spark, root).investment_by_title())
+    return S.investment_revisions(quarterly(spark, root).investment_by_title())
 
 
 def _labels(spark: SparkSession, root: str) -> DataFrame:

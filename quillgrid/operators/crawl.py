@@ -60,8 +60,10 @@ def latest_articles(article_pages: DataFrame) -> DataFrame:
     return latest_success(article_pages, ["url"], ["html"])
 
 
-def latest_downloads(downloads: DataFrame, with_content: bool = False) -> DataFrame:
-    """Latest successful download per url with its byte length (and bytes when asked)."""
+def latest_downloads(downloads: DataFrame, with_content: bool = False, with_length: bool = True) -> DataFrame:
+    """Latest successful download per url; its bytes are only read for their length or the bytes themselves."""
+    if not with_length and not with_content:
+        return latest_success(downloads, ["url"], [])
     d = downloads.withColumn("content_length", F.length("content").cast("long"))
     return latest_success(d, ["url"], ["content_length", *(["content"] if with_content else [])])
 
@@ -232,25 +234,26 @@ class Crawl:
     def attachments(self) -> DataFrame:
         return last_attachment(self.articles(), self.article_links())
 
-    def attached(self, with_content: bool = False) -> DataFrame:
+    def attached(self, with_content: bool = False, with_length: bool = True) -> DataFrame:
         """Report rows joined to their article, attachment and download, with a status."""
         r = self.reports().withColumnRenamed("link_abs", "article_url")
         art = self.attachments().select(F.col("url").alias("article_url"), "file_url", "file_name",
                                         F.lit(True).alias("_article_ok"))
-        dl = latest_downloads(self.downloads, with_content).select(
-            F.col("url").alias("file_url"), F.col("fetch_id").alias("download_fetch_id"), "content_length",
-            *(["content"] if with_content else []), F.lit(True).alias("_download_ok"))
+        latest = latest_downloads(self.downloads, with_content, with_length)
+        payload = [c for c in ("content_length", "content") if c in latest.columns]
+        dl = latest.select(F.col("url").alias("file_url"), F.col("fetch_id").alias("download_fetch_id"), *payload,
+                           F.lit(True).alias("_download_ok"))
         j = r.join(art, "article_url", "left").join(dl, "file_url", "left")
         art_ok = F.coalesce(F.col("_article_ok"), F.lit(False))
         dl_ok = F.coalesce(F.col("_download_ok"), F.lit(False))
         status = attach_status(F.col("link"), art_ok, F.col("file_url"), dl_ok)
         j = j.withColumn("attach_status", status)
-        return (j.withColumn("content_length", F.when(F.col("attach_status") == "ok", F.col("content_length")))
-                .withColumn("download_fetch_id", F.when(F.col("attach_status") == "ok", F.col("download_fetch_id")))
-                .drop("_article_ok", "_download_ok"))
+        for name in {"content_length", "download_fetch_id"} & set(j.columns):
+            j = j.withColumn(name, F.when(F.col("attach_status") == "ok", F.col(name)))
+        return j.drop("_article_ok", "_download_ok")
 
     def manifest(self, with_content: bool = False) -> DataFrame:
-        a = self.attached(with_content)
+        a = self.attached(with_content, with_length=False)
         key = P.object_key("office_id", "year", "month", "file_name")
         status = F.when((F.col("attach_status") == "ok") & (F.col("year").isNull() | F.col("month").isNull()),
                         F.lit("no_period")).otherwise(F.col("attach_status"))

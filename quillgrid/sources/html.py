@@ -32,10 +32,19 @@ class _ListingParser(HTMLParser):
         self.depth = 0
         self.h3_depth = 0
         self.buf: list[str] = []
+        self.text = ""  # of the current fragment, which the parser may hand over in pieces
         self.titles: list[str] = []
         self.links: list[str] = []
 
+    def end_fragment(self, *_):
+        """A tag or comment ends a text fragment."""
+        self.buf.append(self.text.strip())
+        self.text = ""
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = end_fragment
+
     def handle_starttag(self, tag, attrs):
+        self.end_fragment()
         names = {k for k, _ in attrs}
         if self.state == 0:
             if tag == "div":
@@ -57,6 +66,7 @@ class _ListingParser(HTMLParser):
             self.links.append(href if href is not None else "")
 
     def handle_endtag(self, tag):
+        self.end_fragment()
         if self.state != 1:
             return
         if tag == "div":
@@ -70,7 +80,7 @@ class _ListingParser(HTMLParser):
 
     def handle_data(self, data):
         if self.state == 1 and self.h3_depth:
-            self.buf.append(data.strip())
+            self.text += data
 
 
 class _AnchorParser(HTMLParser):

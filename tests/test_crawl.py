@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from conftest import assert_same
+from quillgrid.functions import periods as P
 from quillgrid.functions.text import fold_py
 from quillgrid.jobs import crawl as J
 from quillgrid.sources.html import listing_entries, page_anchors
@@ -166,3 +167,22 @@ def test_report_manifest_matches_replay(spark, request, which):
 def test_nfd_titles_are_reports(spark):
     title = unicodedata.normalize("NFD", "BÁO CÁO TÌNH HÌNH KINH TẾ - XÃ HỘI tháng 5 năm 2025")
     assert "baocaotinhhinhkinhtexahoi" in fold_py(title.lower())
+
+
+def test_text_with_a_bare_angle_bracket():
+    page = "<div class='archive-container'><h3> a < b &amp; c <!-- x --> d <b> e</b>f </h3></div>"
+    assert [e[2] for e in listing_entries(page, None)] == ["a < b & cdef"]
+
+
+def test_page_number_of_urls(spark):
+    urls = {"https://h.example/x y?paged=3": 3, "https://h.example/?a=1&paged=4#paged=5": 4, "https://h.example/?unpaged=3": 1,
+            "https://h.example/": 1, "https://h.example/?paged=x": None, "https://h.example/?paged=": None, "https://h.example/#?paged=2": 1}
+    got = spark.createDataFrame([(u,) for u in urls], "u string").select("u", P.page_no_from_url("u")).collect()
+    assert dict(map(tuple, got)) == urls
+
+
+def test_the_manifest_is_written_without_reading_attachments(spark, sf, tmp_path):
+    got = J.report_manifest(spark, sf, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "manifest")).count() == got.count() > 0
+    plan = J.crawl(spark, sf).manifest()._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.replace("content_type", "")

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from quillgrid.functions.text import fold_key
 from quillgrid.jobs import grids
 from quillgrid.plans.anomalies import flag_breaks
 from quillgrid.plans.graph import connected_components
@@ -157,6 +158,32 @@ def test_layout_change_points_brute_force(spark, sf):
     assert got == want
 
 
+def label_groups(spark, lists):
+    """Groups of more than one key, from made-up lists {(office, month): labels}."""
+    from quillgrid.plans.labels import label_alias_groups
+    rows = [("trade", "import", f"{office}/{m}", 2020, m, n, label, office) for (office, m), labels in lists.items() for n, label in enumerate(labels)]
+    labels = spark.createDataFrame(rows, "subject string, role string, path string, report_year int, report_month int, row_no int, label string, office_id string")
+    groups = {}
+    for r in label_alias_groups(labels.withColumn("label_key", fold_key("label"))).collect():
+        groups.setdefault(r.group_key, set()).add(r.label_key)
+    return sorted(sorted(g) for g in groups.values() if len(g) > 1)
+
+
+def test_labels_renamed_in_one_office(spark):
+    # Rice takes another name between the same neighbours, twice; tea goes and coffee comes elsewhere.
+    names = {1: "Lúa", 2: "Lúa", 3: "Gạo trắng", 4: "Gạo trắng", 5: "Thóc", 6: "Thóc"}
+    lists = {("o1", m): ["Than", name, "Thép", *(["Chè"] if m < 3 else []), "Giày", "Túi", *(["Cà phê"] if m > 2 else [])] for m, name in names.items()}
+    assert label_groups(spark, lists) == [["gaotrang", "lua", "thoc"]]
+    # With one report on each side, a rename can't be told from a line that was dropped.
+    assert label_groups(spark, {("o1", m): ["Than", n, "Thép"] for m, n in ((1, "Lúa"), (2, "Thóc"))}) == []
+
+
+def test_labels_spelt_alike(spark):
+    lists = {("o1", 1): ["Ô tô", "Hạt điều", "Xăng", "Xăng dầu"], ("o1", 2): ["x", "Hạt điêuu"], ("o1", 3): ["Vải", "Ô tô và linh kiện", "Xăng"]}
+    # Petrol and petroleum stand in one list, so they are two series.
+    assert label_groups(spark, lists) == [["hatdieu", "hatdieuu"], ["oto", "otovalinhkien"]]
+
+
 def test_label_alias_groups_link_a_rename(spark):
     from quillgrid.plans.labels import label_alias_groups, positioned_labels
     from quillgrid.plans.extract import GDP_COLUMNS, INVESTMENT_COLUMNS, TRADE_COLUMNS

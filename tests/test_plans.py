@@ -49,3 +49,9 @@ def test_manifest_runs_no_row_at_a_time_python(spark, sf):
     # HTML is parsed once by Arrow batches into a written table; the rest of the plan is JVM-side.
     plan = _plan(crawl.report_manifest(spark, sf))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInArrow" not in plan
+
+
+def test_reports_are_chosen_before_the_shuffle(spark, sf):
+    plan = grids.gdp(spark, sf)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    shuffle = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    assert any("Filter" in line and "path" in line for line in plan[shuffle:])
