@@ -19,6 +19,14 @@ def share(spark: SparkSession, model: Any) -> Callable[[], Any]:
     return lambda: cloudpickle.loads(sent.value)
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """`name`, lengthened until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def blocks(texts: list[str], size: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts holding at most `size` characters, or a single text."""
     start = held = 0

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from quillgrid.llm.batches import blocks, code_points, share, sums
 
-# Bounds of the labelled sample that the reference texts are taken from.
-DOCS_PER_LANGUAGE = 64
-CHARS_PER_DOC = 400
+# Passages in a language's reference text, and characters of a passage.
+PASSAGES = 64
+PASSAGE_CHARS = 400
 STRETCH = 128
 
 # Symbols of the automata: 0 is any run of non-letters, 1 a letter unseen in the sample.
@@ -34,14 +34,15 @@ GAP, UNSEEN, FIRST = 0, 1, 2
 NEW_PHRASE = np.int32(1 << 30)
 
 
-def reference_texts(labelled: DataFrame, docs: int = DOCS_PER_LANGUAGE,
-                    chars: int = CHARS_PER_DOC) -> dict[str, str]:
-    """A bounded sample of (text, lang) rows as one reference text per language."""
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.substring("text", 1, chars).alias("part"), F.xxhash64("text").alias("pick"))
+def reference_texts(labelled: DataFrame, passages: int = PASSAGES, chars: int = PASSAGE_CHARS) -> dict[str, str]:
+    """A bounded sample of passages from anywhere in the (text, lang) rows, as one reference text per language."""
+    starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chars).cast("int"))
+    cut = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", F.explode(F.transform(starts, lambda i: F.substring("text", i * chars + 1, F.lit(chars)))).alias("part"))
+    rows = cut.where(F.col("part").rlike(r"\p{L}")).withColumn("pick", F.xxhash64("part"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "part"))
     texts: dict[str, list[str]] = {}
-    for row in rows.withColumn("n", first).where(F.col("n") <= docs).orderBy("lang", "n").collect():
+    for row in rows.withColumn("n", first).where(F.col("n") <= passages).orderBy("lang", "n").collect():
         texts.setdefault(row.lang, []).append(row.part)
     return {lang: "\n".join(parts) for lang, parts in texts.items()}
 

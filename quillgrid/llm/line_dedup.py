@@ -24,6 +24,7 @@ from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from quillgrid.llm.batches import unused
 from quillgrid.session import discard, materialize
 
 WORDS = 5
@@ -123,22 +124,23 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Both count lines with words; earlier columns of these names go.
     """
+    doc, mark, kept_lines, done_text = (unused(name, docs.columns) for name in ("_doc", "_mark", "_kept", "_cut"))
     lines = distinct_lines(docs, doc_id, text)
     gone = repeated_lines(lines)
-    kept = (lines.join(gone, F.col("id") == F.col("later"), "left_anti").groupBy(F.col("doc").alias("_doc"), F.col("mark").alias("_mark"))
-            .agg(F.collect_list("place").alias("_kept")))
+    kept = (lines.join(gone, F.col("id") == F.col("later"), "left_anti").groupBy(F.col("doc").alias(doc), F.col("mark").alias(mark))
+            .agg(F.collect_list("place").alias(kept_lines)))
     whole = docs.drop("n_lines", "n_removed")
     columns = whole.columns
-    joined = whole.join(kept, whole[doc_id].eqNullSafe(F.col("_doc")) & (F.xxhash64(whole[text]) == F.col("_mark")), "left").drop("_doc", "_mark")
+    joined = whole.join(kept, whole[doc_id].eqNullSafe(F.col(doc)) & (F.xxhash64(whole[text]) == F.col(mark)), "left").drop(doc, mark)
 
     def cut(lines: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(lines) - 1)
         filled = F.filter(places, lambda i: F.get(lines, i).rlike(r"\S"))
         return bind(filled, lambda filled: bind(
-            F.array_except(filled, F.coalesce("_kept", F.array().cast("array<int>"))),
+            F.array_except(filled, F.coalesce(kept_lines, F.array().cast("array<int>"))),
             lambda out: F.struct(F.array_join(F.transform(F.array_except(places, out), lambda i: F.get(lines, i)), "\n").alias("text"),
                                  F.size(filled).alias("n_lines"), F.size(out).alias("n_removed"))))
 
-    done = joined.withColumn("_cut", F.when(whole[text].isNotNull(), bind(F.split(whole[text], "\n"), cut)))
-    return done.select(*(F.col("_cut.text").alias(c) if c == text else F.col(f"`{c}`") for c in columns),
-                       *(F.coalesce(f"_cut.{n}", F.lit(0)).alias(n) for n in ("n_lines", "n_removed")))
+    done = joined.withColumn(done_text, F.when(whole[text].isNotNull(), bind(F.split(whole[text], "\n"), cut)))
+    return done.select(*(F.col(f"{done_text}.text").alias(c) if c == text else F.col(f"`{c}`") for c in columns),
+                       *(F.coalesce(f"{done_text}.{n}", F.lit(0)).alias(n) for n in ("n_lines", "n_removed")))

@@ -13,8 +13,8 @@ its vectors in blocks:
 
 Queries go out in blocks of bounded size; every block is held against all vectors.
 
-Vectors that are null, empty or hold null or non-finite components take no part; a shorter
-vector counts as ending in zeros.  Rows that share an id are rows of their own.  Ties go
+Vectors that are null or hold null or non-finite components take no part; a shorter vector,
+or an empty one, counts as ending in zeros.  Rows that share an id are rows of their own.  Ties go
 to the smaller id.  Scores must stay below 2^53.
 """
 
@@ -43,7 +43,7 @@ def integer_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> DataFram
     """(row, vec_id, v, length) of the valid vectors; `row` tells rows with the same id apart."""
     whole = F.transform(F.col(embedding), lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
     finite = F.forall(F.col(embedding), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.where(F.col(vec_id).isNotNull() & (F.size(embedding) > 0) & finite)
+    return (vectors.where(F.col(vec_id).isNotNull() & finite)
             .select(F.monotonically_increasing_id().alias("row"), F.col(vec_id).alias("vec_id"), whole.alias("v"))
             .withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))))
 

@@ -105,7 +105,7 @@ def test_top_products_match_brute_force(spark):
     odd = [(1000, None), (1050, []), (1100, [1.0, None]), (1150, [float("nan")] * 12), (1200, [float("inf")] * 12)]
     got = top_products(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").repartition(5), "vec_id % 50 = 0")
     v = np.floor(np.array([x for _, x in rows]) * 256)
-    want = set()
+    want = {(1050, k + 1, k, 0) for k in range(5)}  # an empty vector counts as zeros
     for q in range(0, 650, 50):
         scores = v @ v[q]
         best = [c for c in np.lexsort((np.arange(650), -scores)) if c != q][:5]
