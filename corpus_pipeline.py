@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgrid.llm import decontamination, line_dedup, near_dedup, piece_codec, toxicity
+from quillgrid.llm.batches import unused
 from quillgrid.llm.jobs import TOXIC, table, tokenizer_file
 from quillgrid.session import discard, materialize
 
@@ -19,9 +20,7 @@ from quillgrid.session import discard, materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose score stays below the limit, learned from the `labels` table."""
     sample = toxicity.labelled_sample(docs, table(spark, sf_dir, "labels"))
-    aside = "score"  # a name for the documents' own score meanwhile
-    while aside in docs.columns:
-        aside += "_"
+    aside = unused("score", docs.columns)  # a name for the documents' own score meanwhile
     scored = toxicity.score_toxicity(docs.withColumnRenamed("score", aside), sample)
     return scored.where(F.col("score") < TOXIC).drop("score").withColumnRenamed(aside, "score").select(docs.columns)
 
