@@ -69,6 +69,13 @@ def fold_key(col: Column | str, map_d: bool = True) -> Column:
     return F.lower(F.regexp_replace(F.translate(c, src, dst), "[^A-Za-z]", ""))
 
 
+def plain_letters(col: Column | str) -> Column:
+    """Lower-case text without accents, in whatever Unicode form; all else stays."""
+    c = F.col(col) if isinstance(col, str) else col
+    src, dst = fold_table()
+    return F.lower(F.regexp_replace(F.translate(c, src + D_STROKE, dst + D_PLAIN), r"\p{M}", ""))
+
+
 def cell(i: int, cells: str = "cells") -> Column:
     """The i-th (0-based) cell struct of a row; NULL past the end of the array."""
     return F.get(F.col(cells), F.lit(i))

@@ -13,6 +13,7 @@ from quillgrid.plans import labels as LA
 from quillgrid.plans import merge as M
 from quillgrid.plans import roles as RO
 from quillgrid.plans import series as S
+from quillgrid.plans.forecast import forecast_values
 from quillgrid.session import configure, new_output_dir
 
 
@@ -50,6 +51,11 @@ def trade_in_usd(spark: SparkSession, root: str) -> DataFrame:
     return S.trade_in_usd(workbooks(spark, root).trade_with_headings())
 
 
+def forecast_trade(spark: SparkSession, root: str) -> DataFrame:
+    """Trade values of monthly reporters for the next half year, and for the last one as a test."""
+    return forecast_values(S.trade_in_usd(workbooks(spark, root, "monthly_rows").trade_with_headings()))
+
+
 def apply_reissues(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the series of all figures, merge re-issued workbooks into it, and list what they add or change."""
     series = os.path.join(out_dir or new_output_dir(configure(spark), "reissues"), "series")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quillgrid.jobs.crawl import crawl
 from quillgrid.jobs.grids import workbooks
 from quillgrid.plans import silver as S
+from quillgrid.plans.refile import refile
 from quillgrid.session import configure, materialize, new_output_dir
 from quillgrid.sources import bronze as B
 from quillgrid.sources.tables import input_bytes, read_table, table_path
@@ -89,6 +90,13 @@ def recover_text_figures(spark: SparkSession, root: str, out_dir: str | None = N
         "quarter", "month", "row_no", "label", "value", "quantity", "value_text", "quantity_text")
 
 
+def refile_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Store a crawl's attachments, then file each workbook under the report month that its own sheets name."""
+    out = out_dir or new_output_dir(configure(spark), "refile")
+    crawl_to_bronze(spark, root, os.path.join(out, "crawled"))
+    return refile(B.read_objects(spark, os.path.join(out, "crawled", "store")), os.path.join(out, "refiled"))
+
+
 def crawl_to_bronze(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store each report's downloaded attachment under its object key; return what the store holds."""
     out = out_dir or new_output_dir(spark, "bronze")
