@@ -1,24 +1,30 @@
-"""Benchmark passages in documents, found by pieces that no edit has touched.
+"""Benchmark passages in documents, found by random walks that edits rarely throw off.
 
 A document holds an item if some passage of it is within an edit distance of 15 % of the
 item's words.  Words are runs of letters and digits, compared without regard to case (A-Z).
 
-1. An item that may have k edits is cut into k + 1 pieces of equal length, at most 6 words.
-   Each edit touches one piece only, so at least one piece stands unchanged in every such
-   passage.
-2. Hashes of all pieces are looked up at every word of every document.  A piece found there
-   tells where its item would stand, give or take k words.
-3. The edit distance of the item to each such stretch is computed in full; stretches that
-   overlap count as one.
-
-So every passage within the limit is found, with its fewest edits.  Null texts and items
-without words match nothing.
-Items are sent to the tasks in blocks of bounded number, each held against all documents.
+1. A CGK random walk reads a window of words: at each step it notes the word it stands on and
+   moves on or stays, by a random bit of that word and step.  Two windows that differ by few
+   edits drift apart and meet again, so their notes agree at most steps: edit distance has
+   become Hamming distance.
+2. Four steps drawn at random from each walk make a key (bit sampling).  Windows have a quarter to
+   half of the words of their item, and at most 64, since walks that have drifted far apart seldom
+   meet again.  They begin at every word of an item, and at every quarter window in documents.
+3. For each window size, as many walks are made as find 99.5 % of made-up passages that have all
+   the edits allowed.
+4. Every item met is compared in full, by edit distance, with the stretch of text around it.
+
+An unchanged passage is missed only if no walk finds it, which is rarer still.  Of several passages
+of one item in a text, the one with the fewest edits is reported, the first of them if they tie.
+Null texts and items without words match nothing; texts are read whole, and what is found in one
+does not depend on the others.  Items are sent to the tasks in blocks of bounded size; a task
+holds one block at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,8 +33,11 @@ from pyspark.sql import functions as F
 from quillgrid.llm.batches import SpanHasher, blocks, mix, share
 
 EDIT_SHARE = 0.15
-ITEM_BLOCK = 10_000
-FILTER_BITS = 20
+TARGET_RECALL = 0.995
+SAMPLED_STEPS = 4
+LARGEST_WINDOW = 64
+# Characters of benchmark items in one block.
+ITEM_CHARS = 4 << 20
 
 
 def word_bytes() -> np.ndarray:
@@ -58,19 +67,81 @@ def most_edits(words: int) -> int:
     return int(EDIT_SHARE * words)
 
 
-def piece_length(words: int) -> int:
-    """Words in each piece of an item of this many words."""
-    return words // (most_edits(words) + 1)
+def window_size(words: int) -> int:
+    """Words in the windows of an item: a power of two, at most half the item if it may have edits."""
+    return min(1 << ((words // 2 if most_edits(words) else words).bit_length() - 1), LARGEST_WINDOW)
 
 
-def piece_keys(words: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the ascending lengths, the keys of that many words from every place on."""
-    keys = np.zeros(len(words), dtype=np.uint64)
-    for length in range(1, min(max(lengths, default=0), len(words)) + 1):
-        keys = (keys[:len(words) - length + 1] ^ words[length - 1:]) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(32)
-        if length in lengths:
-            yield length, keys
+def window_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, walk: int) -> np.ndarray:
+    """For each window, the words that one random walk meets at its sampled steps, as a key.
+
+    Windows begin at `starts`; a walk that reaches the end of its text stays on the last word.
+    """
+    random = np.random.default_rng((size, walk))
+    steps = 2 * size  # in which a walk crosses the window on average
+    sampled = set(random.choice(steps, min(SAMPLED_STEPS, steps), replace=False).tolist())
+    coins = random.integers(0, 1 << 63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    at, last = starts.copy(), ends - 1
+    keys = np.full(len(starts), size << 32 | walk, dtype=np.uint64)
+    for step in range(max(sampled) + 1):
+        met = words[at]
+        if step in sampled:
+            keys = mix(keys + met)
+        at += (met * coins[step] >> np.uint64(63)).view(np.int64)
+        np.minimum(at, last, out=at)
+    return keys
+
+
+def document_windows(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows begin in texts of so many words, and where the text of each ends."""
+    ends = np.repeat(np.cumsum(counts), counts)
+    places = np.arange(len(ends)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = np.flatnonzero(places % max(size // 4, 1) == 0)
+    return starts, ends[starts]
+
+
+def altered(item: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The item with all the edits it may have: words replaced, left out or put in at random."""
+    places = np.sort(random.choice(len(item), most_edits(len(item)), replace=False))
+    kind = random.integers(0, 3, len(places))
+    new = random.integers(0, 1 << 63, len(places), dtype=np.uint64)
+    out = item.copy()
+    out[places[kind == 0]] = new[kind == 0]
+    change = np.ones(len(item), dtype=np.int64)
+    change[places[kind == 1]], change[places[kind == 2]] = 0, 2
+    out = np.repeat(out, change)
+    out[(np.cumsum(change) - change)[places[kind == 2]]] = new[kind == 2]
+    return out
+
+
+@lru_cache(maxsize=None)
+def walks_needed(size: int, trials: int = 400) -> int:
+    """Walks by which TARGET_RECALL of made-up passages at the edit limit are found."""
+    random = np.random.default_rng(size)
+    lengths = [n for n in range(size, 4 * size) if window_size(n) == size]
+    items = [random.integers(0, 1 << 63, lengths[i % len(lengths)], dtype=np.uint64) for i in range(trials)]
+    texts = [np.concatenate([random.integers(0, 1 << 63, random.integers(0, size + 1), dtype=np.uint64), altered(item, random),
+                             random.integers(0, 1 << 63, size, dtype=np.uint64)]) for item in items]
+    sides = []
+    for rows, windows in ((items, item_windows), (texts, document_windows)):
+        counts = np.array([len(r) for r in rows])
+        starts, ends = windows(counts, size)
+        sides.append((np.concatenate(rows), starts, ends, np.searchsorted(np.cumsum(counts), starts, side="right")))
+    found = np.zeros(trials, dtype=bool)
+    walk = 0
+    while found.mean() < TARGET_RECALL:
+        left, right = (mix(window_keys(words, starts, ends, size, walk) + owner.astype(np.uint64))
+                       for words, starts, ends, owner in sides)
+        found[sides[0][3][np.isin(left, right)]] = True
+        walk += 1
+    return walk
+
+
+def item_windows(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows begin in items of so many words, and where the item of each ends."""
+    ends = np.repeat(np.cumsum(counts), counts)
+    starts = np.flatnonzero(np.arange(len(ends)) + size <= ends)
+    return starts, ends[starts]
 
 
 def edits_by_end(item: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -90,41 +161,47 @@ def least_edits(item: np.ndarray, words: np.ndarray) -> int:
 
 
 class ItemIndex:
-    """Keys of all pieces of a block of items."""
+    """Keys of all windows of a block of items."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         words, counts = Words().hashes(texts) if texts else (np.zeros(0, np.uint64), np.zeros(0, int))
         ends = np.cumsum(counts)
         self.ids, self.items = ids, [words[e - n:e] for e, n in zip(ends, counts)]
-        self.lengths = sorted({piece_length(n) for n in counts.tolist() if n})
-        keys, places = [np.zeros(0, dtype=np.uint64)], [np.zeros((0, 3), dtype=np.int64)]
-        for length, found in piece_keys(words, self.lengths):
-            for i, (end, n) in enumerate(zip(ends.tolist(), counts.tolist())):
-                if n and piece_length(n) == length:
-                    offsets = np.arange(most_edits(n) + 1) * length
-                    keys.append(found[offsets + end - n])
-                    places.append(np.stack((np.full(len(offsets), length), np.full(len(offsets), i), offsets), axis=1))
+        sizes = np.array([window_size(n) if n else 0 for n in counts.tolist()], dtype=np.int64)
+        self.walks = {size: walks_needed(size) for size in sorted({*sizes.tolist()} - {0})}
+        keys, places = [np.zeros(0, dtype=np.uint64)], [np.zeros((0, 2), dtype=np.int64)]
+        for size, walks in self.walks.items():
+            starts, stops = item_windows(counts, size)
+            owner = np.searchsorted(ends, starts, side="right")
+            mine = sizes[owner] == size
+            starts, stops, owner = starts[mine], stops[mine], owner[mine]
+            for walk in range(walks):
+                keys.append(window_keys(words, starts, stops, size, walk))
+                places.append(np.stack((owner, starts - (ends - counts)[owner]), axis=1))
         self.keys = np.concatenate(keys)
         order = np.argsort(self.keys, kind="stable")
         self.keys, self.places = self.keys[order], np.concatenate(places)[order]
-        self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
-        self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+        # One place in a table of 16 to 32 times as many tells most keys of documents apart.
+        self.shift = np.uint64(60 - len(self.keys).bit_length())
+        self.filter = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
+        self.filter[self.keys >> self.shift] = True
 
     def candidates(self, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and item, the places where the item would begin by one of its pieces."""
+        """By text and item, the places where the item would begin by one of its windows."""
         ends = np.cumsum(counts)
         found: dict[tuple[int, int], set[int]] = {}
-        for length, keys in piece_keys(words, self.lengths):
-            hits = np.flatnonzero(self.filter[keys >> np.uint64(64 - FILTER_BITS)])
-            owner = np.searchsorted(ends, hits, side="right")
-            whole = hits + length <= ends[owner]
-            hits, owner = hits[whole], owner[whole]
-            low, high = np.searchsorted(self.keys, keys[hits]), np.searchsorted(self.keys, keys[hits], side="right")
-            some = np.flatnonzero(high > low)
-            for at, text, a, b in zip(*(x[some].tolist() for x in (hits, owner, low, high))):
-                for size, item, offset in self.places[a:b].tolist():
-                    if size == length:
-                        found.setdefault((text, item), set()).add(at - offset)
+        for size, walks in self.walks.items():
+            starts, stops = document_windows(counts, size)
+            for walk in range(walks if len(starts) else 0):
+                keys = window_keys(words, starts, stops, size, walk)
+                hits = np.flatnonzero(self.filter[keys >> self.shift])
+                low, high = (np.searchsorted(self.keys, keys[hits], side=side) for side in ("left", "right"))
+                some = high > low
+                at = starts[hits[some]]
+                owner = np.searchsorted(ends, at, side="right")
+                for begin, text, a, b in zip(*(x.tolist() for x in (at, owner, low[some], high[some]))):
+                    for item, offset in self.places[a:b].tolist():
+                        found.setdefault((text, item), set()).add(begin - offset)
         return found
 
     def matches(self, words: np.ndarray, counts: np.ndarray) -> list[dict[int, tuple[int, int]]]:
@@ -143,7 +220,7 @@ class ItemIndex:
             for stretch in stretches:
                 start = max(stretch[0] - spare, first)
                 near = words[start:min(stretch[-1] + len(item) + spare, last)]
-                if len(item) - np.isin(item, near).sum() > spare:
+                if len(item) - sum(map(set(near.tolist()).__contains__, item.tolist())) > spare:
                     continue
                 edits, begin = least_edits(item, near), stretch[0]
                 if edits <= spare:
@@ -163,24 +240,26 @@ def mark_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     """
     spark = docs.sparkSession
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).distinct()
-    parts = -(-items.count() // ITEM_BLOCK) or 1
-    keep = [c for c in keep or docs.columns if c != "leaks"]
-    kind = f"array<struct<item_id:{benchmark.schema[item_id].dataType.simpleString()},edits:int,word:int>>"
-    out = docs.select(*{*keep, text}, F.array().cast(kind).alias("leaks"))
+    parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARS) or 1
+    shared = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        shared = share(spark, ItemIndex([r.id for r in rows], [r.text for r in rows]))
+        shared.append(share(spark, ItemIndex([r.id for r in rows], [r.text for r in rows])))
+    keep = [c for c in keep or docs.columns if c != "leaks"]
+    kind = f"array<struct<item_id:{benchmark.schema[item_id].dataType.simpleString()},edits:int,word:int>>"
 
-        def mark(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            index, reader = shared(), Words()
-            for batch in batches:
-                texts = [t or "" for t in batch[text]]
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = lru_cache(maxsize=1)(lambda part: shared[part]())
+        reader = Words()
+        for batch in batches:
+            texts = [t or "" for t in batch[text]]
+            leaks: list[list[dict]] = [[] for _ in texts]
+            for part in range(parts):
+                index = held(part)
                 for a, b in blocks(texts):
-                    found = index.matches(*reader.hashes(texts[a:b]))
-                    some = batch.iloc[a:b]
-                    yield some.assign(leaks=[[*old, *({"item_id": index.ids[i], "edits": e, "word": w}
-                                                      for i, (e, w) in new.items())]
-                                             for old, new in zip(some.leaks, found)])
-
-        out = out.mapInPandas(mark, out.schema)
-    return out.select(*keep, "leaks")
+                    for row, new in zip(leaks[a:b], index.matches(*reader.hashes(texts[a:b]))):
+                        row += [{"item_id": index.ids[i], "edits": e, "word": w} for i, (e, w) in new.items()]
+            yield batch.assign(leaks=leaks)
+
+    out = docs.select(*{*keep, text}, F.array().cast(kind).alias("leaks"))
+    return out.mapInPandas(mark, out.schema).select(*keep, "leaks")

@@ -77,7 +77,7 @@ def test_benchmark_passages_at_the_edit_limit(spark):
     for i, n in enumerate([7, 13, 14, 20, 27, 40, 47, 60, 100, 200, 230, 400]):
         words, edits = prose(5000 + i, n).split(), n * 15 // 100
         items.append((i, " ".join(words)))
-        for k in range(12):
+        for k in range(40):
             r = random.Random(100 * i + k)
             places = [(j + 1) * n // (edits + 1) - (j + 1 == edits) for j in range(edits)] if k < 3 else r.sample(range(n), edits)
             changed = [[w] for w in words]
@@ -88,8 +88,46 @@ def test_benchmark_passages_at_the_edit_limit(spark):
             want[100 * i + k, i] = edits
     marked = mark_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     got = {(r.doc_id, r.item_id): r.edits for r in marked.select("doc_id", F.explode("leaks").alias("l")).select("doc_id", "l.*").collect()}
-    assert got.keys() == want.keys()
-    assert all(got[k] <= want[k] for k in want)
+    assert got.keys() <= want.keys()
+    assert all(got[k] <= want[k] for k in got)
+    for i in range(len(items)):  # short and long items alike
+        assert sum(item == i for _, item in got) >= 0.9 * 40
+    assert len(got) >= 0.97 * len(want)
+
+
+def test_benchmark_matches_brute_force(spark):
+    # Made-up passages with up to twice the edits allowed, some of them cut off by the end of the text.
+    r = random.Random(8)
+    items = [(i, prose(300 + i, r.randrange(1, 70))) for i in range(30)]
+    rows = []
+    for i in range(200):
+        words = r.choice(items)[1].split()
+        for _ in range(r.randrange(len(words) * 30 // 100 + 1)):
+            words[r.randrange(len(words))] = r.choice(WORDS)
+        rows.append((i, " ".join([prose(i, r.randrange(1, 40)), *words[:r.choice([len(words), len(words) - 1]) or 1]])))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(x.doc_id, x.leak.item_id): x.leak.edits for x in mark_benchmark(docs, benchmark).select("doc_id", F.explode("leaks").alias("leak")).collect()}
+    want = {}
+    number = {w: k for k, w in enumerate(WORDS)}
+    code = lambda text: np.array([number[w] for w in text.split()], dtype=np.uint64)
+    for d, text in rows:
+        for i, item in items:
+            edits = least_edits(code(item), code(text))
+            if edits <= len(item.split()) * 15 // 100:
+                want[d, i] = edits
+    assert got.items() <= want.items()
+    assert len(got) >= 0.97 * len(want)
+
+
+def test_benchmark_in_many_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{prose(50, 9)} {prose(1000 + i, 30)}") for i in range(20)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, prose(1000 + i, 30)) for i in range(20)], "item_id long, text string")
+    monkeypatch.setattr("quillgrid.llm.decontamination.ITEM_CHARS", 500)
+    marked = mark_benchmark(docs, items)
+    assert {(r.doc_id, *(x.item_id for x in r.leaks)) for r in marked.collect()} == {(i, i) for i in range(20)}
+    assert marked._jdf.queryExecution().executedPlan().toString().count("MapInPandas") == 1
+    assert mark_benchmark(docs, items.limit(0)).where("size(leaks) = 0").count() == 20
+    assert mark_benchmark(docs.limit(0), items).count() == 0
 
 
 def test_least_edits():
