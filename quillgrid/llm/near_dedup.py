@@ -8,11 +8,13 @@ their sets overlap by at least 75 % (Jaccard), and groups are the connected comp
    of them with a chance of 5 in a million.
 2. Documents with equal sets are folded into the one with the smallest id.
 3. Documents that share a band are candidates.  First all are compared with the smallest
-   of their band, which joins large groups of copies without forming their pairs.  Then
-   only pairs that are still in different groups are compared.
-4. Signatures discard candidates that are far from the threshold; the rest are confirmed
-   on the full shingle sets of both texts.
-5. Components come from alternating large-star and small-star steps.
+   of their band, which joins large groups of copies without forming their pairs.
+4. Bands that still hold several groups are settled in blocks of bounded size: a task gets two
+   blocks of a band and compares those of different groups.  It returns only as many links as join
+   what belongs together, never the pairs.
+5. In both steps signatures discard candidates that are far from the threshold; the rest are
+   confirmed on the full shingle sets.
+6. Components come from alternating large-star and small-star steps.
 
 Words are lower-cased (A-Z only) and separated by ASCII white space.  A text of fewer than
 five words is one shingle.  Texts without words and null texts have an empty set and are
@@ -22,7 +24,7 @@ doc_id has no component of its own and is not kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,8 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 # Documents at the threshold agree in 96 minima on average; under 66 is six deviations below.
 LEAST_EQUAL = 66
+# Documents of one band in a block, on average.
+BLOCK = 256
 
 
 class Shingler:
@@ -147,6 +151,103 @@ def confirm(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFr
     return both.select("a", "b", "text_a", "text_b").mapInPandas(run, pairs.select("a", "b").schema)
 
 
+def equal_signatures(rows: list[np.ndarray], chosen: np.ndarray) -> Iterator[np.ndarray]:
+    """For each chosen signature, which of all rows agree with it in enough minima."""
+    minima = np.stack(rows).view(np.uint16)
+    for i in chosen:
+        yield (minima == minima[i]).sum(axis=1) >= LEAST_EQUAL
+
+
+def overlapping_sets(rows: list[np.ndarray], chosen: np.ndarray) -> Iterator[np.ndarray]:
+    """For each chosen set, which of all rows overlap with it enough."""
+    sizes = np.array([len(r) for r in rows])
+    ends = np.cumsum(sizes)
+    tokens, numbers = np.unique(np.concatenate(rows), return_inverse=True)
+    held = np.zeros(len(tokens), dtype=np.int32)
+    for i in chosen:
+        mine = numbers[ends[i] - sizes[i]:ends[i]]
+        held[mine] = 1
+        shared = np.add.reduceat(held[numbers], ends - sizes)
+        held[mine] = 0
+        yield 100 * shared >= THRESHOLD * (sizes + sizes[i] - shared)
+
+
+def joining_links(rows: list[np.ndarray], groups: np.ndarray, alike: Callable) -> list[tuple[int, int]]:
+    """Links between rows of different groups that are alike: no more than join all that are connected."""
+    names, of, size = np.unique(groups, return_inverse=True, return_counts=True)
+    if len(names) < 2:
+        return []
+    # One end of each link is outside the largest group.
+    chosen = np.flatnonzero(of != size.argmax())
+    part = np.arange(len(rows))
+    links = []
+    for i, good in zip(chosen.tolist(), alike(rows, chosen)):
+        near = np.flatnonzero(good & (of != of[i]))
+        for c in np.unique(part[near]):
+            if c != part[i]:
+                links.append((i, int(near[part[near] == c][0])))
+                part[part == c] = part[i]
+    return links
+
+
+def compare_blocks(members: DataFrame, alike: Callable) -> DataFrame:
+    """(band, key, a, b) links between documents of one band but different groups that are alike.
+
+    `members` has band, key, x, g (its group), whether that is the `main` group of the band, and an
+    array `data`, which `alike` compares.  Blocks of the main group, which may be very large, meet
+    those of the others only.
+    """
+    number = lambda chosen: F.ceil(F.count_if(chosen) / BLOCK).cast("int")
+    counts = members.groupBy("band", "key").agg(number(~F.col("main")).alias("apart"), number(F.col("main")).alias("together"))
+    sized = members.join(counts, ["band", "key"]).withColumn("m", F.col("apart") + F.col("together"))
+    spread = F.xxhash64("x")
+    mine = F.when(F.col("main"), F.col("apart") + F.pmod(spread, F.col("together"))).otherwise(F.pmod(spread, F.col("apart"))).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("m") - 1),
+                      lambda j: (F.col("m") == 1) | ((j != F.col("mine")) & (F.least("mine", j) < F.col("apart"))))
+    dealt = (sized.withColumn("mine", mine)
+             .withColumn("part", F.explode(F.transform(others, lambda j: F.least("mine", j) * F.col("m") + F.greatest("mine", j))))
+             .select("band", "key", "part", "x", "g", "data"))
+    block = ["band", "key", "part"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+
+        def settle(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+            keys, data, x, g = rows[block].to_numpy(), rows.data.to_list(), rows.x.to_numpy(), rows.g.to_numpy()
+            starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
+            found = [(*keys[a, :2].tolist(), x[a + i], x[a + j]) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)])
+                     for i, j in joining_links(data[a:b], g[a:b], alike)]
+            yield pd.DataFrame(found, columns=["band", "key", "a", "b"])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            # The last block of a batch may go on in the next one.
+            same = (batch[block] == batch[block].iloc[-1]).all(axis=1).to_numpy()
+            done = len(batch) - int(same[::-1].cumprod().sum())
+            if held and (done or (held[-1][block].iloc[-1] != batch[block].iloc[0]).any()):
+                yield from settle(pd.concat([*held, batch.iloc[:done]]))
+                held = []
+            elif done:
+                yield from settle(batch.iloc[:done])
+            held.append(batch.iloc[done:])
+        if held:
+            yield from settle(pd.concat(held))
+
+    kind = members.schema["x"].dataType.simpleString()
+    return dealt.repartition(*block).sortWithinPartitions(*block).mapInPandas(run, f"band int, key long, a {kind}, b {kind}")
+
+
+def shingle_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(x, data): the shingle hashes of each document."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler()
+        for batch in batches:
+            yield pd.DataFrame({"x": batch[doc_id], "data": [shingler.shingles([t])[0].view(np.int64) for t in batch[text]]})
+
+    return docs.select(doc_id, text).mapInPandas(run, f"x {docs.schema[doc_id].dataType.simpleString()}, data array<long>")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of each row of `docs`.
 
@@ -172,16 +273,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Bands with members outside their first one's group: pairs across groups are still open.
     grouped = shared.join(groups.withColumnRenamed("node", "x"), "x", "left").select(
         "band", "key", "x", "low", F.coalesce("component", "x").alias("g"))
-    split = grouped.groupBy("band", "key").agg(F.min("g").alias("g1"), F.max("g").alias("g2")).where("g1 < g2")
-    open_bands = materialize(grouped.join(split.select("band", "key"), ["band", "key"]))
-    one, two = (open_bands.select("band", "key", F.col("x").alias(x), F.col("g").alias(g), F.col("low").alias(f"low_{x}"))
-                for x, g in (("a", "g_a"), ("b", "g_b")))
-    across = (one.join(two, ["band", "key"]).where("a > b AND g_a <> g_b AND b <> low_b").select("a", "b"))
-    more = linked(across)
+    split = grouped.groupBy("band", "key").agg(F.min("g").alias("g1"), F.max("g").alias("g2"),
+                                                 F.max(F.when(F.col("x") == F.col("low"), F.col("g"))).alias("g0")).where("g1 < g2")
+    open_bands = materialize(grouped.join(split, ["band", "key"]).select("band", "key", "x", "g", (F.col("g") == F.col("g0")).alias("main")))
+    signed = open_bands.join(heads.select(F.col("doc_id").alias("x"), F.col("bands").alias("data")), "x")
+    possible = compare_blocks(signed, equal_signatures)
+    left = materialize(open_bands.join(possible.select("band", "key", F.explode(F.array("a", "b")).alias("x")).distinct(), ["band", "key", "x"]))
+    texts = docs.join(left.select(F.col("x").alias(doc_id)).distinct(), doc_id, "left_semi").where(F.col(text).isNotNull())
+    sets = materialize(shingle_sets(texts, doc_id, text))
+    more = materialize(compare_blocks(left.join(sets, "x"), overlapping_sets).select("a", "b").distinct())
     merged = connected_components(groups.toDF("a", "b").unionByName(more))
     found = (sketches.join(classes, "content", "left")
              .join(merged.withColumnRenamed("node", "head"), "head", "left")
              .select("doc_id", "n_shingles", F.coalesce("component", "head", "doc_id").alias("component_id")))
     result = materialize(found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
-    discard(sketches, heads, shared, links, open_bands, more)
+    discard(sketches, heads, shared, links, open_bands, left, sets, more)
     return result

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from quillgrid.llm.components import connected_components
-from quillgrid.llm.near_dedup import near_duplicates
+from quillgrid.llm.near_dedup import joining_links, near_duplicates, overlapping_sets
 
 
 def shingle_set(text):
@@ -50,6 +51,28 @@ def test_components_match_all_pairs(spark):
     assert got == brute_force(rows)
 
 
+def test_large_group_in_small_blocks(spark, monkeypatch):
+    # Made-up copies of one text, each with its own changes: some are linked, others just miss the threshold.
+    r = random.Random(6)
+    text = [f"w{r.randrange(500)}" for _ in range(150)]
+    rows = []
+    for i in range(160):
+        words = list(text)
+        for _ in range(r.choice([1, 2, 3, 4, 5, 6, 8])):
+            words[r.randrange(150)] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    monkeypatch.setattr("quillgrid.llm.near_dedup.BLOCK", 16)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in got.collect()} == brute_force(rows)
+
+
+def test_few_links_join_all_that_is_alike():
+    sets = [np.arange(i // 50 * 1000, i // 50 * 1000 + 100) for i in range(200)]  # four groups of 50 equal sets
+    links = joining_links(sets, np.arange(200), overlapping_sets)
+    assert len(links) == 196
+    assert all(a // 50 == b // 50 for a, b in links)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, None)],
                                  "doc_id long, text string")
