@@ -42,6 +42,8 @@ HASHES = BANDS * ROWS
 LEAST_EQUAL = 66
 # Documents of one band in a block, on average.
 BLOCK = 256
+# Hashes of ids that are broadcast at most.
+SLOTS = 1 << 20
 
 
 class Shingler:
@@ -127,6 +129,15 @@ def equal_minima(left: str, right: str) -> Column:
     return F.aggregate(F.zip_with(left, right, lanes), F.lit(0), lambda total, n: total + n)
 
 
+def texts_of(docs: DataFrame, ids: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, text) of the documents with these ids; most others go before any text is shuffled."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot")
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text")).select("*", slot)
+    wanted = ids.toDF("id").distinct()
+    likely = texts.join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+    return likely.join(wanted, "id", "left_semi").select(F.col("id").alias(doc_id), F.col("text").alias(text))
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The (a, b) pairs whose full shingle sets overlap enough."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,9 +156,8 @@ def confirm(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFr
                 good.append(100 * shared >= THRESHOLD * (len(x) + len(y) - shared))
             yield batch.loc[np.array(good, dtype=bool), ["a", "b"]]
 
-    texts = docs.where(F.col(text).isNotNull())
-    both = (pairs.join(texts.select(F.col(doc_id).alias("a"), F.col(text).alias("text_a")), "a")
-            .join(texts.select(F.col(doc_id).alias("b"), F.col(text).alias("text_b")), "b"))
+    side = lambda x: texts_of(docs, pairs.select(x), doc_id, text).toDF(x, f"text_{x}")
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInPandas(run, pairs.select("a", "b").schema)
 
 
@@ -261,14 +271,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     lowest = banded.groupBy("band", "key").agg(F.min("x").alias("low"), F.count("x").alias("n")).where("n > 1")
     shared = materialize(banded.join(lowest, ["band", "key"]).select("band", "key", "x", "low"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        near = (pairs.distinct()
-                .join(heads.select(F.col("doc_id").alias("a"), F.col("bands").alias("bands_a")), "a")
-                .join(heads.select(F.col("doc_id").alias("b"), F.col("bands").alias("bands_b")), "b")
-                .where(equal_minima("bands_a", "bands_b") >= LEAST_EQUAL).select("a", "b").distinct())
-        return materialize(confirm(near, docs, doc_id, text).distinct())
-
-    links = linked(shared.where("x > low").select(F.col("x").alias("a"), F.col("low").alias("b")))
+    signed = lambda x: heads.select(F.col("doc_id").alias(x), F.col("bands").alias(f"bands_{x}"))
+    pairs = shared.where("x > low").select(F.col("x").alias("a"), F.col("low").alias("b")).distinct()
+    near = materialize(pairs.join(signed("a"), "a").join(signed("b"), "b")
+                       .where(equal_minima("bands_a", "bands_b") >= LEAST_EQUAL).select("a", "b"))
+    links = materialize(confirm(near, docs, doc_id, text).distinct())
     groups = connected_components(links)
     # Bands with members outside their first one's group: pairs across groups are still open.
     grouped = shared.join(groups.withColumnRenamed("node", "x"), "x", "left").select(
@@ -276,16 +283,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     split = grouped.groupBy("band", "key").agg(F.min("g").alias("g1"), F.max("g").alias("g2"),
                                                  F.max(F.when(F.col("x") == F.col("low"), F.col("g"))).alias("g0")).where("g1 < g2")
     open_bands = materialize(grouped.join(split, ["band", "key"]).select("band", "key", "x", "g", (F.col("g") == F.col("g0")).alias("main")))
-    signed = open_bands.join(heads.select(F.col("doc_id").alias("x"), F.col("bands").alias("data")), "x")
-    possible = compare_blocks(signed, equal_signatures)
+    possible = compare_blocks(open_bands.join(signed("x").withColumnRenamed("bands_x", "data"), "x"), equal_signatures)
     left = materialize(open_bands.join(possible.select("band", "key", F.explode(F.array("a", "b")).alias("x")).distinct(), ["band", "key", "x"]))
-    texts = docs.join(left.select(F.col("x").alias(doc_id)).distinct(), doc_id, "left_semi").where(F.col(text).isNotNull())
-    sets = materialize(shingle_sets(texts, doc_id, text))
+    discard(shared, heads, open_bands)
+    sets = materialize(shingle_sets(texts_of(docs, left.select("x"), doc_id, text), doc_id, text))
     more = materialize(compare_blocks(left.join(sets, "x"), overlapping_sets).select("a", "b").distinct())
     merged = connected_components(groups.toDF("a", "b").unionByName(more))
     found = (sketches.join(classes, "content", "left")
              .join(merged.withColumnRenamed("node", "head"), "head", "left")
              .select("doc_id", "n_shingles", F.coalesce("component", "head", "doc_id").alias("component_id")))
     result = materialize(found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
-    discard(sketches, heads, shared, links, open_bands, left, sets, more)
+    discard(sketches, near, links, left, sets, more)
     return result
