@@ -7,6 +7,7 @@ import string
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from quillgrid.llm import line_dedup
 from quillgrid.llm.decontamination import least_edits, mark_benchmark
 from quillgrid.llm.fixity import audit_replicas
 from quillgrid.llm.language_id import CrossParser, identify_languages
@@ -14,6 +15,7 @@ from quillgrid.llm.line_dedup import drop_repeated_lines
 from quillgrid.llm.secrets import KINDS, find_secrets
 from quillgrid.llm.top_products import top_products
 from quillgrid.llm.toxicity import Classifier, score_toxicity
+from quillgrid.session import materialize
 
 WORDS = ["".join(random.Random(i).choices(string.ascii_lowercase, k=6)) for i in range(300)]
 
@@ -250,3 +252,19 @@ def test_tokenizers_match_their_libraries(spark):
 @pytest.mark.parametrize("operator", [drop_repeated_lines, find_secrets])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_lines_without_common_passages_are_not_written_token_by_token(spark, monkeypatch):
+    rows = []
+
+    def counting(df):
+        table = materialize(df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialize", counting)
+    # Made up: 40 lines of 60 words, none of which occurs twice.
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(60))) for i in range(40)]
+    out = drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {(r.doc_id, r.text) for r in out.collect()} == set(texts)
+    assert sum(rows) <= 2 * len(texts)
