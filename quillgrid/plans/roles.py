@@ -80,26 +80,28 @@ def train(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def predict(features: DataFrame, priors: DataFrame, like: DataFrame) -> DataFrame:
-    """Most likely role of every sheet, with its log score."""
+    """Every sheet with its most likely role and that role's log score.
+
+    Only the model, a row per role and word, is sent to all tasks.
+    """
     sw = features.select("path", "sheet_idx", F.explode("words").alias("word"))
     # Every (sheet, role) pair starts from the prior plus the unseen-word score of each word.
     roles = F.array(*[F.lit(r) for r in ROLES])
-    base = features.select("path", "sheet_idx", F.size("words").alias("n_words"), F.explode(roles).alias("role"))
-    base = base.join(F.broadcast(priors), "role").select("path", "sheet_idx", "role", (F.col("prior") + F.col("n_words") * F.col("unseen")).alias("s0"),
+    sheet = ["path", "sheet_idx", "sheet_name", "rule_role", "held_out"]
+    base = features.select(*sheet, F.size("words").alias("n_words"), F.explode(roles).alias("role"))
+    base = base.join(F.broadcast(priors), "role").select(*sheet, "role", (F.col("prior") + F.col("n_words") * F.col("unseen")).alias("s0"),
                        "unseen")
-    seen = (sw.join(like, "word").groupBy("path", "sheet_idx", "role")
+    seen = (sw.join(F.broadcast(like), "word").groupBy("path", "sheet_idx", "role")
             .agg(F.sum("loglik").alias("ll"), F.count("*").alias("n_seen")))
     scored = base.join(seen, ["path", "sheet_idx", "role"], "left").select(
-        "path", "sheet_idx", "role",
+        *sheet, "role",
         (F.col("s0") + F.coalesce(F.col("ll") - F.col("n_seen") * F.col("unseen"), F.lit(0.0))).alias("score"))
     w = Window.partitionBy("path", "sheet_idx").orderBy(F.col("score").desc(), "role")
     best = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return best.select("path", "sheet_idx", F.col("role").alias("predicted_role"), "score")
+    return best.select("path", "sheet_idx", "sheet_name", "rule_role", F.col("role").alias("predicted_role"), "score", "held_out")
 
 
 def sheet_role_classifier(frame: DataFrame) -> DataFrame:
     feats = materialize(sheet_features(frame))
     priors, like = train(feats)
-    pred = predict(feats, priors, like)
-    return feats.join(pred, ["path", "sheet_idx"]).select(
-        "path", "sheet_idx", "sheet_name", "rule_role", "predicted_role", "score", "held_out")
+    return predict(feats, priors, like)

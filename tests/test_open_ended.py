@@ -210,3 +210,12 @@ def test_label_alias_groups_link_a_rename(spark):
            label_alias_groups(positioned_labels(empty_gdp, trade, empty_inv)).collect()}
     assert out["xemay"] == ("xemay", 2) and out["xemayvalinhkien"] == ("xemay", 2)
     assert all(n == 1 for k, (_, n) in out.items() if k not in ("xemay", "xemayvalinhkien"))
+
+
+def test_role_prediction_sends_only_the_model_to_all_tasks(spark, sf):
+    from quillgrid.plans.roles import predict, sheet_features, train
+    from quillgrid.session import materialize
+    features = materialize(sheet_features(grids.workbooks(spark, sf).frame))
+    plan = predict(features, *train(features))._jdf.queryExecution().optimizedPlan().toString()
+    hints = [line for line in plan.splitlines() if "Join" in line]
+    assert len(hints) >= 3 and sum("strategy=broadcast" in line for line in hints) == 2
