@@ -21,13 +21,12 @@ from quillgrid.session import materialize
 
 
 def content_fingerprints(sheet_rows: DataFrame) -> DataFrame:
-    rows = sheet_rows.select("path", "sheet_idx", "sheet_name", "row_idx",
-                             trim_trailing_blanks("cells").alias("cells")).dropDuplicates(
+    cols = [F.col("sheet_idx"), F.col("sheet_name"), F.col("row_idx"), F.to_json(trim_trailing_blanks("cells"))]
+    # Rows are hashed where they are read, so no cells are shuffled.
+    rows = sheet_rows.select("path", "sheet_idx", "row_idx", *[F.xxhash64(F.lit(k), *cols).alias(k) for k in "ab"]).dropDuplicates(
         ["path", "sheet_idx", "row_idx"])
-    cols = [F.col("sheet_idx"), F.col("sheet_name"), F.col("row_idx"), F.to_json("cells")]
-    h1 = F.xxhash64(F.lit("a"), *cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("b"), *cols).cast("decimal(38,0)")
-    return rows.groupBy("path").agg(F.count("*").alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
+    s1, s2 = (F.sum(F.col(k).cast("decimal(38,0)")) for k in "ab")
+    return rows.groupBy("path").agg(F.count("*").alias("n"), s1.alias("s1"), s2.alias("s2"))
 
 
 def duplicate_workbooks(sheet_rows: DataFrame) -> DataFrame:

@@ -212,6 +212,15 @@ def test_label_alias_groups_link_a_rename(spark):
     assert all(n == 1 for k, (_, n) in out.items() if k not in ("xemay", "xemayvalinhkien"))
 
 
+def test_workbooks_are_compared_by_hashes_not_cells(spark, sf):
+    from quillgrid.plans.workbook_similarity import content_fingerprints
+    rows = spark.read.schema(SHEET_ROWS).parquet(os.path.join(sf, "sheet_rows.parquet"))
+    for compared in (content_fingerprints(rows),):
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+        shuffled = plan[:plan.rindex("Exchange")]
+        assert "cells" not in shuffled
+
+
 def test_role_prediction_sends_only_the_model_to_all_tasks(spark, sf):
     from quillgrid.plans.roles import predict, sheet_features, train
     from quillgrid.session import materialize
