@@ -47,9 +47,9 @@ def row_tokens(sheet_rows: DataFrame) -> DataFrame:
     Equal rows of a workbook are told apart by their number, not by their place, so an
     inserted row or sheet changes no other token.
     """
-    rows = sheet_rows.select("path", "sheet_idx", "row_idx", trim_trailing_blanks("cells").alias("cells")).dropDuplicates(
-        ["path", "sheet_idx", "row_idx"])
-    equal = rows.groupBy("path", F.xxhash64(F.to_json("cells")).alias("content")).agg(F.count("*").alias("n"))
+    content = F.xxhash64(F.to_json(trim_trailing_blanks("cells")))
+    rows = sheet_rows.select("path", "sheet_idx", "row_idx", content.alias("content")).dropDuplicates(["path", "sheet_idx", "row_idx"])
+    equal = rows.groupBy("path", "content").agg(F.count("*").alias("n"))
     return equal.select("path", "content", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("nth")).select(
         "path", F.xxhash64("content", "nth").alias("token"))
 

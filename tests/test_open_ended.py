@@ -213,9 +213,9 @@ def test_label_alias_groups_link_a_rename(spark):
 
 
 def test_workbooks_are_compared_by_hashes_not_cells(spark, sf):
-    from quillgrid.plans.workbook_similarity import content_fingerprints
+    from quillgrid.plans.workbook_similarity import content_fingerprints, row_tokens
     rows = spark.read.schema(SHEET_ROWS).parquet(os.path.join(sf, "sheet_rows.parquet"))
-    for compared in (content_fingerprints(rows),):
+    for compared in (content_fingerprints(rows), row_tokens(rows)):
         plan = compared._jdf.queryExecution().executedPlan().toString()
         shuffled = plan[:plan.rindex("Exchange")]
         assert "cells" not in shuffled
