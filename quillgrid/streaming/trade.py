@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quillgrid.plans.extract import TRADE_COLUMNS, Workbooks
-from quillgrid.sources.tables import SHEET_ROWS
+from quillgrid.sources.tables import SHEET_ROWS, partitions_for
 from quillgrid.streaming import upsert as U
 
 LANDING_SCHEMA = T.StructType([*SHEET_ROWS.fields, T.StructField("bucket", T.IntegerType())])
@@ -50,7 +50,9 @@ class TradeStream:
         rows.write.mode("append").partitionBy("bucket").parquet(self.landing)
         buckets = U.touched(rows)
         landed = U.read_buckets(self.spark, self.landing, LANDING_SCHEMA, buckets)
-        facts = Workbooks(landed.drop("bucket")).trade().withColumn("bucket", U.bucket_of("path", self.n_buckets))
+        # A fixed number of partitions: adaptive execution would gather them into a few large ones.
+        wb = Workbooks(landed.drop("bucket"), n_partitions=partitions_for(self.spark, self.landing))
+        facts = wb.trade().withColumn("bucket", U.bucket_of("path", self.n_buckets))
         U.overwrite_buckets(U.with_sentinels(facts, buckets), self.trade)
 
     def start(self, stream: DataFrame):
