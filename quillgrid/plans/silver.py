@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,6 +155,8 @@ def summary(outputs: DataFrame) -> DataFrame:
 # ---- Resumable extraction ---------------------------------------------------------------------
 
 DEFAULT_BUCKETS = 16
+# Buckets extracted at the same time, so that one fills the cores that another leaves idle.
+TOGETHER = 3
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("report_year", T.IntegerType()),
     T.StructField("report_month", T.IntegerType()), T.StructField("n_gdp", T.LongType()),
@@ -234,7 +237,8 @@ class ResumableExtraction:
         if max_buckets is not None:
             todo = todo[:max_buckets]
         staged = self.spark.read.parquet(staged_dir)
-        for b in todo:
+
+        def extract(b: int) -> None:
             attempt = "a" + uuid.uuid4().hex[:12]
             rows = staged.where(F.col("bucket") == b).drop("bucket")
             outputs = extract_outputs(Workbooks(rows))
@@ -243,6 +247,10 @@ class ResumableExtraction:
                 df.write.partitionBy(*PARTITIONS).parquet(out)
             # The commit, written last, records the workbooks of the bucket as complete.
             summary(outputs).coalesce(1).write.parquet(self._p("commits", f"bucket={b}", f"attempt={attempt}"))
+            discard(outputs)
+
+        with ThreadPoolExecutor(TOGETHER) as pool:
+            list(pool.map(extract, todo))
         return len(todo)
 
     def table(self, name: str, schema) -> DataFrame:

@@ -165,3 +165,17 @@ def test_resume_with_another_bucket_count(spark, data_dir, tmp_path):
     job = S.ResumableExtraction(spark, str(tmp_path), n_buckets=2)
     job.run(rows)
     assert job.summary().select("path").distinct().count() == rows.select("path").distinct().count()
+
+
+def test_buckets_are_extracted_together(spark, odd, tmp_path, monkeypatch):
+    import threading
+    both = threading.Barrier(2, timeout=60)
+    extract = S.extract_outputs
+
+    def waiting(wb):
+        both.wait()  # passes only while two buckets are under way
+        return extract(wb)
+
+    monkeypatch.setattr(S, "extract_outputs", waiting)
+    rows = spark.read.schema(SHEET_ROWS).parquet(os.path.join(odd, "sheet_rows.parquet"))
+    assert S.ResumableExtraction(spark, str(tmp_path), n_buckets=2).run(rows) == 2
