@@ -48,7 +48,7 @@ def resume_extraction(spark: SparkSession, root: str, out_dir: str | None = None
     """Extraction that stops after a third of its workbook buckets, then restarts and completes.
 
     Buckets are sized from the input (about BUCKET_BYTES of sheet_rows each),
-    so a restart loses at most one bucket's work.
+    so a restart loses at most the work of the few buckets under way.
     """
     configure(spark)
     out = out_dir or new_output_dir(spark, "resume")
