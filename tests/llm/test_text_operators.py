@@ -268,3 +268,12 @@ def test_lines_without_common_passages_are_not_written_token_by_token(spark, mon
     out = drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
     assert {(r.doc_id, r.text) for r in out.collect()} == set(texts)
     assert sum(rows) <= 2 * len(texts)
+
+
+def test_equal_lines_are_found_without_splitting_them_into_words(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two\nthree"), (2, "ONE two\none  two")], "doc_id long, text string")
+    lines = line_dedup.lines_of(docs, "doc_id", "text")
+    lines.select("id", "doc", "place").explain()
+    assert r"\s+" not in capsys.readouterr().out
+    assert lines.select("id").distinct().count() == 3
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: "one two\nthree", 2: ""}
